@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.config import DEFAULT, Settings
 from orderlens.operators.joins import bounded, fixed
 from orderlens.operators.materialize import materialize
-from orderlens.plans import cleaning, customers, star
+from orderlens.plans import churn, cleaning, clv, cohorts, customers, evaluation, leakage, star
 from orderlens.sources.raw import read_raw
 
 
@@ -112,14 +112,41 @@ class Warehouse:
         dim = self.customers_clean.select("customer_id", "customer_unique_id")
         return df.join(bounded(dim, self.s.broadcast_max_rows), "customer_id", how)
 
-    # marts are attached by their own modules
-    _marts: dict
+    # marts
+    @cached_property
+    def leakage_orders(self) -> DataFrame:
+        return materialize(
+            leakage.leakage_orders(self.clean_fact, self.customers_enriched, self.products_clean, self.dim_channels,
+                                   self.s)
+        )
+
+    @cached_property
+    def clv_mart(self) -> DataFrame:
+        return materialize(clv.clv_mart(self.clean_fact, self.customers_enriched, self.dim_channels, self.s))
+
+    @cached_property
+    def cohort_orders(self) -> DataFrame:
+        return materialize(cohorts.assign_cohorts(self.clean_fact, self.customers_clean))
+
+    @cached_property
+    def cohort_retention(self) -> DataFrame:
+        return materialize(cohorts.cohort_retention(self.cohort_orders))
+
+    @cached_property
+    def behaviour(self) -> DataFrame:
+        return churn.behaviour_features(self.clean_fact, self.customers_clean, self.s)
+
+    @cached_property
+    def churn_features(self) -> DataFrame:
+        return materialize(churn.churn_feature_table(self.clv_mart, self.behaviour, self.customers_enriched))
+
+    @cached_property
+    def churn_experiment(self) -> "churn.ChurnExperiment":
+        return churn.ChurnExperiment(self.churn_features, self.s)
 
-    def mart(self, name: str, build) -> DataFrame:
-        cache = self.__dict__.setdefault("_marts", {})
-        if name not in cache:
-            cache[name] = build(self)
-        return cache[name]
+    @cached_property
+    def stand_in_scores(self) -> DataFrame:
+        return materialize(evaluation.stand_in_scores(self.churn_features, self.s))
 
 
 _WAREHOUSES: dict[tuple, Warehouse] = {}
