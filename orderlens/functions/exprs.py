@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from orderlens.schemas import MONEY
 
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c: str | Column) -> Column:
@@ -112,7 +111,8 @@ def floor_days(end: str | Column, start: str | Column) -> Column:
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, col(ts))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, col(ts))
 
 
 def keyed_uniform(salt: str, key: str | Column, seed: int = 42) -> Column:
