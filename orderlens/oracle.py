@@ -1,3 +1,40 @@
-"""DuckDB SQL that states the expected result of a query, keyed by query name (filled by the query modules)."""
+"""SQL (DuckDB dialect) that states the expected result of a query, keyed by query name.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement reads the raw tables as views named after them; see ``orderlens.plans.duckdb_sql``.
+"""
+
+from orderlens.plans import duckdb_sql as sql
+
+ORACLE_SQL: dict[str, str] = {
+    "order_payment_rollup": sql.ORDER_PAYMENT_ROLLUP_SQL,
+    "order_item_rollup": sql.ORDER_ITEM_ROLLUP_SQL,
+    "order_review_rollup": sql.ORDER_REVIEW_ROLLUP_SQL,
+    "simulated_channels": sql.SIMULATED_CHANNELS_SQL,
+    "simulated_discounts": sql.SIMULATED_DISCOUNTS_SQL,
+    "deduplicate_orders": sql.DEDUPLICATE_ORDERS_SQL,
+    "impute_orders": sql.IMPUTE_ORDERS_SQL,
+    "winsorize_orders": sql.WINSORIZE_ORDERS_SQL,
+    "order_features": sql.ORDER_FEATURES_SQL,
+    "dim_customers": sql.DIM_CUSTOMERS_SQL,
+    "dim_products": sql.DIM_PRODUCTS_SQL,
+    "impute_products": sql.IMPUTE_PRODUCTS_SQL,
+    "impute_customers": sql.IMPUTE_CUSTOMERS_SQL,
+    "rfm_scores": sql.RFM_SCORES_SQL,
+    "customer_enrichment": sql.CUSTOMER_ENRICHMENT_SQL,
+    "revenue_kpis": sql.REVENUE_KPIS_SQL,
+    "monthly_growth": sql.MONTHLY_GROWTH_SQL,
+    "rolling_revenue": sql.ROLLING_REVENUE_SQL,
+    "aov_by_segment_channel": sql.AOV_BY_SEGMENT_CHANNEL_SQL,
+    "category_profit": sql.CATEGORY_PROFIT_SQL,
+    "category_tiers": sql.CATEGORY_TIERS_SQL,
+    "region_revenue": sql.REGION_REVENUE_SQL,
+    "repeat_rate": sql.REPEAT_RATE_SQL,
+    "channel_performance": sql.CHANNEL_PERFORMANCE_SQL,
+    "status_breakdown": sql.STATUS_BREAKDOWN_SQL,
+    "first_purchase_cohorts": sql.FIRST_PURCHASE_COHORTS_SQL,
+    "order_ranking": sql.ORDER_RANKING_SQL,
+    "customer_ranking": sql.CUSTOMER_RANKING_SQL,
+    "top_products": sql.TOP_PRODUCTS_SQL,
+    "dataset_summary": sql.DATASET_SUMMARY_SQL,
+    "clean_checks": sql.CLEAN_CHECKS_SQL,
+}
