@@ -37,4 +37,28 @@ ORACLE_SQL: dict[str, str] = {
     "top_products": sql.TOP_PRODUCTS_SQL,
     "dataset_summary": sql.DATASET_SUMMARY_SQL,
     "clean_checks": sql.CLEAN_CHECKS_SQL,
+    "leakage_orders": sql.LEAKAGE_ORDERS_SQL,
+    "discount_leakage": sql.DISCOUNT_LEAKAGE_SQL,
+    "discount_by_channel": sql.DISCOUNT_BY_CHANNEL_SQL,
+    "cancellation_leakage": sql.CANCELLATION_LEAKAGE_SQL,
+    "cancellation_by_category": sql.CANCELLATION_BY_CATEGORY_SQL,
+    "cancellation_by_channel": sql.CANCELLATION_BY_CHANNEL_SQL,
+    "late_delivery_leakage": sql.LATE_DELIVERY_LEAKAGE_SQL,
+    "late_review_impact": sql.LATE_REVIEW_IMPACT_SQL,
+    "late_by_state": sql.LATE_BY_STATE_SQL,
+    "freight_by_category": sql.FREIGHT_BY_CATEGORY_SQL,
+    "high_ltv_discount_leakage": sql.HIGH_LTV_DISCOUNT_LEAKAGE_SQL,
+    "high_ltv_by_segment": sql.HIGH_LTV_BY_SEGMENT_SQL,
+    "leakage_details": sql.LEAKAGE_DETAILS_SQL,
+    "assign_cohorts": sql.ASSIGN_COHORTS_SQL,
+    "cohort_retention": sql.COHORT_RETENTION_SQL,
+    "cohort_revenue": sql.COHORT_REVENUE_SQL,
+    "retention_curve": sql.RETENTION_CURVE_SQL,
+    "monthly_customers": sql.MONTHLY_CUSTOMERS_SQL,
+    "clv_run": sql.CLV_RUN_SQL,
+    "clv_by_segment": sql.CLV_BY_SEGMENT_SQL,
+    "clv_tier_stats": sql.CLV_TIER_STATS_SQL,
+    "pareto_curve": sql.PARETO_CURVE_SQL,
+    "value_distribution": sql.VALUE_DISTRIBUTION_SQL,
+    "warehouse_checks": sql.WAREHOUSE_CHECKS_SQL,
 }
