@@ -21,7 +21,7 @@ from orderlens.plans.warehouse import Warehouse, warehouse
 from orderlens.schemas import RAW_SCHEMAS, RAW_TABLES
 from orderlens.sources import raw as raw_source
 from orderlens.sources.tables import read_table, write_table
-from orderlens.streaming.incremental import refresh_in_batches
+from orderlens.streaming.incremental import IncrementalFact, raw_batches, refresh_in_batches
 from orderlens.streaming.order_stream import run_order_stream
 
 
@@ -628,15 +628,21 @@ def _raw_orders_with_metadata(spark: SparkSession, raw_dir: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "_metadata")
 
 
-def incremental_fact_refresh(spark, raw_dir, batch_rows: int = 1000, out_dir: str | None = None):
-    """Merge raw orders in stored-order batches (one batch replayed) and return the stored fact."""
+def incremental_fact_refresh(spark, raw_dir, batches: int = 4, out_dir: str | None = None):
+    """Merge raw orders in ``batches`` stored-order batches, replay the last one, and return the stored fact."""
     wh = _wh(spark, raw_dir)
     root = run_folder(spark, out_dir)
     raw_orders = _raw_orders_with_metadata(spark, raw_dir)
     args = (wh.raw("raw_order_items"), wh.raw("raw_payments"), wh.raw("raw_reviews"))
+    largest_file = raw_orders.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] or 0
+    batch_rows = max(1, -(-largest_file // batches))
     fact = refresh_in_batches(spark, raw_orders, *args, root=root, batch_rows=batch_rows, s=wh.s)
-    # A replay of every batch must change nothing.
-    fact = refresh_in_batches(spark, raw_orders, *args, root=root, batch_rows=batch_rows, s=wh.s)
+    # Replaying a merged batch must change nothing.
+    tagged = raw_batches(raw_orders, batch_rows)
+    last = tagged.agg(F.max("__row")).first()[0]
+    replay = tagged.filter(F.col("__row") == last).select("batch_id").first()["batch_id"]
+    rows = tagged.filter(F.col("batch_id") == replay).drop("batch_id", "__row")
+    IncrementalFact(spark, root, wh.s).merge(replay, rows, *args)
     return fact.select(
         "order_id", "customer_id", "order_status", "date_id", "unit_price", "discount_amount", "revenue",
         "order_purchase_ts", "order_delivered_ts",

@@ -1,12 +1,17 @@
 """Lineage cutting and reuse of intermediate layers.
 
-Layers that several reports read (the clean fact, enriched customers, the CLV mart) and every table whose row
-positions must be fixed once are written with ``DataFrame.checkpoint()``: reliable storage in the folder that the
-session names in ``spark.checkpoint.dir``, which survives the loss of an executor and cuts long lineages.
+Layers that several reports read (the clean fact, enriched customers, the CLV mart) and every table whose values
+must be fixed once (range buckets, positions) are written as Parquet tables in a fresh folder inside the session's
+``spark.checkpoint.dir`` and read back. That storage is shared by all executors, so the loss of an executor costs a
+re-read, not a rebuild, and the long lineage is cut. Reading Parquet back, rather than a checkpointed RDD, lets
+later reports prune columns and push filters into the scan.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,6 +35,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and return a DataFrame reading it back."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as a Parquet table in a new folder of the checkpoint folder and read it back."""
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "orderlens-layers", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
