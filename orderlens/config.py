@@ -64,6 +64,7 @@ class Settings:
     # churn
     test_share: float = 0.2
     cv_folds: int = 5
+    cv_parallelism: int = 5  # model fits submitted at once during cross-validation
     risk_edges: tuple = (0.33, 0.66)
 
     # execution: a dimension is broadcast only when a row count proves it is at most this size

@@ -9,6 +9,7 @@ split is exact in size, reproducible, and independent of partitioning.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -193,16 +194,23 @@ class ChurnExperiment:
         return self._scores[name]
 
     def cross_validation(self) -> DataFrame:
+        """Mean and population deviation of fold ROC-AUC per model; folds are fitted concurrently, as
+        ``CrossValidator(parallelism=...)`` does, because each small fit is bound by job scheduling, not data."""
         if self._cv is None:
             folded = materialize(assign_folds(self.train, self.s))
+
+            def fold_auc(task):
+                name, k = task
+                fitted = fit(name, folded.filter(F.col("fold") != k), self.cfg)
+                scored = score(fitted, folded.filter(F.col("fold") == k))
+                return name, roc_auc_expr_table(scored).first()["roc_auc"]
+
+            tasks = [(name, k) for name in MODELS for k in range(self.s.cv_folds)]
+            with ThreadPoolExecutor(max_workers=max(1, self.s.cv_parallelism)) as pool:
+                results = list(pool.map(fold_auc, tasks))
             rows = []
             for name in MODELS:
-                aucs = []
-                for k in range(self.s.cv_folds):
-                    fitted = fit(name, folded.filter(F.col("fold") != k), self.cfg)
-                    scored = score(fitted, folded.filter(F.col("fold") == k))
-                    aucs.append(roc_auc_expr_table(scored).first()["roc_auc"])
-                valid = [a for a in aucs if a is not None]
+                valid = [a for n, a in results if n == name and a is not None]
                 mean = sum(valid) / len(valid) if valid else None
                 std = math.sqrt(sum((a - mean) ** 2 for a in valid) / len(valid)) if valid else None
                 rows.append((name, None if mean is None else round(mean, 4), None if std is None else round(std, 4)))
@@ -210,7 +218,15 @@ class ChurnExperiment:
             self._cv = spark.createDataFrame(rows, "model string, cv_auc_mean double, cv_auc_std double")
         return self._cv
 
+    def fit_all(self) -> None:
+        """Fit the three hold-out models concurrently."""
+        missing = [m for m in MODELS if m not in self._models]
+        with ThreadPoolExecutor(max_workers=max(1, min(len(missing), self.s.cv_parallelism))) as pool:
+            for name, model in zip(missing, pool.map(lambda m: fit(m, self.train, self.cfg), missing)):
+                self._models[name] = model
+
     def comparison(self, with_cv: bool = True) -> DataFrame:
+        self.fit_all()
         parts = []
         for name in MODELS:
             parts.append(classification_metrics(self.test_scores(name)).select(F.lit(name).alias("model"), "*"))
