@@ -333,6 +333,14 @@ def late_by_state(spark, raw_dir):
     return leakage.late_by_state(_lo(spark, raw_dir))
 
 
+def late_by_category(spark, raw_dir):
+    return leakage.late_by_category(_lo(spark, raw_dir))
+
+
+def cancellations_by_segment(spark, raw_dir):
+    return leakage.cancellations_by_segment(_lo(spark, raw_dir))
+
+
 def freight_leakage(spark, raw_dir):
     return leakage.freight_leakage(_lo(spark, raw_dir))
 
@@ -426,6 +434,10 @@ def clv_by_segment(spark, raw_dir):
     return clv.clv_by_segment(_wh(spark, raw_dir).clv_mart)
 
 
+def clv_by_state(spark, raw_dir):
+    return clv.clv_by_state(_wh(spark, raw_dir).clv_mart)
+
+
 def clv_by_channel(spark, raw_dir):
     return clv.clv_by_channel(_wh(spark, raw_dir).clv_mart)
 

@@ -46,6 +46,8 @@ ORACLE_SQL: dict[str, str] = {
     "late_delivery_leakage": sql.LATE_DELIVERY_LEAKAGE_SQL,
     "late_review_impact": sql.LATE_REVIEW_IMPACT_SQL,
     "late_by_state": sql.LATE_BY_STATE_SQL,
+    "late_by_category": sql.LATE_BY_CATEGORY_SQL,
+    "cancellations_by_segment": sql.CANCELLATIONS_BY_SEGMENT_SQL,
     "freight_by_category": sql.FREIGHT_BY_CATEGORY_SQL,
     "high_ltv_discount_leakage": sql.HIGH_LTV_DISCOUNT_LEAKAGE_SQL,
     "high_ltv_by_segment": sql.HIGH_LTV_BY_SEGMENT_SQL,
@@ -57,6 +59,7 @@ ORACLE_SQL: dict[str, str] = {
     "monthly_customers": sql.MONTHLY_CUSTOMERS_SQL,
     "clv_run": sql.CLV_RUN_SQL,
     "clv_by_segment": sql.CLV_BY_SEGMENT_SQL,
+    "clv_by_state": sql.CLV_BY_STATE_SQL,
     "clv_tier_stats": sql.CLV_TIER_STATS_SQL,
     "pareto_curve": sql.PARETO_CURVE_SQL,
     "value_distribution": sql.VALUE_DISTRIBUTION_SQL,

@@ -132,6 +132,21 @@ def clv_by_segment(mart: DataFrame) -> DataFrame:
     return g.withColumn("clv_share_pct", pct(F.col("__c"), total)).drop("__c")
 
 
+def clv_by_state(mart: DataFrame) -> DataFrame:
+    """Persons, lifetime value and revenue per customer state, with each state's share of all CLV."""
+    total = scalar(mart, c=F.sum(cents("clv"))).getField("c")
+    g = mart.groupBy("state").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        money_mean_2dp("clv").alias("avg_clv"),
+        F.sum("clv").cast(MONEY).alias("total_clv"),
+        money_mean_2dp("total_revenue").alias("avg_revenue"),
+        F.sum("total_revenue").cast(MONEY).alias("total_revenue"),
+        round_half_away(int_mean("total_orders"), 2).alias("avg_orders"),
+        F.sum(cents("clv")).alias("__c"),
+    )
+    return g.withColumn("clv_share_pct", pct(F.col("__c"), total)).drop("__c")
+
+
 def health(ratio: Column) -> Column:
     return (
         F.when(ratio.isNull(), "n/a").when(ratio >= 3, "invest").when(ratio >= 1, "monitor").otherwise("review")

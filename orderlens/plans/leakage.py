@@ -129,6 +129,19 @@ def cancellation_by_channel(lo: DataFrame) -> DataFrame:
     )
 
 
+def cancellations_by_segment(lo: DataFrame) -> DataFrame:
+    """Canceled or unavailable orders, price lost and cancellation rate per customer lifecycle segment.
+
+    Orders whose buyer account is not among the clean customers form a NULL segment, so the rows add up to all
+    clean orders.
+    """
+    return lo.groupBy("customer_segment").agg(
+        F.count_if(_cancelled()).cast("long").alias("cancelled_orders"),
+        F.coalesce(F.sum(F.when(_cancelled(), F.col("unit_price"))), F.lit(0)).cast(MONEY).alias("revenue_lost"),
+        F.count(F.lit(1)).cast("long").alias("total_orders"),
+    ).withColumn("cancellation_rate_pct", pct(F.col("cancelled_orders"), F.col("total_orders")))
+
+
 def product_price_stats(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Price spread per product sold in at least ``pricing_min_orders`` delivered orders.
 
@@ -226,6 +239,22 @@ def late_by_state(lo: DataFrame) -> DataFrame:
     )
 
 
+def late_by_category(lo: DataFrame) -> DataFrame:
+    """Delivered orders, late orders, late rate and delays per product category, to see where lateness sits."""
+    late = F.col("is_late_delivery") == 1
+    g = _delivered(lo).filter(F.col("category").isNotNull()).groupBy("category").agg(
+        F.count(F.lit(1)).cast("long").alias("total_orders"),
+        F.count_if(late).cast("long").alias("late_orders"),
+        round_half_away(int_mean("delivery_delay_days"), 2).alias("avg_delay_days"),
+        round_half_away(int_mean(F.when(late, F.col("delivery_delay_days"))), 2).alias("avg_late_delay_days"),
+        F.coalesce(F.sum(F.when(late, F.col("revenue"))), F.lit(0)).cast(MONEY).alias("late_revenue"),
+    )
+    return g.select(
+        "category", "total_orders", "late_orders", pct(F.col("late_orders"), F.col("total_orders")).alias("late_rate_pct"),
+        "avg_delay_days", "avg_late_delay_days", "late_revenue",
+    )
+
+
 def freight_leakage(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     d = _delivered(lo)
     heavy = F.col("weight_g") > s.heavy_weight_g

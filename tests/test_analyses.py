@@ -79,6 +79,25 @@ def test_freight_cases(spark):
     assert r["amount_a"] == 40.0 and r["amount_b"] == 10.0 and r["amount"] == 50.0 and r["orders_affected"] == 2
 
 
+def test_late_by_category_counts_late_rows_only_for_late_figures(spark):
+    lo = _lo(spark, [_row("a", 100.0, late=1, delay=4), _row("b", 50.0, delay=-3), _row("c", 30.0, late=1, delay=2),
+                     _row("d", 70.0, status="canceled", late=1, delay=9)])
+    r = leakage.late_by_category(lo).first()
+    assert (r["total_orders"], r["late_orders"], r["late_rate_pct"]) == (3, 2, 66.67)
+    assert r["avg_delay_days"] == 1.0 and r["avg_late_delay_days"] == 3.0 and r["late_revenue"] == Decimal("130.00")
+
+
+def test_cancellations_by_segment_keeps_unmatched_accounts(spark):
+    rows = [_row("a", 100.0, status="canceled"), _row("b", 40.0, status="unavailable"), _row("c", 10.0),
+            _row("d", 25.0, status="canceled", customer="gone")]
+    lo = _lo(spark, rows).withColumn(
+        "customer_segment", F.when(F.col("customer_id") == "c", F.lit("loyal")))
+    got = {r["customer_segment"]: r for r in leakage.cancellations_by_segment(lo).collect()}
+    assert got["loyal"]["cancelled_orders"] == 2 and got["loyal"]["revenue_lost"] == Decimal("140.00")
+    assert got["loyal"]["total_orders"] == 3 and got["loyal"]["cancellation_rate_pct"] == 66.67
+    assert got[None]["cancelled_orders"] == 1 and got[None]["cancellation_rate_pct"] == 100.0
+
+
 def test_cohort_periods_and_retention(spark):
     rows = [("o1", "A", "2017-01-31 10:00:00"), ("o2", "A", "2017-02-01 10:00:00"), ("o3", "B", "2017-01-10 10:00:00"),
             ("o4", "B", "2017-04-10 10:00:00")]
