@@ -5,9 +5,14 @@ Merging is an upsert by ``order_id`` that keeps one version per order with the s
 idempotent: batches may come in any split, late rows and stale versions may arrive after newer ones, and a replayed
 batch changes nothing. The result therefore equals the full rebuild.
 
-State lives under a root folder: each merge writes a new version folder of the fact, then appends
-``(batch_id, version, path)`` to a small log table. A version without a log entry is ignored, so a stop between the two
-steps loses nothing; on restart the latest logged version is the current fact and logged batches are skipped.
+The store is merge-on-read. A merge writes only its own batch, deduplicated, as a delta folder, so its cost follows
+the batch and not the stored fact. Reading the current fact keeps the base rows of orders that no delta touches (an
+anti-join with the delta's order ids) and re-takes the minimum only for touched orders. Every ``compact_every``
+deltas the current fact is written as a new base, which bounds the deltas a reader has to combine.
+
+State lives under a root folder: each merge writes a fresh folder, then appends ``(batch_id, version, kind, path)`` to
+a small log table. A folder without a log entry is ignored, so a stop between the two steps loses nothing; on restart
+the logged base and deltas are the current fact and logged batches are skipped.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, Settings
+from orderlens.operators.joins import bounded
 from orderlens.plans.cleaning import deduplicate
 from orderlens.plans.star import fact_orders
 from orderlens.sources.tables import exists
@@ -38,8 +44,9 @@ def raw_batches(raw_orders_path_df: DataFrame, batch_rows: int) -> DataFrame:
 
 
 class IncrementalFact:
-    def __init__(self, spark: SparkSession, root: str, s: Settings = DEFAULT):
+    def __init__(self, spark: SparkSession, root: str, s: Settings = DEFAULT, compact_every: int = 8):
         self.spark, self.root, self.s = spark, root, s
+        self.compact_every = max(1, compact_every)
         self.log_path = os.path.join(root, "_batches")
 
     def _log(self) -> DataFrame | None:
@@ -47,9 +54,9 @@ class IncrementalFact:
             return None
         return self.spark.read.parquet(self.log_path)
 
-    def applied_batches(self) -> set[str]:
+    def is_applied(self, batch_id: str) -> bool:
         log = self._log()
-        return set() if log is None else {r["batch_id"] for r in log.select("batch_id").collect()}
+        return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def current_version(self) -> int | None:
         log = self._log()
@@ -57,39 +64,67 @@ class IncrementalFact:
             return None
         return log.agg(F.max("version")).first()[0]
 
-    def current(self) -> DataFrame | None:
+    def _live(self) -> tuple[str | None, list[str]]:
+        """The latest base folder and the delta folders logged after it (at most ``compact_every``)."""
         log = self._log()
         if log is None:
+            return None, []
+        base_version = log.filter(F.col("kind") == "base").agg(F.max("version")).first()[0]
+        live = log if base_version is None else log.filter(F.col("version") >= base_version)
+        rows = live.select("version", "kind", "path").orderBy("version").collect()
+        base = next((r["path"] for r in rows if r["kind"] == "base"), None)
+        return base, [r["path"] for r in rows if r["kind"] == "delta"]
+
+    def current(self) -> DataFrame | None:
+        base_path, delta_paths = self._live()
+        if base_path is None and not delta_paths:
             return None
-        path = log.orderBy(F.col("version").desc()).select("path").first()["path"]
-        return self.spark.read.parquet(path)
+        if not delta_paths:
+            return self.spark.read.parquet(base_path)
+        deltas = self.spark.read.parquet(*delta_paths)
+        if base_path is None:
+            return deduplicate(deltas)
+        base = self.spark.read.parquet(base_path)
+        touched_ids = bounded(deltas.select("order_id").distinct(), self.s.broadcast_max_rows)
+        untouched = base.join(touched_ids, "order_id", "left_anti")
+        touched = base.join(touched_ids, "order_id", "left_semi")
+        return untouched.unionByName(deduplicate(touched.unionByName(deltas)))
+
+    def _write(self, df: DataFrame, kind: str, batch_id: str | None, version: int) -> None:
+        # A fresh folder per write: nothing earlier is ever overwritten, and an unlogged folder is simply unused.
+        path = os.path.join(self.root, f"{kind}/v={version}-{uuid.uuid4().hex}")
+        df.write.mode("errorifexists").parquet(path)
+        self.spark.createDataFrame(
+            [(batch_id, version, kind, path)], "batch_id string, version int, kind string, path string"
+        ).write.mode("append").parquet(self.log_path)
+
+    def compact(self) -> None:
+        """Write the current fact as a new base; later reads skip the deltas it absorbed."""
+        current = self.current()
+        if current is not None:
+            self._write(current, "base", None, (self.current_version() or 0) + 1)
 
     def merge(self, batch_id: str, raw_rows: DataFrame, items: DataFrame, payments: DataFrame,
               reviews: DataFrame) -> bool:
         """Merge one batch of raw order rows; returns False when the batch was merged before."""
-        if batch_id in self.applied_batches():
+        if self.is_applied(batch_id):
             return False
         batch_fact = fact_orders(raw_rows, items, payments, reviews, self.s)
-        current = self.current()
-        combined = batch_fact if current is None else current.unionByName(batch_fact)
-        version = (self.current_version() or 0) + 1
-        # A fresh folder per merge: nothing earlier is ever overwritten, and an unlogged folder is simply unused.
-        path = os.path.join(self.root, f"fact/v={version}-{uuid.uuid4().hex}")
-        deduplicate(combined).write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(batch_id, version, path)], "batch_id string, version int, path string").write.mode(
-            "append").parquet(self.log_path)
+        self._write(deduplicate(batch_fact), "delta", batch_id, (self.current_version() or 0) + 1)
+        if len(self._live()[1]) >= self.compact_every:
+            self.compact()
         return True
 
 
 def refresh_in_batches(
     spark: SparkSession, raw_orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
-    root: str, batch_rows: int, s: Settings = DEFAULT,
+    root: str, batch_rows: int, s: Settings = DEFAULT, compact_every: int = 8,
 ) -> DataFrame:
     """Merge ``raw_orders`` (read with its file metadata) batch by batch into the store under ``root``."""
     tagged = raw_batches(raw_orders, batch_rows)
     ids = [r["batch_id"] for r in tagged.select("batch_id").distinct().collect()]
     ids.sort(key=lambda b: tuple(int(x) for x in b.split(":")))
-    store = IncrementalFact(spark, root, s)
+    store = IncrementalFact(spark, root, s, compact_every)
     for batch_id in ids:
         rows = tagged.filter(F.col("batch_id") == batch_id).drop("batch_id", "__row")
         store.merge(batch_id, rows, items, payments, reviews)

@@ -50,16 +50,16 @@ def _full_dedup(spark, root):
     return cleaning.deduplicate(fact), r
 
 
-@pytest.mark.parametrize("batch_rows", [250, 700])
-def test_incremental_refresh_equals_full_rebuild(spark, data_root, scratch, batch_rows):
+@pytest.mark.parametrize("batch_rows,compact_every", [(250, 8), (250, 2), (700, 1)])
+def test_incremental_refresh_equals_full_rebuild(spark, data_root, scratch, batch_rows, compact_every):
     root = _small(data_root)
     expected, r = _full_dedup(spark, root)
     raw = spark.read.parquet(os.path.join(root, "raw_orders.parquet"))
     raw = raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS["raw_orders"].fields], "_metadata")
     args = (r["raw_order_items"], r["raw_payments"], r["raw_reviews"])
     store = os.path.join(scratch, "store")
-    got = refresh_in_batches(spark, raw, *args, root=store, batch_rows=batch_rows)
-    again = refresh_in_batches(spark, raw, *args, root=store, batch_rows=batch_rows)
+    got = refresh_in_batches(spark, raw, *args, root=store, batch_rows=batch_rows, compact_every=compact_every)
+    again = refresh_in_batches(spark, raw, *args, root=store, batch_rows=batch_rows, compact_every=compact_every)
     cols = expected.columns
     assert sorted(got.select(*cols).collect()) == sorted(expected.collect())
     assert sorted(again.select(*cols).collect()) == sorted(expected.collect())
