@@ -349,6 +349,10 @@ def freight_by_category(spark, raw_dir):
     return leakage.freight_by_category(_lo(spark, raw_dir))
 
 
+def freight_spread_by_category(spark, raw_dir):
+    return leakage.freight_spread_by_category(_lo(spark, raw_dir))
+
+
 def high_ltv_discount_leakage(spark, raw_dir):
     return leakage.high_ltv_discount_leakage(_lo(spark, raw_dir))
 

@@ -49,6 +49,7 @@ ORACLE_SQL: dict[str, str] = {
     "late_by_category": sql.LATE_BY_CATEGORY_SQL,
     "cancellations_by_segment": sql.CANCELLATIONS_BY_SEGMENT_SQL,
     "freight_by_category": sql.FREIGHT_BY_CATEGORY_SQL,
+    "freight_spread_by_category": sql.FREIGHT_SPREAD_BY_CATEGORY_SQL,
     "high_ltv_discount_leakage": sql.HIGH_LTV_DISCOUNT_LEAKAGE_SQL,
     "high_ltv_by_segment": sql.HIGH_LTV_BY_SEGMENT_SQL,
     "leakage_details": sql.LEAKAGE_DETAILS_SQL,

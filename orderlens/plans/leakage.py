@@ -289,6 +289,55 @@ def freight_by_category(lo: DataFrame, k: int = 15) -> DataFrame:
     return top_k(g, k, [F.col("avg_freight").desc(), F.col("category").asc()])
 
 
+def freight_spread_by_category(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """How far freight varies inside each product category, and which orders sit above the category's fence.
+
+    Products of one category ship at similar cost, so a wide spread, or many delivered orders whose freight lies
+    above ``Q3 + iqr_factor·IQR`` of their own category, points at freight billed inconsistently. Quartiles are
+    exact, on whole cents, with linear interpolation. A category's quartiles are one aggregate (combined map-side,
+    so a category holding a third of all orders is never gathered in one task); the fences, one row per category,
+    are then joined back to the orders behind a measured size bound.
+    """
+    d = _delivered(lo).filter(F.col("category").isNotNull() & F.col("freight_value").isNotNull())
+    c = cents("freight_value")
+    g = d.groupBy("category").agg(
+        F.count(F.lit(1)).cast("long").alias("total_orders"),
+        money_mean("freight_value").alias("avg_freight"),
+        F.percentile(c.cast("double"), [0.25, 0.5, 0.75]).alias("__q"),
+        F.sum(c.cast("decimal(38,0)")).alias("__s"),
+        F.sum((c * c).cast("decimal(38,0)")).alias("__ss"),
+    )
+    n = F.col("total_orders").cast("decimal(38,0)")
+    variance = ((n * F.col("__ss") - F.col("__s") * F.col("__s")).cast("double")
+                / (F.col("total_orders").cast("double") * (F.col("total_orders") - 1).cast("double")))
+    q1, q3 = F.col("__q")[0], F.col("__q")[2]
+    stats = g.select(
+        "category", "total_orders", "avg_freight",
+        (q1 / 100.0).alias("q1_freight"),
+        (F.col("__q")[1] / 100.0).alias("median_freight"),
+        (q3 / 100.0).alias("q3_freight"),
+        ((q3 - q1) / 100.0).alias("iqr_freight"),
+        ((q3 + F.lit(s.iqr_factor) * (q3 - q1)) / 100.0).alias("upper_fence"),
+        F.when((F.col("total_orders") > 1) & (F.col("__s") != 0),
+               round_half_away(F.sqrt(variance) * F.col("total_orders") / F.col("__s").cast("double"), 4))
+        .alias("freight_cv"),
+    )
+    stats = materialize(stats)
+    fences = bounded(stats.select("category", "upper_fence"), 2_000_000)
+    above = F.col("freight_value").cast("double") > F.col("upper_fence")
+    excess = F.when(above, cents("freight_value").cast("double") - F.col("upper_fence") * 100.0)
+    outliers = d.select("category", "freight_value").join(fences, "category").groupBy("category").agg(
+        F.count_if(above).cast("long").alias("outlier_orders"),
+        F.coalesce(F.sum(excess), F.lit(0.0)).alias("__excess_c"),
+    )
+    return stats.join(outliers, "category", "left").select(
+        "category", "total_orders", "avg_freight", "q1_freight", "median_freight", "q3_freight", "iqr_freight",
+        "upper_fence", "freight_cv", "outlier_orders",
+        pct(F.col("outlier_orders"), F.col("total_orders")).alias("outlier_rate_pct"),
+        (round_half_away(F.col("__excess_c"), 0) / 100.0).alias("outlier_excess"),
+    )
+
+
 def high_value_rows(lo: DataFrame, s: Settings = DEFAULT) -> tuple[DataFrame, Column]:
     """Delivered rows with NULL customer revenue read as 0, and the threshold on customer revenue (in cents)."""
     d = _delivered(lo).withColumn("customer_monetary", F.coalesce(F.col("customer_monetary"), F.lit(0)).cast(MONEY))

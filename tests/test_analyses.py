@@ -1,5 +1,6 @@
 """Hand-computed cases for reports, leakage, cohorts, lifetime value and evaluation."""
 
+import statistics
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -79,6 +80,19 @@ def test_freight_cases(spark):
     assert r["amount_a"] == 40.0 and r["amount_b"] == 10.0 and r["amount"] == 50.0 and r["orders_affected"] == 2
 
 
+def test_freight_spread_quartiles_and_fence(spark):
+    freights = [10.0, 12.0, 14.0, 16.0, 100.0, None]
+    rows = [_row(f"o{i}", 50.0, freight=f) for i, f in enumerate(freights)]
+    rows.append(_row("x", 50.0, status="canceled", freight=500.0))
+    lo = _lo(spark, rows).withColumn("freight_value", F.col("freight_value").cast("decimal(18,2)"))
+    r = leakage.freight_spread_by_category(lo).first()
+    assert r["total_orders"] == 5 and r["avg_freight"] == 30.4
+    assert (r["q1_freight"], r["median_freight"], r["q3_freight"], r["iqr_freight"]) == (12.0, 14.0, 16.0, 4.0)
+    assert r["upper_fence"] == 22.0 and r["outlier_orders"] == 1 and r["outlier_rate_pct"] == 20.0
+    assert r["outlier_excess"] == 78.0
+    assert r["freight_cv"] == round(statistics.stdev([10, 12, 14, 16, 100]) / 30.4, 4)
+
+
 def test_late_by_category_counts_late_rows_only_for_late_figures(spark):
     lo = _lo(spark, [_row("a", 100.0, late=1, delay=4), _row("b", 50.0, delay=-3), _row("c", 30.0, late=1, delay=2),
                      _row("d", 70.0, status="canceled", late=1, delay=9)])
