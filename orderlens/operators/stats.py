@@ -6,8 +6,10 @@ its fields as typed literals, so later plans use them like constants: no join, n
 row-sized on the driver. This is the same pattern as fitting an ``Imputer`` or calling ``approxQuantile``.
 
 Exact quantiles use Spark's ``percentile`` (linear interpolation at position (n − 1)·p, like SQL
-``quantile_cont``). It keeps one counter per distinct value, which suits money in cents and day counts. For
-inputs with very many distinct values the ``approx_*`` variants use ``percentile_approx`` instead.
+``quantile_cont``). It keeps one counter per distinct value, which suits grouped quantiles of money in cents and
+day counts; table-wide quantiles go through ``orderlens.operators.quantiles``, which sizes the input first and
+switches to a distributed exact method when the distinct values are many. The ``approx_*`` variants use
+``percentile_approx``.
 Money quantiles are taken on whole cents, where interpolation at quartile positions is exact in binary.
 """
 
@@ -22,13 +24,15 @@ from pyspark.sql import types as T
 from orderlens.functions.exprs import cents, round_half_away
 
 
-class _ArrayStat:
+class ArrayStat:
     def __init__(self, values, element_type):
         self.values, self.element_type = values, element_type
 
     def getItem(self, i: int) -> Column:
-        v = None if self.values is None else self.values[i]
-        return F.lit(v).cast(self.element_type)
+        return F.lit(self.value(i)).cast(self.element_type)
+
+    def value(self, i: int):
+        return None if self.values is None else self.values[i]
 
 
 class Stats:
@@ -41,7 +45,7 @@ class Stats:
         dtype = self.schema[name].dataType
         value = self.row[name]
         if isinstance(dtype, T.ArrayType):
-            return _ArrayStat(value, dtype.elementType)
+            return ArrayStat(value, dtype.elementType)
         return F.lit(value).cast(dtype)
 
     def value(self, name: str):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.exprs import cents
 from orderlens.operators.joins import bounded, fixed
+from orderlens.operators.quantiles import quantile_values
 from orderlens.operators.stats import scalar
 from orderlens.plans.cleaning import MONEY_COLUMNS, dedup_counts, fence_stats
 
@@ -48,13 +49,12 @@ def cleaning_audit(wh, run_ts: str | None = None) -> DataFrame:
     k = scalar(
         kept,
         price=F.count_if(F.col("unit_price").isNull()),
-        median=F.percentile(cents("unit_price").cast("double"), 0.5),
         review=F.count_if(F.col("review_score").isNull()),
         payment=F.count_if(F.col("payment_type").isNull()),
         freight=F.count_if(F.col("freight_value").isNull()),
         discount=F.count_if(F.col("discount_amount").isNull()),
     )
-    median = k.value("median")
+    median = quantile_values(kept, cents("unit_price"), [0.5]).value(0)
     log("impute", "fact_orders", "unit_price filled with median", k.value("price"),
         f"median={median / 100:.2f}" if median is not None else "median=NULL")
     log("impute", "fact_orders", "review_score filled with -1", k.value("review"))

@@ -26,6 +26,7 @@ from orderlens.functions.exprs import (
     pct,
     round_half_away,
 )
+from orderlens.operators.quantiles import quantile_value, quantiles_of
 from orderlens.operators.stats import scalar
 from orderlens.plans.star import FACT_COLUMNS, gross_profit_expr
 from orderlens.schemas import MONEY
@@ -75,7 +76,7 @@ def dedup_counts(fact: DataFrame) -> DataFrame:
 def impute_orders(deduped: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Drop rows without a customer or a purchase date, then fill missing values and recompute revenue and profit."""
     kept = deduped.filter(F.col("customer_id").isNotNull()).filter(F.col("date_id").isNotNull())
-    median_price = scalar(kept, m=F.percentile(cents("unit_price").cast("double"), 0.5)).getField("m")
+    median_price = quantile_value(kept, cents("unit_price"), 0.5)
     median_money = (round_half_away(median_price, 0) / 100).cast(MONEY)
     unit_price = F.coalesce(F.col("unit_price"), median_money).cast(MONEY)
     discount = F.coalesce(F.col("discount_amount"), dec("0.00")).cast(MONEY)
@@ -99,19 +100,15 @@ def impute_orders(deduped: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 def fence_stats(imputed: DataFrame, s: Settings = DEFAULT, approx_accuracy: int | None = None) -> Column:
     """Scalar struct with, per money column, ``<c>_lo`` and ``<c>_hi`` fences in cents (rounded to a cent)."""
-    fields = {}
-    for c in MONEY_COLUMNS:
-        v = cents(c).cast("double")
-        q = (
-            F.percentile_approx(v, [0.25, 0.75], approx_accuracy)
-            if approx_accuracy
-            else F.percentile(v, [0.25, 0.75])
-        )
-        fields[f"{c}_q"] = q
-    stats = scalar(imputed, **fields)
+    if approx_accuracy:
+        stats = scalar(imputed, **{c: F.percentile_approx(cents(c).cast("double"), [0.25, 0.75], approx_accuracy)
+                                   for c in MONEY_COLUMNS})
+        quartiles = {c: stats.getField(c) for c in MONEY_COLUMNS}
+    else:
+        quartiles = quantiles_of(imputed, {c: (cents(c), [0.25, 0.75]) for c in MONEY_COLUMNS})
     out = {}
     for c in MONEY_COLUMNS:
-        q = stats.getField(f"{c}_q")
+        q = quartiles[c]
         p25, p75 = q.getItem(0), q.getItem(1)
         iqr = p75 - p25
         out[f"{c}_p25"] = p25
@@ -196,17 +193,11 @@ def one_per_key(df: DataFrame, key: str) -> DataFrame:
 def impute_products(dim_products: DataFrame) -> DataFrame:
     """Deduplicate products; 'unknown' categories, median sizes, weight and price, zero photos."""
     products = one_per_key(dim_products, "product_id")
-    medians = scalar(
-        products,
-        weight_g=F.percentile("weight_g", 0.5),
-        length_cm=F.percentile("length_cm", 0.5),
-        height_cm=F.percentile("height_cm", 0.5),
-        width_cm=F.percentile("width_cm", 0.5),
-        price=F.percentile(cents("price").cast("double"), 0.5),
-    )
-    fills = {c: F.coalesce(F.col(c), medians.getField(c)) for c in ("weight_g", "length_cm", "height_cm", "width_cm")}
+    sizes = ("weight_g", "length_cm", "height_cm", "width_cm")
+    medians = quantiles_of(products, {**{c: (F.col(c), [0.5]) for c in sizes}, "price": (cents("price"), [0.5])})
+    fills = {c: F.coalesce(F.col(c), medians[c].getItem(0)) for c in sizes}
     fills["price"] = F.coalesce(
-        F.col("price"), (round_half_away(medians.getField("price"), 0) / 100).cast(MONEY)
+        F.col("price"), (round_half_away(medians["price"].getItem(0), 0) / 100).cast(MONEY)
     ).cast(MONEY)
     fills["category_name"] = F.coalesce(F.col("category_name"), F.lit("unknown"))
     fills["category_english"] = F.coalesce(F.col("category_english"), F.lit("unknown"))

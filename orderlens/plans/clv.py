@@ -24,6 +24,7 @@ from orderlens.functions.exprs import (
 )
 from orderlens.operators.joins import bounded, fixed
 from orderlens.operators.ranking import running_totals
+from orderlens.operators.quantiles import quantile_value, quantile_values
 from orderlens.operators.stats import scalar
 from orderlens.schemas import MONEY
 
@@ -95,10 +96,10 @@ def tier_expr(value_cents: Column, edges) -> Column:
 
 def with_tiers(clv: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     v = cents("clv").cast("double")
-    q = F.percentile_approx(v, list(TIER_EDGES), approx_accuracy) if approx_accuracy else F.percentile(
-        v, list(TIER_EDGES)
-    )
-    edges = scalar(clv, e=q).getField("e")
+    if approx_accuracy:
+        edges = scalar(clv, e=F.percentile_approx(v, list(TIER_EDGES), approx_accuracy)).getField("e")
+    else:
+        edges = quantile_values(clv, v, TIER_EDGES)
     return clv.withColumn("clv_tier", tier_expr(v, edges))
 
 
@@ -227,7 +228,7 @@ def pareto_summary(curve: DataFrame) -> DataFrame:
 
 
 def clv_histogram(mart: DataFrame, bins: int = 50) -> DataFrame:
-    p95 = scalar(mart, p=F.percentile(cents("clv").cast("double"), 0.95)).getField("p")
+    p95 = quantile_value(mart, cents("clv"), 0.95)
     kept = mart.filter(cents("clv").cast("double") <= p95).select(F.col("clv").cast("double").alias("v"))
     rng = scalar(kept, lo=F.min("v"), hi=F.max("v"))
     lo, hi = rng.getField("lo"), rng.getField("hi")
@@ -268,10 +269,11 @@ def clv_summary(mart: DataFrame, by_segment: DataFrame, by_channel: DataFrame) -
     )
     best_seg = seg.value("b")
     best_ch, worst_ch = ch.value("best"), ch.value("worst")
+    median_c = quantile_value(mart, cents("clv"), 0.5)
     return mart.agg(
         F.count(F.lit(1)).cast("long").alias("customers"),
         money_mean_2dp("clv").alias("avg_clv"),
-        (round_half_away(F.percentile(cents("clv").cast("double"), 0.5), 0) / 100.0).alias("median_clv"),
+        (round_half_away(median_c, 0) / 100.0).alias("median_clv"),
         F.max("clv").cast(MONEY).alias("max_clv"),
         F.sum("clv").cast(MONEY).alias("total_clv"),
         money_mean_2dp("aov").alias("avg_aov"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.config import DEFAULT, Settings
 from orderlens.functions.exprs import ceil_div, cents, floor_days, money_mean_2dp, pct
 from orderlens.operators.ranking import running_totals
+from orderlens.operators.quantiles import quantiles_of
 from orderlens.operators.stats import scalar
 from orderlens.schemas import MONEY
 
@@ -60,23 +61,19 @@ def rfm_segment(r: Column, f: Column) -> Column:
 
 def rfm_scores(clean: DataFrame, s: Settings = DEFAULT, key: str = "customer_id") -> DataFrame:
     metrics = rfm_metrics(clean, s, key)
-    edges = scalar(
-        metrics,
-        m=F.percentile(cents("monetary").cast("double"), [0.25, 0.5, 0.75]),
-        r=F.percentile(F.col("recency").cast("double"), [0.25, 0.5, 0.75]),
-        n=F.count(F.lit(1)),
-    )
+    quartiles = [0.25, 0.5, 0.75]
+    edges = quantiles_of(metrics, {"m": (cents("monetary"), quartiles), "r": (F.col("recency"), quartiles)})
+    n = scalar(metrics, n=F.count(F.lit(1))).getField("n")
     ranked = running_totals(metrics, [F.col("frequency").asc(), F.col(key).asc()], position="__f_rank",
                             buckets=s.rank_buckets)
-    n = edges.getField("n")
     f_score = F.when(
         n <= 1, F.lit(1)
     ).otherwise(F.greatest(F.lit(1), ceil_div(4 * (F.col("__f_rank") - 1), n - 1).cast("int")))
     scored = ranked.withColumns(
         {
-            "r_score": (4 - _edges_below(F.col("recency").cast("double"), edges.getField("r"))).cast("int"),
+            "r_score": (4 - _edges_below(F.col("recency").cast("double"), edges["r"])).cast("int"),
             "f_score": f_score.cast("int"),
-            "m_score": (1 + _edges_below(cents("monetary").cast("double"), edges.getField("m"))).cast("int"),
+            "m_score": (1 + _edges_below(cents("monetary").cast("double"), edges["m"])).cast("int"),
         }
     )
     return scored.withColumns(

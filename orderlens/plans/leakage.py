@@ -25,6 +25,7 @@ from orderlens.functions.exprs import (
 )
 from orderlens.operators.joins import bounded, fixed
 from orderlens.operators.materialize import materialize
+from orderlens.operators.quantiles import quantile_value
 from orderlens.operators.stats import scalar
 from orderlens.operators.ranking import top_k
 from orderlens.schemas import MONEY
@@ -261,10 +262,10 @@ def freight_leakage(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     case_a = heavy & (F.col("freight_value") == 0)
     excess = F.col("freight_value") - dec(s.freight_ratio) * F.col("unit_price")
     case_b = excess > 0
+    median_c = quantile_value(d, F.when(heavy & (F.col("freight_value") > 0), cents("freight_value")), 0.5)
     agg = d.agg(
         F.count_if(case_a).cast("long").alias("orders_a"),
-        F.percentile(F.when(heavy & (F.col("freight_value") > 0), cents("freight_value")).cast("double"), 0.5)
-        .alias("__median_c"),
+        median_c.alias("__median_c"),
         F.count_if(case_b).cast("long").alias("orders_b"),
         F.coalesce(F.sum(F.when(case_b, excess)), F.lit(0)).alias("__excess"),
     )
@@ -341,7 +342,7 @@ def freight_spread_by_category(lo: DataFrame, s: Settings = DEFAULT) -> DataFram
 def high_value_rows(lo: DataFrame, s: Settings = DEFAULT) -> tuple[DataFrame, Column]:
     """Delivered rows with NULL customer revenue read as 0, and the threshold on customer revenue (in cents)."""
     d = _delivered(lo).withColumn("customer_monetary", F.coalesce(F.col("customer_monetary"), F.lit(0)).cast(MONEY))
-    t = scalar(d, t=F.percentile(cents("customer_monetary").cast("double"), s.high_value_quantile)).getField("t")
+    t = quantile_value(d, cents("customer_monetary"), s.high_value_quantile)
     return d, t
 
 

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.quantiles import quantile_value, quantile_values, quantiles_of
 from orderlens.operators.ranking import percent_rank_below, running_totals, value_ranks
 
 
@@ -53,3 +54,27 @@ def test_value_ranks_by_partition_including_null_group(spark):
     got = df.join(ranks, (df.v == ranks.v) & df.g.eqNullSafe(ranks.g)).select("id", (F.col("n_ahead") + 1).alias("r"))
     want = df.select("id", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).alias("r"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_spread_quantiles_equal_spark_percentile(spark):
+    rnd = random.Random(11)
+    # Heavy ties, a value holding a third of the rows, NULLs and negative values.
+    values = [rnd.randint(-50, 400) for _ in range(600)] + [77] * 300 + [None] * 20
+    df = spark.createDataFrame([(v,) for v in values], "v int").repartition(6)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.8, 0.95, 1.0]
+    want = df.agg(F.percentile(F.col("v").cast("double"), probs)).first()[0]
+    spread = quantiles_of(df, {"a": (F.col("v"), probs), "b": (F.col("v") * 2, [0.5])}, max_local_distinct=0,
+                          buckets=4)
+    local = quantile_values(df, F.col("v"), probs)
+    got_spread = spark.range(1).select(*[spread["a"].getItem(i) for i in range(len(probs))]).first()
+    got_local = spark.range(1).select(*[local.getItem(i) for i in range(len(probs))]).first()
+    assert list(got_spread) == want and list(got_local) == want
+    assert spark.range(1).select(spread["b"].getItem(0)).first()[0] == 2 * want[3]
+
+
+def test_quantiles_of_one_row_and_of_no_rows(spark):
+    one = spark.createDataFrame([(5.5,), (None,)], "v double")
+    got = quantile_values(one, F.col("v"), [0.25, 0.9], max_local_distinct=0)
+    assert spark.range(1).select(got.getItem(0), got.getItem(1)).first() == (5.5, 5.5)
+    none = one.filter(F.col("v").isNull())
+    assert spark.range(1).select(quantile_value(none, F.col("v"), 0.5)).first()[0] is None

@@ -47,3 +47,25 @@ def test_query_matches_sql(spark, duck, name):
     actual = got.select(*cols).collect()
     assert len(actual) == len(expected)
     assert _rows(actual) == _rows(expected)
+
+
+SPREAD_QUANTILE_QUERIES = ("impute_orders", "winsorize_orders", "impute_products", "rfm_scores",
+                           "high_ltv_discount_leakage", "clv_tier_stats", "warehouse_checks")
+
+
+@pytest.mark.parametrize("name", SPREAD_QUANTILE_QUERIES)
+def test_distributed_quantiles_give_the_same_results(spark, data_root, monkeypatch, name):
+    """Every table-wide quantile forced onto the distributed path (as on inputs with very many distinct values)."""
+    from orderlens.operators import quantiles
+    from orderlens.plans import warehouse
+
+    monkeypatch.setattr(quantiles, "MAX_LOCAL_DISTINCT", 0)
+    monkeypatch.setattr(warehouse, "_WAREHOUSES", {})
+    sf = os.path.join(data_root, "sf0.001")
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf, t + '.parquet')}')")
+    got = getattr(jobs, name)(spark, sf)
+    res = con.execute(ORACLE_SQL[name])
+    cols = [d[0] for d in res.description]
+    assert _rows(got.select(*cols).collect()) == _rows(res.fetchall())
