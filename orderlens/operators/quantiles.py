@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.operators.joins import bounded, join_null_safe
 from orderlens.operators.ranking import running_totals
 from orderlens.operators.stats import ArrayStat, scalar
 
@@ -110,3 +111,63 @@ def quantile_values(
 def quantile_value(df: DataFrame, value: Column, prob: float, max_local_distinct: int | None = None) -> Column:
     """One exact quantile of ``value`` over ``df`` as a typed double literal (NULL on no values)."""
     return quantile_values(df, value, [prob], max_local_distinct).getItem(0)
+
+
+def _spread_grouped(df: DataFrame, keys: Sequence[str], value: Column, probs: Sequence[float],
+                    buckets: int) -> DataFrame:
+    counts = (df.select(*keys, value.alias("__q")).filter(F.col("__q").isNotNull())
+              .groupBy(*keys, "__q").agg(F.count(F.lit(1)).alias("__n")))
+    cum = running_totals(counts, [F.col("__q").asc()], sums={"__cum": F.col("__n")}, position=None,
+                         partition_by=keys, buckets=buckets)
+    totals = bounded(counts.groupBy(*keys).agg(F.sum("__n").alias("__total")), 2_000_000)
+    cum = join_null_safe(cum, totals, keys, "inner")
+    last = (F.col("__total") - 1).cast("double")
+    picks, spans = [], []
+    for i, p in enumerate(probs):
+        position = last * F.lit(p)
+        for side, at in (("lo", F.floor(position)), ("hi", F.ceil(position))):
+            span = (F.col("__cum") - F.col("__n") <= at) & (F.col("__cum") > at)
+            spans.append(span)
+            picks.append(F.max(F.when(span, F.col("__q"))).alias(f"__{side}{i}"))
+    # Only the rows that hold a wanted position (at most two per probability and group) reach the aggregate.
+    found = cum.filter(reduce(lambda a, b: a | b, spans)).groupBy(*keys).agg(F.first("__total").alias("__total"),
+                                                                             *picks)
+    items = []
+    for i, p in enumerate(probs):
+        position = (F.col("__total") - 1).cast("double") * F.lit(p)
+        lower, higher = F.floor(position), F.ceil(position)
+        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        items.append(F.when((higher == lower) | (hi == lo), lo)
+                     .otherwise((higher - position) * lo + (position - lower) * hi))
+    return found.select(*keys, F.array(*items).alias("__quantiles"))
+
+
+def grouped_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    specs: dict[str, tuple[Column, Sequence[float]]],
+    max_local_distinct: int | None = None,
+    buckets: int = 0,
+) -> DataFrame:
+    """Exact interpolated quantiles per group: the key columns and one array column per name of ``specs``.
+
+    Groups whose value is NULL on every row get a NULL array; a NULL key is a group of its own. When no group holds
+    more than ``max_local_distinct`` distinct values (an HLL count per group, in one job) each group's quantiles are
+    one ``percentile`` aggregate. Otherwise every name takes the distributed path: a shuffle on (group, value), exact
+    running counts inside each group over range-partitioned values, and a final aggregate over only the rows that
+    hold the wanted positions, so a group with a third of all rows is never gathered in one task.
+    """
+    if max_local_distinct is None:
+        max_local_distinct = MAX_LOCAL_DISTINCT
+    keys = list(keys)
+    specs = {k: (v.cast("double"), [float(p) for p in probs]) for k, (v, probs) in specs.items()}
+    groups = df.groupBy(*keys).agg(*[F.approx_count_distinct(v, 0.05).alias(f"__d{i}")
+                                     for i, (v, _) in enumerate(specs.values())])
+    widest = scalar(groups, **{f"d{i}": F.max(f"__d{i}") for i in range(len(specs))})
+    if all((widest.value(f"d{i}") or 0) <= max_local_distinct for i in range(len(specs))):
+        return df.groupBy(*keys).agg(*[F.percentile(v, probs).alias(name) for name, (v, probs) in specs.items()])
+    out = groups.select(*keys)
+    for name, (v, probs) in specs.items():
+        part = _spread_grouped(df, keys, v, probs, buckets).withColumnRenamed("__quantiles", name)
+        out = join_null_safe(out, part, keys, "left")
+    return out

@@ -22,9 +22,9 @@ from orderlens.functions.exprs import (
     round_half_away,
     scaled_mean_2dp,
 )
-from orderlens.operators.joins import bounded, fixed
+from orderlens.operators.joins import bounded, fixed, join_null_safe
 from orderlens.operators.ranking import running_totals
-from orderlens.operators.quantiles import quantile_value, quantile_values
+from orderlens.operators.quantiles import grouped_quantiles, quantile_value, quantile_values
 from orderlens.operators.stats import scalar
 from orderlens.schemas import MONEY
 
@@ -117,10 +117,10 @@ def clv_mart(clean: DataFrame, customers: DataFrame, channels: DataFrame, s: Set
 
 def clv_by_segment(mart: DataFrame) -> DataFrame:
     total = scalar(mart, c=F.sum(cents("clv"))).getField("c")
+    medians = grouped_quantiles(mart, ["rfm_segment"], {"__m": (cents("clv"), [0.5])})
     g = mart.groupBy("rfm_segment").agg(
         F.count(F.lit(1)).cast("long").alias("customers"),
         money_mean_2dp("clv").alias("avg_clv"),
-        (round_half_away(F.percentile(cents("clv").cast("double"), 0.5), 0) / 100.0).alias("median_clv"),
         F.sum("clv").cast(MONEY).alias("total_clv"),
         money_mean_2dp("aov").alias("avg_aov"),
         scaled_mean_2dp("purchase_frequency", 4).alias("avg_frequency"),
@@ -130,7 +130,13 @@ def clv_by_segment(mart: DataFrame) -> DataFrame:
         scaled_mean_2dp("avg_discount_pct", 2).alias("avg_discount_pct"),
         F.sum(cents("clv")).alias("__c"),
     )
-    return g.withColumn("clv_share_pct", pct(F.col("__c"), total)).drop("__c")
+    g = join_null_safe(g, medians, ["rfm_segment"], "left")
+    return g.select(
+        "rfm_segment", "customers", "avg_clv",
+        (round_half_away(F.col("__m")[0], 0) / 100.0).alias("median_clv"),
+        "total_clv", "avg_aov", "avg_frequency", "avg_lifespan", "avg_orders", "avg_revenue", "avg_discount_pct",
+        pct(F.col("__c"), total).alias("clv_share_pct"),
+    )
 
 
 def clv_by_state(mart: DataFrame) -> DataFrame:

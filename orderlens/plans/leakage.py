@@ -25,7 +25,7 @@ from orderlens.functions.exprs import (
 )
 from orderlens.operators.joins import bounded, fixed
 from orderlens.operators.materialize import materialize
-from orderlens.operators.quantiles import quantile_value
+from orderlens.operators.quantiles import grouped_quantiles, quantile_value
 from orderlens.operators.stats import scalar
 from orderlens.operators.ranking import top_k
 from orderlens.schemas import MONEY
@@ -295,19 +295,19 @@ def freight_spread_by_category(lo: DataFrame, s: Settings = DEFAULT) -> DataFram
 
     Products of one category ship at similar cost, so a wide spread, or many delivered orders whose freight lies
     above ``Q3 + iqr_factor·IQR`` of their own category, points at freight billed inconsistently. Quartiles are
-    exact, on whole cents, with linear interpolation. A category's quartiles are one aggregate (combined map-side,
-    so a category holding a third of all orders is never gathered in one task); the fences, one row per category,
-    are then joined back to the orders behind a measured size bound.
+    exact, on whole cents, with linear interpolation, and switch to the distributed method when a category holds very
+    many distinct freight values; the fences, one row per category, are joined back to the orders behind a measured
+    size bound.
     """
     d = _delivered(lo).filter(F.col("category").isNotNull() & F.col("freight_value").isNotNull())
     c = cents("freight_value")
+    quartiles = grouped_quantiles(d, ["category"], {"__q": (c, [0.25, 0.5, 0.75])})
     g = d.groupBy("category").agg(
         F.count(F.lit(1)).cast("long").alias("total_orders"),
         money_mean("freight_value").alias("avg_freight"),
-        F.percentile(c.cast("double"), [0.25, 0.5, 0.75]).alias("__q"),
         F.sum(c.cast("decimal(38,0)")).alias("__s"),
         F.sum((c * c).cast("decimal(38,0)")).alias("__ss"),
-    )
+    ).join(quartiles, "category")
     n = F.col("total_orders").cast("decimal(38,0)")
     variance = ((n * F.col("__ss") - F.col("__s") * F.col("__s")).cast("double")
                 / (F.col("total_orders").cast("double") * (F.col("total_orders") - 1).cast("double")))

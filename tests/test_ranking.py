@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.quantiles import quantile_value, quantile_values, quantiles_of
+from orderlens.operators.quantiles import grouped_quantiles, quantile_value, quantile_values, quantiles_of
 from orderlens.operators.ranking import percent_rank_below, running_totals, value_ranks
 
 
@@ -78,3 +78,21 @@ def test_quantiles_of_one_row_and_of_no_rows(spark):
     assert spark.range(1).select(got.getItem(0), got.getItem(1)).first() == (5.5, 5.5)
     none = one.filter(F.col("v").isNull())
     assert spark.range(1).select(quantile_value(none, F.col("v"), 0.5)).first()[0] is None
+
+
+def test_grouped_quantiles_equal_spark_percentile_per_group(spark):
+    rnd = random.Random(5)
+    # Group "hot" holds most rows; a NULL key is a group; group "empty" has only NULL values.
+    rows = [("hot", rnd.randint(0, 300)) for _ in range(700)] + [("hot", 42)] * 200
+    rows += [(rnd.choice(["a", "b", None]), rnd.randint(-20, 20)) for _ in range(150)]
+    rows += [("one", 9), ("empty", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.8, 1.0]
+    want = {r["g"]: r["q"] for r in df.groupBy("g").agg(F.percentile(F.col("v").cast("double"), probs).alias("q"))
+            .collect()}
+    for limit in (0, None):
+        got = grouped_quantiles(df, ["g"], {"q": (F.col("v"), probs), "m": (F.col("v") * 2, [0.5])},
+                                max_local_distinct=limit, buckets=3).collect()
+        assert {r["g"]: r["q"] for r in got} == want
+        assert {r["g"]: (r["m"] or [None])[0] for r in got} == {
+            g: (None if q is None else 2 * q[2]) for g, q in want.items()}

@@ -50,12 +50,13 @@ def test_query_matches_sql(spark, duck, name):
 
 
 SPREAD_QUANTILE_QUERIES = ("impute_orders", "winsorize_orders", "impute_products", "rfm_scores",
-                           "high_ltv_discount_leakage", "clv_tier_stats", "warehouse_checks")
+                           "high_ltv_discount_leakage", "clv_tier_stats", "warehouse_checks", "clv_by_segment",
+                           "freight_spread_by_category")
 
 
 @pytest.mark.parametrize("name", SPREAD_QUANTILE_QUERIES)
 def test_distributed_quantiles_give_the_same_results(spark, data_root, monkeypatch, name):
-    """Every table-wide quantile forced onto the distributed path (as on inputs with very many distinct values)."""
+    """Every exact quantile forced onto the distributed path (as on inputs with very many distinct values)."""
     from orderlens.operators import quantiles
     from orderlens.plans import warehouse
 
