@@ -66,12 +66,14 @@ def quantiles_of(
     specs: dict[str, tuple[Column, Sequence[float]]],
     max_local_distinct: int | None = None,
     buckets: int = 0,
-) -> dict[str, ArrayStat]:
+    also: dict[str, Column] | None = None,
+) -> dict:
     """Exact interpolated quantiles of several columns of ``df`` (NULLs ignored), as typed double literals.
 
     ``specs`` maps a name to (value, probabilities). For each name, ``getItem(i)`` of the result gives the quantile
     for its ``i``-th probability, NULL when the column holds no value. One job sizes every column; the columns with
-    few distinct values share one ``percentile`` job, and each of the others takes the distributed path.
+    few distinct values share one ``percentile`` job, and each of the others takes the distributed path. ``also``
+    names further one-row aggregates to compute in the sizing job; they come back as typed literal Columns.
     """
     if max_local_distinct is None:
         max_local_distinct = MAX_LOCAL_DISTINCT
@@ -80,8 +82,9 @@ def quantiles_of(
     for i, (v, _) in enumerate(specs.values()):
         sizing[f"n{i}"] = F.count(v)
         sizing[f"d{i}"] = F.approx_count_distinct(v, 0.05)
-    size = scalar(df, **sizing)
-    out, local = {}, {}
+    also = dict(also or {})
+    size = scalar(df, **sizing, **{f"also_{k}": v for k, v in also.items()})
+    out, local = {k: size.getField(f"also_{k}") for k in also}, {}
     for i, (name, (v, probs)) in enumerate(specs.items()):
         n, distinct = size.value(f"n{i}"), size.value(f"d{i}")
         if n == 0:

@@ -23,6 +23,7 @@ from orderlens.functions.exprs import (
     scaled_mean_2dp,
 )
 from orderlens.operators.joins import bounded, fixed, join_null_safe
+from orderlens.operators.materialize import materialize
 from orderlens.operators.ranking import running_totals
 from orderlens.operators.quantiles import grouped_quantiles, quantile_value, quantile_values
 from orderlens.operators.stats import scalar
@@ -112,7 +113,10 @@ MART_COLUMNS = (
 
 
 def clv_mart(clean: DataFrame, customers: DataFrame, channels: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    return with_tiers(customer_clv(customer_stats(clean, customers, channels, s), s)).select(*MART_COLUMNS)
+    """Per-person lifetime value with its tier. The values are written once, so the tier edges and the mart read
+    the stored table rather than recomputing the joins; the tier is then a projection with literal edges."""
+    values = materialize(customer_clv(customer_stats(clean, customers, channels, s), s))
+    return with_tiers(values).select(*MART_COLUMNS)
 
 
 def clv_by_segment(mart: DataFrame) -> DataFrame:

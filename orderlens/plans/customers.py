@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.config import DEFAULT, Settings
 from orderlens.functions.exprs import ceil_div, cents, floor_days, money_mean_2dp, pct
 from orderlens.operators.ranking import running_totals
+from orderlens.operators.materialize import materialize
 from orderlens.operators.quantiles import quantiles_of
 from orderlens.operators.stats import scalar
 from orderlens.schemas import MONEY
@@ -60,10 +61,12 @@ def rfm_segment(r: Column, f: Column) -> Column:
 
 
 def rfm_scores(clean: DataFrame, s: Settings = DEFAULT, key: str = "customer_id") -> DataFrame:
-    metrics = rfm_metrics(clean, s, key)
+    # Written once: the quantile edges, the count and the frequency ranking all read it.
+    metrics = materialize(rfm_metrics(clean, s, key))
     quartiles = [0.25, 0.5, 0.75]
-    edges = quantiles_of(metrics, {"m": (cents("monetary"), quartiles), "r": (F.col("recency"), quartiles)})
-    n = scalar(metrics, n=F.count(F.lit(1))).getField("n")
+    edges = quantiles_of(metrics, {"m": (cents("monetary"), quartiles), "r": (F.col("recency"), quartiles)},
+                         also={"n": F.count(F.lit(1))})
+    n = edges["n"]
     ranked = running_totals(metrics, [F.col("frequency").asc(), F.col(key).asc()], position="__f_rank",
                             buckets=s.rank_buckets)
     f_score = F.when(

@@ -122,7 +122,7 @@ class Warehouse:
 
     @cached_property
     def clv_mart(self) -> DataFrame:
-        return materialize(clv.clv_mart(self.clean_fact, self.customers_enriched, self.dim_channels, self.s))
+        return clv.clv_mart(self.clean_fact, self.customers_enriched, self.dim_channels, self.s)
 
     @cached_property
     def cohort_orders(self) -> DataFrame:
