@@ -109,6 +109,10 @@ class IncrementalFact:
         """Merge one batch of raw order rows; returns False when the batch was merged before."""
         if self.is_applied(batch_id):
             return False
+        # Every fact column is per order, so only the batch's own item, payment and review rows are rolled up. The
+        # semi-join lets adaptive execution measure the batch's ids at run time and broadcast them when small.
+        ids = raw_rows.select("order_id")
+        items, payments, reviews = (t.join(ids, "order_id", "left_semi") for t in (items, payments, reviews))
         batch_fact = fact_orders(raw_rows, items, payments, reviews, self.s)
         self._write(deduplicate(batch_fact), "delta", batch_id, (self.current_version() or 0) + 1)
         if len(self._live()[1]) >= self.compact_every:
