@@ -70,3 +70,16 @@ def test_distributed_quantiles_give_the_same_results(spark, data_root, monkeypat
     res = con.execute(ORACLE_SQL[name])
     cols = [d[0] for d in res.description]
     assert _rows(got.select(*cols).collect()) == _rows(res.fetchall())
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_query_matches_sql_on_odd_rows(spark, data_root, name):
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(odd, t + '.parquet')}')")
+    got = getattr(jobs, name)(spark, odd)
+    res = con.execute(ORACLE_SQL[name])
+    cols = [d[0] for d in res.description]
+    assert _rows(got.select(*cols).collect()) == _rows(res.fetchall())
