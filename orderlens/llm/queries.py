@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, token_counts, token_files, warc
+from orderlens.llm import bpe, decontamination, quality, token_counts, token_files, toxicity, warc
 from orderlens.llm.files import new_folder
 
 END_OF_DOCUMENT = 2
@@ -54,3 +54,31 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, out).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+def held_out(buckets: int, kept: int) -> Column:
+    """Rows set aside for measuring a classifier, by a checksum of the document id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(buckets)) == kept
+
+
+def _predicted(scores: DataFrame, out: Column, threshold: float) -> DataFrame:
+    return scores.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality of every document, learned from three quarters of the labels."""
+    out = held_out(4, 2)
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    return _predicted(quality.quality(docs, labels, ~out), out, 0.7)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of toxicity of every document, learned from four fifths of the labels."""
+    out = held_out(5, 0)
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    return _predicted(toxicity.toxicity(docs, labels, ~out), out, 0.5)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the share of it that was found."""
+    return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

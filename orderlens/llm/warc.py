@@ -110,14 +110,15 @@ def read_archive(uri: str) -> Iterator[dict]:
 
 
 def train_dictionary(pages: DataFrame, samples: int = 2000, size: int = 64 << 10) -> bytes:
-    """A dictionary from the payloads with the smallest hashes, at most ``samples`` of them and 16 KB of each.
+    """A dictionary from the first 16 KB of about ``samples`` payloads, spread by hash over the pages.
 
     It only affects how small the archives get. Too few or too uniform payloads give none.
     """
-    part = F.substring(F.encode("html", "UTF-8"), 1, 16 << 10)
-    rows = pages.filter("html <> ''").select(part.alias("part"), F.xxhash64("html").alias("h")).orderBy("h").limit(samples)
+    step = max(1, pages.count() // samples)
+    spread = pages.filter((F.col("html") != "") & (F.pmod(F.xxhash64("page_id", "url"), F.lit(step)) == 0))
+    rows = spread.select(F.substring(F.encode("html", "UTF-8"), 1, 16 << 10).alias("part")).limit(samples).collect()
     try:
-        return zstandard.train_dictionary(size, [bytes(r.part) for r in rows.collect()]).as_bytes()
+        return zstandard.train_dictionary(size, [bytes(r.part) for r in rows]).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 

@@ -85,13 +85,19 @@ class Block:
         self.starts = np.zeros(len(texts) + 1, np.int64)
         np.cumsum([len(t) + 1 for t in texts], out=self.starts[1:])
         self.kinds = char_classes()[self.codes]
+        self._sums: np.ndarray | None = None
 
     def hashes(self, begin: np.ndarray, end: np.ndarray, codes: np.ndarray | None = None) -> np.ndarray:
-        """64-bit hash of each span of characters, the same wherever the span stands."""
-        codes = self.codes if codes is None else codes
-        up, down = _powers(len(codes))
-        sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(_char_values()[codes] * up[: len(codes)], out=sums[1:])
+        """64-bit hash of each span of characters, the same wherever the span stands.
+
+        ``codes`` may give other characters, such as lower-case ones.
+        """
+        up, down = _powers(len(self.codes))
+        sums = self._sums
+        if codes is not None or sums is None:
+            sums = np.zeros(len(self.codes) + 1, np.uint64)
+            np.cumsum(_char_values()[self.codes if codes is None else codes] * up[: len(self.codes)], out=sums[1:])
+            self._sums = sums if codes is None else self._sums
         return mix((sums[end] - sums[begin]) * down[begin])
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
