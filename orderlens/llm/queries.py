@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, decontamination, quality, token_counts, token_files, toxicity, warc
+from orderlens.llm import bpe, decontamination, near_copies, neighbours, quality, token_counts, token_files, toxicity, warc
 from orderlens.llm.files import new_folder
 
 END_OF_DOCUMENT = 2
@@ -82,3 +82,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the share of it that was found."""
     return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, searched among all."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of copies and near copies that every document belongs to."""
+    return near_copies.near_copies(_table(spark, folder, "documents"))
