@@ -5,10 +5,10 @@ little less the more documents have it. Improved consistent weighted sampling dr
 share as often as their weighted Jaccard similarity says. Samples are joined to bands, texts that share a band are
 candidates, and every link between candidates is verified on the whole texts.
 
-A band may be shared by a third of all documents, so its texts are never compared all with all. Equal texts count once.
-The text that stands in the most crowded bands is compared with the others first; what it matches joins its class, and
-only texts of different classes need comparing further. In later turns eight times as many texts of the band are compared
-with the rest, until all have had their turn or one class is left. So no link between candidates is lost, and a large
+A band may be shared by a third of all documents, so no pairs of its texts are listed. Equal texts count once. First, the
+text that stands in the most crowded bands, usually what the others were copied from, is compared with each of the
+others, and what it matches joins its class. Only the texts that are left over still have to meet the others. They do so
+in cells of a few hundred texts, each of which is one matrix product. So no link between candidates is lost, and a large
 group of true copies costs about one comparison a text.
 """
 
@@ -31,9 +31,11 @@ SIMILARITY = 0.8
 BANDS, SAMPLES = 9, 4
 _OWNER_SHIFT = np.uint64(44)
 _SKETCH_BITS = 18
+_CHUNK = 8192  # shingles in a matrix at a time
 #: Weight that a shingle of all documents loses against one of a single document.
 _COMMON_LOSS = 0.2
-_GROWTH = 8
+#: Texts of each side of a cell, on average.
+_CELL = 256
 
 
 def weighted_shingles(texts: list[str], idf: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,6 +128,34 @@ def similarity(left: list[str], right: list[str], idf: np.ndarray) -> np.ndarray
     return shared / np.maximum(total - shared, 1e-9)
 
 
+def similarities(texts: list[str], idf: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of every two texts of a small list.
+
+    A shingle said three times counts as three steps of decreasing weight. Two texts share the steps that both have, so
+    the sum of smaller weights is a matrix product.
+    """
+    owner, shingle, weight = weighted_shingles(texts, idf)
+    total = np.bincount(owner, weight, len(texts))
+    factor = idf[shingle >> np.uint64(44 - _SKETCH_BITS)]
+    times = np.rint(np.exp(weight / factor - 1)).astype(np.int64)
+    step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + 1
+    gain = np.where(step == 1, 1, np.log(step) - np.log(np.maximum(step - 1, 1))) * np.repeat(factor, times)
+    owner, column = np.repeat(owner, times), np.repeat(shingle, times) ^ (step.astype(np.uint64) << _OWNER_SHIFT)
+    order = np.argsort(column, kind="stable")
+    owner, column, gain = owner[order], column[order], gain[order]
+    first = np.flatnonzero(np.append(True, column[1:] != column[:-1])[: len(column)])
+    size = np.diff(np.append(first, len(column)))
+    shared = np.zeros((len(texts), len(texts)))
+    several = np.flatnonzero(size > 1)
+    for k in range(0, len(several), _CHUNK):
+        part = several[k : k + _CHUNK]
+        at = np.repeat(first[part] - np.cumsum(size[part]) + size[part], size[part]) + np.arange(size[part].sum())
+        has = np.zeros((len(texts), len(part)), np.float32)
+        has[owner[at], np.repeat(np.arange(len(part)), size[part])] = np.sqrt(gain[at])
+        shared += has @ has.T
+    return shared / np.maximum(total[:, None] + total - shared, 1e-9)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``id`` and ``part``, the smallest id it is connected with, of every id in ``edges`` (a, b)."""
     both = materialize(edges.select("a", "b").union(edges.select("b", "a")).distinct())
@@ -169,6 +199,28 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf, threshold: float) -> Data
     return pairs.join(texts, "id").join(other, "other").select("a", "b", "text", "other_text").mapInArrow(run, "a long, b long")
 
 
+def _left_over(members: DataFrame, texts: DataFrame, idf, threshold: float) -> DataFrame:
+    """Links (a, b) between the texts ``left`` over in a band and all others of the band that are not in their part."""
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("all"), F.count_if("left").alias("asking")).filter("asking > 0")
+    sizes = sizes.select("key", *(F.ceil(F.col(c) / _CELL).cast("int").alias(c) for c in ("all", "asking")))
+    rows = members.join(sizes, "key")
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    there = rows.select("key", every("asking").alias("i"), block("all").alias("j"), "id", "part", F.lit(False).alias("asks"))
+    asking = rows.filter("left").select("key", block("asking").alias("i"), every("all").alias("j"), "id", "part", F.lit(True).alias("asks"))
+
+    def meet(cell: pa.Table) -> pa.Table:
+        ids, part, asks = (cell.column(c).to_numpy() for c in ("id", "part", "asks"))
+        alike = similarities(cell.column("text").to_pylist(), idf.value) >= threshold
+        a, b = np.nonzero(alike & asks[:, None] & (part[:, None] != part))
+        # one link joins two parts as well as many do
+        _, one = np.unique(np.stack([part[a], part[b]]), axis=1, return_index=True)
+        return pa.table({"a": ids[a[one]], "b": ids[b[one]]})
+
+    cells = there.union(asking).join(texts, "id")
+    return cells.groupBy("key", "i", "j").applyInArrow(meet, "a long, b long")
+
+
 def near_copies(
     docs: DataFrame, threshold: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -190,35 +242,19 @@ def near_copies(
     central = members.groupBy("id").agg(F.sum("size").alias("central"))
     members = members.join(central, "id")
     leader = members.groupBy("key").agg(F.max(F.struct("central", -F.col("id"))).alias("top"))
-    # the turn in which a text is compared with the others of its band
-    chance = (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30)) + 1) / float(1 << 30)
-    later = F.greatest(F.lit(1), F.ceil(F.log(chance * F.col("size")) / F.log(F.lit(_GROWTH))))
-    is_leader = F.struct("central", -F.col("id")) == F.col("top")
-    members = members.join(leader, "key").select(
-        "key", "id", F.col("id").alias("part"), F.when(is_leader, 0).otherwise(later).cast("int").alias("turn")
-    )
-    members = materialize(members)
+    leader = leader.select("key", (-F.col("top.col2")).alias("other"))
+    members = materialize(members.join(leader, "key").select("key", "id", "other"))
     compared = materialize(worded.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
-    parts = members.select("id", "part").distinct()
-
-    turn, last = 0, members.agg(F.max("turn")).first()[0]
-    while last is not None and turn <= last:
-        asking = members.filter(F.col("turn") == turn).select(
-            "key", F.col("id").alias("other"), F.col("part").alias("b"), F.col("turn").alias("at")
-        )
-        # a pair meets in the turn of the earlier one; of one turn, the smaller id asks
-        pairs = members.join(asking, "key").filter(
-            (F.col("part") != F.col("b")) & ((F.col("turn") > F.col("at")) | ((F.col("turn") == F.col("at")) & (F.col("id") > F.col("other"))))
-        )
-        pairs = pairs.select("id", "other", F.col("part").alias("a"), "b").distinct()
-        links = materialize(_verified(pairs, compared, idf, threshold).distinct())
-        if not links.isEmpty():
-            moved = components(links).select(F.col("id").alias("part"), F.col("part").alias("new"))
-            update = lambda table: table.join(moved, "part", "left").withColumn("part", F.coalesce("new", "part")).drop("new")
-            parts, members = materialize(update(parts)), update(members)
-        apart = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-        members = materialize(members.join(apart.select("key"), "key", "left_semi").select("key", "id", "part", "turn"))
-        turn, last = turn + 1, members.agg(F.max("turn")).first()[0]
+
+    pairs = members.filter("id <> other").select("id", "other", F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+    links = materialize(_verified(pairs, compared, idf, threshold))
+    parts = materialize(components(links))
+    names = parts.select("id", "part")
+    placed = members.join(names, "id", "left").withColumn("part", F.coalesce("part", "id"))
+    placed = placed.join(names.toDF("other", "main"), "other", "left").withColumn("main", F.coalesce("main", "other"))
+    placed = materialize(placed.select("key", "id", "part", (F.col("part") != F.col("main")).alias("left")))
+    links = links.union(_left_over(placed, compared, idf, threshold))
+    parts = components(links)
 
     classes = firsts.join(parts, "id", "left").select("copy", F.coalesce("part", "id").alias("class"))
     named = drawn.select("id", "copy").join(classes, "copy").select("id", "class")
