@@ -33,7 +33,7 @@ _OWNER_SHIFT = np.uint64(44)
 _SKETCH_BITS = 18
 _CHUNK = 8192  # shingles in a matrix at a time
 #: Weight that a shingle of all documents loses against one of a single document.
-_COMMON_LOSS = 0.2
+_COMMON_LOSS = 0.1
 #: Texts of each side of a cell, on average.
 _CELL = 256
 
