@@ -54,7 +54,7 @@ def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     both = np.sort(np.concatenate(parts))
     both = both[np.append(True, both[1:] != both[:-1])]
     begins = np.searchsorted(both, np.arange(len(first)) << _BITS)
-    return both & ((1 << _BITS) - 1), begins, np.searchsorted(first, block.starts[:-1])
+    return (both & ((1 << _BITS) - 1)).astype(np.int32), begins, np.searchsorted(first, block.starts[:-1])
 
 
 def _probability(logit: np.ndarray) -> np.ndarray:
@@ -92,11 +92,13 @@ def train(
     if len(set(labels)) < 2:
         return weights, bias
     parts = [windows(texts[a:b]) for a, b in blocks(texts)]
-    value = np.concatenate([p[0] for p in parts]).astype(np.int32)
+    value = np.concatenate([p[0] for p in parts])
     at = np.cumsum([0] + [len(p[0]) for p in parts])
     sentence = np.cumsum([0] + [len(p[1]) for p in parts])
     first = np.concatenate([p[1] + k for p, k in zip(parts, at)])
     text = np.concatenate([p[2] + k for p, k in zip(parts, sentence)])
+    pieces = list(zip(sentence, sentence[1:], at, at[1:]))  # scored one after another to save memory
+    del parts
     ends = np.append(first[1:], len(value))
     owner = np.repeat(np.arange(len(texts)), np.diff(np.append(text, len(first))))
 
@@ -117,7 +119,7 @@ def train(
     balance = np.where(truth == 1, 0.2 / truth.sum(), 0.8 / (len(truth) - truth.sum()))
     pace = np.full(1 << _BITS, 1e-6, np.float32)
     for _ in range(rounds):
-        scores = sentence_scores(weights, value, first)
+        scores = np.concatenate([sentence_scores(weights, value[c:d], first[a:b] - c) for a, b, c, d in pieces])
         top = np.maximum.reduceat(scores, text)
         worst = np.flatnonzero(scores == top[owner])
         worst = worst[np.unique(owner[worst], return_index=True)[1]]
@@ -156,6 +158,6 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float], id_column: str = "do
     return rows.mapInArrow(run, f"key {kind}, score double").withColumnRenamed("key", id_column)
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, use: Column, clean: int = 4500, toxic: int = 2000) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, use: Column, clean: int = 3500, toxic: int = 1500) -> DataFrame:
     """Train on about so many labelled clean and toxic documents among those that ``use`` admits; score all."""
     return score(docs, train(*labelled_texts(docs, labels, "toxic", use, {0: clean, 1: toxic})))
