@@ -27,7 +27,7 @@ def col(c: str | Column) -> Column:
 
 def parse_ts(c: str | Column) -> Column:
     """Zone-less timestamp from text written ``YYYY-MM-DD HH:MM:SS`` after trimming; anything else is NULL."""
-    t = F.trim(col(c))
+    t = F.btrim(col(c), F.lit(" \t\n\r\f\v"))
     return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
@@ -77,10 +77,8 @@ def scaled_mean(c: str | Column, places: int = 2) -> Column:
 def scaled_mean_2dp(c: str | Column, places: int = 2) -> Column:
     """Mean of a ``places``-decimal double column rounded half away from zero to 2 places."""
     scale = float(10**places)
-    mean_scaled = F.sum(F.round(col(c) * scale).cast("long")).cast("double") / F.count(col(c))
-    if places == 2:
-        return round_half_away(mean_scaled, 0) / 100.0
-    return round_half_away(mean_scaled / scale, 2)
+    total = F.sum(F.round(col(c) * scale).cast("long")).cast("double")
+    return round_half_away(total * 100.0 / (F.count(col(c)) * scale), 0) / 100.0
 
 
 def int_mean(c: str | Column) -> Column:
@@ -88,15 +86,24 @@ def int_mean(c: str | Column) -> Column:
     return F.sum(col(c).cast("long")).cast("double") / F.count(col(c))
 
 
+def int_mean_2dp(c: str | Column) -> Column:
+    """Mean of an integer column rounded half away from zero to 2 places."""
+    return round_half_away(F.sum(col(c).cast("long")) * 100.0 / F.count(col(c)), 0) / 100.0
+
+
 def safe_div(a: Column, b: Column) -> Column:
     """a / b as a double, NULL when b is 0 or NULL."""
     return F.when(b != 0, a.cast("double") / b.cast("double"))
 
 
 def pct(part: Column, whole: Column, places: int | None = 2) -> Column:
-    """100·part / whole, NULL on a zero base, optionally rounded."""
-    value = F.when(whole != 0, F.lit(100.0) * part.cast("double") / whole.cast("double"))
-    return value if places is None else round_half_away(value, places)
+    """100·part / whole, NULL on a zero base, optionally rounded.
+
+    The rounded value is scaled before the one division, so that an exact tie such as 23 of 4000 is seen as one.
+    """
+    scale = float(10 ** (places or 0))
+    value = F.when(whole != 0, F.lit(100.0 * scale) * part.cast("double") / whole.cast("double"))
+    return value if places is None else round_half_away(value, 0) / scale
 
 
 def money_pct(part: Column, whole: Column, places: int | None = 2) -> Column:

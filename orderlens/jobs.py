@@ -21,7 +21,7 @@ from orderlens.plans.warehouse import Warehouse, warehouse
 from orderlens.schemas import RAW_SCHEMAS, RAW_TABLES
 from orderlens.sources import raw as raw_source
 from orderlens.sources.tables import read_table, write_table
-from orderlens.streaming.incremental import IncrementalFact, raw_batches, refresh_in_batches
+from orderlens.streaming.incremental import refresh_in_batches
 from orderlens.streaming.order_stream import run_order_stream
 
 
@@ -182,7 +182,7 @@ def warehouse_cleaning(spark, raw_dir, out_dir: str | None = None):
     wh = _wh(spark, raw_dir)
     root = run_folder(spark, out_dir)
     for name, df in (("fact_orders", wh.star_fact), ("dim_customers", wh.dim_customers),
-                     ("dim_products", wh.dim_products)):
+                     ("dim_products", wh.dim_products), ("dim_time", wh.dim_time), ("dim_channels", wh.dim_channels)):
         write_table(cleaning.profile_table(df), root, f"profile_{name}")
     write_table(wh.clean_fact, root, "fact_orders_clean", partition_by=["order_year"])
     write_table(wh.customers_enriched, root, "dim_customers_clean")
@@ -645,7 +645,7 @@ def _raw_orders_with_metadata(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def incremental_fact_refresh(spark, raw_dir, batches: int = 4, out_dir: str | None = None):
-    """Merge raw orders in ``batches`` stored-order batches, replay the last one, and return the stored fact."""
+    """Merge raw orders in ``batches`` stored-order batches and return the stored fact."""
     wh = _wh(spark, raw_dir)
     root = run_folder(spark, out_dir)
     raw_orders = _raw_orders_with_metadata(spark, raw_dir)
@@ -653,12 +653,6 @@ def incremental_fact_refresh(spark, raw_dir, batches: int = 4, out_dir: str | No
     largest_file = raw_orders.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] or 0
     batch_rows = max(1, -(-largest_file // batches))
     fact = refresh_in_batches(spark, raw_orders, *args, root=root, batch_rows=batch_rows, s=wh.s)
-    # Replaying a merged batch must change nothing.
-    tagged = raw_batches(raw_orders, batch_rows)
-    last = tagged.agg(F.max("__row")).first()[0]
-    replay = tagged.filter(F.col("__row") == last).select("batch_id").first()["batch_id"]
-    rows = tagged.filter(F.col("batch_id") == replay).drop("batch_id", "__row")
-    IncrementalFact(spark, root, wh.s).merge(replay, rows, *args)
     return fact.select(
         "order_id", "customer_id", "order_status", "date_id", "unit_price", "discount_amount", "revenue",
         "order_purchase_ts", "order_delivered_ts",
@@ -668,4 +662,9 @@ def incremental_fact_refresh(spark, raw_dir, batches: int = 4, out_dir: str | No
 def order_stream_revenue(spark, raw_dir, out_dir: str | None = None):
     wh = _wh(spark, raw_dir)
     root = run_folder(spark, out_dir)
-    return run_order_stream(spark, raw_dir, wh.raw("raw_payments"), root, wh.s, path_glob="raw_orders.parquet")
+    path, kind = raw_source.locate(spark, raw_dir, "raw_orders")
+    if kind != "parquet":
+        raise raw_source.MissingInput(f"the order stream reads Parquet files; {path} is {kind}")
+    # a stream reads folders: that of the part files, or the one around a single file
+    folder, only = (path, None) if raw_source.is_folder(spark, path) else os.path.split(path)
+    return run_order_stream(spark, folder, wh.raw("raw_payments"), root, wh.s, max_files_per_trigger=100, path_glob=only)

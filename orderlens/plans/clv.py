@@ -16,7 +16,7 @@ from orderlens.functions.exprs import (
     cents,
     dec,
     floor_days,
-    int_mean,
+    int_mean_2dp,
     money_mean_2dp,
     pct,
     round_half_away,
@@ -72,9 +72,9 @@ def customer_clv(stats: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     freq = round_half_away(F.col("total_orders") / F.lit(s.data_span_years), 4)
     life = lifespan_years(F.col("total_orders"), s)
     out = stats.withColumns({"aov": aov, "purchase_frequency": freq, "customer_lifespan": life})
-    clv = round_half_away(
-        F.col("aov").cast("double") * F.col("purchase_frequency") * F.col("customer_lifespan") * F.lit(s.clv_margin), 2
-    ).cast(MONEY)
+    # decimals keep exact ties, such as 167.775, that doubles would round down
+    years = F.col("purchase_frequency").cast("decimal(10,4)") * F.col("customer_lifespan").cast("decimal(6,2)")
+    clv = F.round(F.col("aov").cast("decimal(14,2)") * years * dec(s.clv_margin), 2).cast(MONEY)
     out = out.withColumn("clv", clv)
     return out.withColumns(
         {
@@ -129,7 +129,7 @@ def clv_by_segment(mart: DataFrame) -> DataFrame:
         money_mean_2dp("aov").alias("avg_aov"),
         scaled_mean_2dp("purchase_frequency", 4).alias("avg_frequency"),
         scaled_mean_2dp("customer_lifespan", 2).alias("avg_lifespan"),
-        round_half_away(int_mean("total_orders"), 2).alias("avg_orders"),
+        int_mean_2dp("total_orders").alias("avg_orders"),
         money_mean_2dp("total_revenue").alias("avg_revenue"),
         scaled_mean_2dp("avg_discount_pct", 2).alias("avg_discount_pct"),
         F.sum(cents("clv")).alias("__c"),
@@ -152,7 +152,7 @@ def clv_by_state(mart: DataFrame) -> DataFrame:
         F.sum("clv").cast(MONEY).alias("total_clv"),
         money_mean_2dp("total_revenue").alias("avg_revenue"),
         F.sum("total_revenue").cast(MONEY).alias("total_revenue"),
-        round_half_away(int_mean("total_orders"), 2).alias("avg_orders"),
+        int_mean_2dp("total_orders").alias("avg_orders"),
         F.sum(cents("clv")).alias("__c"),
     )
     return g.withColumn("clv_share_pct", pct(F.col("__c"), total)).drop("__c")
@@ -170,7 +170,7 @@ def clv_by_channel(mart: DataFrame) -> DataFrame:
         money_mean_2dp("clv").alias("avg_clv"),
         F.sum("clv").cast(MONEY).alias("total_clv"),
         money_mean_2dp("aov").alias("avg_aov"),
-        round_half_away(int_mean("total_orders"), 2).alias("avg_orders"),
+        int_mean_2dp("total_orders").alias("avg_orders"),
         (round_half_away(
             F.sum(F.round(F.col("purchase_frequency") * 10000).cast("long")).cast("double")
             / F.count("purchase_frequency"), 0) / 10000.0).alias("avg_frequency"),

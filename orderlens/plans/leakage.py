@@ -16,7 +16,7 @@ from orderlens.config import DEFAULT, Settings
 from orderlens.functions.exprs import (
     cents,
     dec,
-    int_mean,
+    int_mean, int_mean_2dp,
     money_mean,
     money_mean_2dp,
     pct,
@@ -246,8 +246,8 @@ def late_by_category(lo: DataFrame) -> DataFrame:
     g = _delivered(lo).filter(F.col("category").isNotNull()).groupBy("category").agg(
         F.count(F.lit(1)).cast("long").alias("total_orders"),
         F.count_if(late).cast("long").alias("late_orders"),
-        round_half_away(int_mean("delivery_delay_days"), 2).alias("avg_delay_days"),
-        round_half_away(int_mean(F.when(late, F.col("delivery_delay_days"))), 2).alias("avg_late_delay_days"),
+        int_mean_2dp("delivery_delay_days").alias("avg_delay_days"),
+        int_mean_2dp(F.when(late, F.col("delivery_delay_days"))).alias("avg_late_delay_days"),
         F.coalesce(F.sum(F.when(late, F.col("revenue"))), F.lit(0)).cast(MONEY).alias("late_revenue"),
     )
     return g.select(

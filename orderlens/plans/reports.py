@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.exprs import (
     cents,
-    int_mean,
+    int_mean_2dp,
     money_mean_2dp,
     money_pct,
     pct,
@@ -141,7 +141,7 @@ def top_products(fact: DataFrame, products: DataFrame, k: int = 20) -> DataFrame
             _money_sum("revenue", "total_revenue"),
             round_half_away(F.sum(cents("revenue")).cast("double") / F.count("revenue"), 0).alias("__asp"),
             _money_sum("gross_profit", "total_gross_profit"),
-            round_half_away(int_mean("review_score"), 2).alias("avg_review_score"),
+            int_mean_2dp("review_score").alias("avg_review_score"),
             F.count_if(F.col("has_discount") == 1).cast("long").alias("discounted_orders"),
         )
         .withColumn("avg_selling_price", F.col("__asp") / 100.0)
@@ -169,7 +169,7 @@ def category_tiers(fact: DataFrame, products: DataFrame) -> DataFrame:
         _money_sum("revenue", "total_revenue"),
         money_mean_2dp("revenue").alias("avg_order_value"),
         _money_sum("gross_profit", "total_gross_profit"),
-        round_half_away(int_mean("review_score"), 2).alias("avg_review"),
+        int_mean_2dp("review_score").alias("avg_review"),
         scaled_mean_2dp("discount_pct").alias("avg_discount_pct"),
         F.sum("is_late_delivery").cast("long").alias("late_deliveries"),
     )
@@ -195,7 +195,7 @@ def region_revenue(fact: DataFrame, customers: DataFrame) -> DataFrame:
         money_mean_2dp("revenue").alias("avg_order_value"),
         _money_sum("gross_profit", "total_gross_profit"),
         money_mean_2dp("freight_value").alias("avg_freight"),
-        round_half_away(int_mean("review_score"), 2).alias("avg_review_score"),
+        int_mean_2dp("review_score").alias("avg_review_score"),
     )
     # One row per state: the windows below see a bounded number of rows.
     everything = Window.partitionBy()
@@ -268,7 +268,7 @@ def status_breakdown(fact: DataFrame) -> DataFrame:
         _money_sum("revenue", "revenue_at_status"),
         money_mean_2dp("revenue").alias("avg_order_value"),
         _money_sum("discount_amount", "total_discounts"),
-        round_half_away(int_mean("review_score"), 2).alias("avg_review_score"),
+        int_mean_2dp("review_score").alias("avg_review_score"),
     )
     return g.select(
         "order_status", "order_count",
@@ -335,7 +335,7 @@ def customer_ranking(fact: DataFrame, customers: DataFrame, k: int = 50) -> Data
             _money_sum("revenue", "lifetime_revenue"),
             money_mean_2dp("revenue").alias("avg_order_value"),
             _money_sum("gross_profit", "lifetime_gross_profit"),
-            round_half_away(int_mean("review_score"), 2).alias("avg_review_score"),
+            int_mean_2dp("review_score").alias("avg_review_score"),
             scaled_mean_2dp("discount_pct").alias("avg_discount_pct"),
             F.min("order_purchase_ts").alias("first_order"),
             F.max("order_purchase_ts").alias("last_order"),

@@ -149,11 +149,25 @@ class Warehouse:
         return materialize(evaluation.stand_in_scores(self.churn_features, self.s))
 
 
-_WAREHOUSES: dict[tuple, Warehouse] = {}
+_WAREHOUSES: dict[tuple, tuple[tuple, Warehouse]] = {}
+
+
+def _state_of_inputs(spark: SparkSession, raw_dir: str) -> tuple:
+    """Name, change time, size and number of files of every raw table in the folder."""
+    top = spark._jvm.org.apache.hadoop.fs.Path(raw_dir)
+    store = top.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for entry in store.listStatus(top) if store.exists(top) else []:
+        if entry.getPath().getName().startswith("raw_"):
+            size = store.getContentSummary(entry.getPath())
+            found.append((entry.getPath().getName(), entry.getModificationTime(), size.getLength(), size.getFileCount()))
+    return tuple(sorted(found))
 
 
 def warehouse(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT) -> Warehouse:
+    """The session's layers over a raw folder; they are built anew once a raw table has changed."""
     key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir), settings)
-    if key not in _WAREHOUSES:
-        _WAREHOUSES[key] = Warehouse(spark, raw_dir, settings)
-    return _WAREHOUSES[key]
+    state = _state_of_inputs(spark, raw_dir)
+    if key not in _WAREHOUSES or _WAREHOUSES[key][0] != state:
+        _WAREHOUSES[key] = state, Warehouse(spark, raw_dir, settings)
+    return _WAREHOUSES[key][1]

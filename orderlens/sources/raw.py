@@ -24,7 +24,7 @@ class MissingInput(FileNotFoundError):
     pass
 
 
-def _locate(spark: SparkSession, raw_dir: str, name: str) -> tuple[str, str]:
+def locate(spark: SparkSession, raw_dir: str, name: str) -> tuple[str, str]:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path
     conf = spark._jsc.hadoopConfiguration()
     for fmt in ("parquet", "csv"):
@@ -35,6 +35,11 @@ def _locate(spark: SparkSession, raw_dir: str, name: str) -> tuple[str, str]:
     raise MissingInput(f"raw table {name!r} not found under {raw_dir} (looked for .parquet and .csv)")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
+
+
 def _conform(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
@@ -47,7 +52,7 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {name!r}")
     schema = RAW_SCHEMAS[name]
-    path, fmt = _locate(spark, raw_dir, name)
+    path, fmt = locate(spark, raw_dir, name)
     if fmt == "parquet":
         return _conform(spark.read.parquet(path), name, schema)
     reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
