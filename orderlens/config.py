@@ -67,8 +67,7 @@ class Settings:
     cv_parallelism: int = 5  # model fits submitted at once during cross-validation
     risk_edges: tuple = (0.33, 0.66)
 
-    # execution: a dimension is broadcast only when a row count proves it is at most this size
-    broadcast_max_rows: int = 2_000_000
+    # execution
     rank_buckets: int = 0  # 0 means the session's default parallelism
 
     def with_(self, **changes) -> "Settings":

@@ -8,6 +8,7 @@ through the result's own columns or the documented table layout.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,10 @@ from orderlens.config import DEFAULT, Settings
 from orderlens.operators.materialize import checkpoint_dir
 from orderlens.plans import churn as churn_plan
 from orderlens.plans import audit, cleaning, clv, cohorts, customers, dashboard, evaluation, leakage, reports, star
-from orderlens.plans.warehouse import Warehouse, warehouse
-from orderlens.schemas import RAW_SCHEMAS, RAW_TABLES
+from orderlens.plans.warehouse import TABLES, Warehouse, warehouse
+from orderlens.schemas import RAW_TABLES
 from orderlens.sources import raw as raw_source
-from orderlens.sources.tables import read_table, write_table
+from orderlens.sources.tables import export_csv, read_table, write_table
 from orderlens.streaming.incremental import refresh_in_batches
 from orderlens.streaming.order_stream import run_order_stream
 
@@ -41,39 +42,39 @@ def raw_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     return raw_source.ingest_report(raw_source.read_all(spark, raw_dir, RAW_TABLES))
 
 
-def order_payment_rollup(spark, raw_dir):
-    return star.order_payment_rollup(_wh(spark, raw_dir).raw("raw_payments"))
+def order_payment_rollup(spark, raw_dir, s: Settings = DEFAULT):
+    return star.order_payment_rollup(_wh(spark, raw_dir, s).raw("raw_payments"))
 
 
-def order_item_rollup(spark, raw_dir):
-    return star.order_item_rollup(_wh(spark, raw_dir).raw("raw_order_items"))
+def order_item_rollup(spark, raw_dir, s: Settings = DEFAULT):
+    return star.order_item_rollup(_wh(spark, raw_dir, s).raw("raw_order_items"))
 
 
-def order_review_rollup(spark, raw_dir):
-    return star.order_review_rollup(_wh(spark, raw_dir).raw("raw_reviews"))
+def order_review_rollup(spark, raw_dir, s: Settings = DEFAULT):
+    return star.order_review_rollup(_wh(spark, raw_dir, s).raw("raw_reviews"))
 
 
-def simulated_discounts(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def simulated_discounts(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return star.simulated_discounts(wh.raw("raw_orders"), wh.raw("raw_payments"), wh.s)
 
 
-def simulated_channels(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def simulated_channels(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return star.simulated_channels(wh.raw("raw_orders"), wh.s)
 
 
-def dim_customers(spark, raw_dir):
-    return _wh(spark, raw_dir).dim_customers
+def dim_customers(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).dim_customers
 
 
-def dim_products(spark, raw_dir):
-    return _wh(spark, raw_dir).dim_products
+def dim_products(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).dim_products
 
 
-def star_schema_build(spark, raw_dir, out_dir: str | None = None):
+def star_schema_build(spark, raw_dir, out_dir: str | None = None, s: Settings = DEFAULT):
     """Build the star tables, write them (replacing earlier output) and check the written warehouse."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, s)
     root = run_folder(spark, out_dir)
     for name, df in (("fact_orders", wh.star_fact), ("dim_time", wh.dim_time), ("dim_customers", wh.dim_customers),
                      ("dim_products", wh.dim_products), ("dim_channels", wh.dim_channels)):
@@ -84,35 +85,35 @@ def star_schema_build(spark, raw_dir, out_dir: str | None = None):
     return fact
 
 
-def warehouse_checks(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def warehouse_checks(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return star.warehouse_checks(wh.star_fact, wh.dim_customers)
 
 
 # cleaning
-def deduplicate_orders(spark, raw_dir):
-    return _wh(spark, raw_dir).deduped.select(
+def deduplicate_orders(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).deduped.select(
         "order_id", "customer_id", "order_status", "date_id", "unit_price", "discount_amount", "revenue",
         "freight_value", "order_purchase_ts", "order_approved_ts", "order_delivered_ts",
     )
 
 
-def impute_orders(spark, raw_dir):
-    return _wh(spark, raw_dir).imputed.select(
+def impute_orders(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).imputed.select(
         "order_id", "unit_price", "discount_amount", "freight_value", "revenue", "gross_profit", "review_score",
         "payment_type", "quantity", "installments", "has_delivery_date",
     )
 
 
-def winsorize_orders(spark, raw_dir):
-    return _wh(spark, raw_dir).winsorized.select(
+def winsorize_orders(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).winsorized.select(
         "order_id", "unit_price", "revenue", "freight_value", "gross_profit", "unit_price_outlier_flag",
         "revenue_outlier_flag", "freight_value_outlier_flag", "gross_profit_outlier_flag",
     )
 
 
-def approx_outlier_fences(spark, raw_dir, accuracy: int = 10_000):
-    wh = _wh(spark, raw_dir)
+def approx_outlier_fences(spark, raw_dir, accuracy: int = 10_000, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     f = cleaning.fence_stats(wh.imputed, wh.s, approx_accuracy=accuracy)
     rows = [
         F.struct(F.lit(c).alias("column_name"), (f.getField(f"{c}_p25") / 100).alias("p25"),
@@ -123,32 +124,37 @@ def approx_outlier_fences(spark, raw_dir, accuracy: int = 10_000):
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def order_features(spark, raw_dir):
-    return _wh(spark, raw_dir).clean_fact.select(
+def order_features(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).clean_fact.select(
         "order_id", "delivery_delay_days", "is_late_delivery", "order_value_tier", "has_discount", "discount_pct",
         "order_hour", "order_day_of_week", "order_month", "order_quarter", "order_year", "days_since_purchase",
     )
 
 
-def impute_products(spark, raw_dir):
-    return _wh(spark, raw_dir).products_clean.select(
+def impute_products(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).products_clean.select(
         "product_id", "category_name", "category_english", "photos_qty", "weight_g", "length_cm", "height_cm",
         "width_cm", "price",
     )
 
 
-def impute_customers(spark, raw_dir):
-    return _wh(spark, raw_dir).customers_clean.select(
+def impute_customers(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).customers_clean.select(
         "customer_id", "customer_unique_id", "city", "state", "zip_code", "first_purchase_date"
     )
 
 
-def rfm_scores(spark, raw_dir):
-    return _wh(spark, raw_dir).rfm
+def rfm_scores(spark, raw_dir, s: Settings = DEFAULT, per_person: bool = False):
+    """Recency, frequency and revenue scores per buyer account, or per person (who may hold several accounts)."""
+    wh = _wh(spark, raw_dir, s)
+    if not per_person:
+        return wh.rfm
+    people = wh.customers_clean.select("customer_id", "customer_unique_id")
+    return customers.rfm_scores(wh.clean_fact.join(people, "customer_id"), s, key="customer_unique_id")
 
 
-def customer_enrichment(spark, raw_dir):
-    return _wh(spark, raw_dir).customers_enriched.select(
+def customer_enrichment(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).customers_enriched.select(
         "customer_id", "customer_unique_id", "state", "total_orders", "total_revenue", "recency_days", "r_score",
         "f_score", "m_score", "rfm_score", "rfm_segment", "is_repeat_buyer", "churn_flag", "customer_segment",
     )
@@ -158,28 +164,28 @@ def column_profile(spark, raw_dir):
     return cleaning.profile_table(_wh(spark, raw_dir).raw("raw_orders"))
 
 
-def cleaning_audit(spark, raw_dir, run_ts: str | None = None):
-    return audit.cleaning_audit(_wh(spark, raw_dir), run_ts)
+def cleaning_audit(spark, raw_dir, run_ts: str | None = None, s: Settings = DEFAULT):
+    return audit.cleaning_audit(_wh(spark, raw_dir, s), run_ts)
 
 
-def clean_checks(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def clean_checks(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return cleaning.clean_checks(wh.clean_fact, wh.products_clean, wh.customers_enriched)
 
 
-def dataset_summary(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def dataset_summary(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return customers.dataset_summary(wh.clean_fact, wh.customers_enriched)
 
 
-def value_distribution(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def value_distribution(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return customers.value_distribution(wh.clean_fact, wh.customers_enriched)
 
 
-def warehouse_cleaning(spark, raw_dir, out_dir: str | None = None):
+def warehouse_cleaning(spark, raw_dir, out_dir: str | None = None, s: Settings = DEFAULT):
     """Profile the star tables, clean them, write the clean layer, the audit log and the check results."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, s)
     root = run_folder(spark, out_dir)
     for name, df in (("fact_orders", wh.star_fact), ("dim_customers", wh.dim_customers),
                      ("dim_products", wh.dim_products), ("dim_time", wh.dim_time), ("dim_channels", wh.dim_channels)):
@@ -193,76 +199,76 @@ def warehouse_cleaning(spark, raw_dir, out_dir: str | None = None):
     return spark.read.parquet(os.path.join(root, "fact_orders_clean")).select(*cleaning.CLEAN_COLUMNS)
 
 
-def master_table(spark, raw_dir, out_dir: str | None = None):
+def master_table(spark, raw_dir, out_dir: str | None = None, s: Settings = DEFAULT):
     """The wide analytical table, written to its own table."""
     root = run_folder(spark, out_dir)
-    path = write_table(audit.master_table(_wh(spark, raw_dir)), root, "master_table")
+    path = write_table(audit.master_table(_wh(spark, raw_dir, s)), root, "master_table")
     return spark.read.parquet(path)
 
 
 # revenue reports
-def revenue_kpis(spark, raw_dir):
-    return reports.revenue_kpis(_wh(spark, raw_dir).clean_fact)
+def revenue_kpis(spark, raw_dir, s: Settings = DEFAULT):
+    return reports.revenue_kpis(_wh(spark, raw_dir, s).clean_fact)
 
 
-def monthly_growth(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def monthly_growth(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return reports.monthly_growth(wh.clean_fact, wh.dim_time)
 
 
-def aov_by_segment_channel(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def aov_by_segment_channel(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return reports.aov_by_segment_channel(wh.clean_fact, wh.customers_enriched, wh.dim_channels)
 
 
-def category_profit(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def category_profit(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return reports.category_profit(wh.clean_fact, wh.products_clean)
 
 
-def top_products(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def top_products(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return reports.top_products(wh.clean_fact, wh.products_clean)
 
 
-def category_tiers(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def category_tiers(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return reports.category_tiers(wh.clean_fact, wh.products_clean)
 
 
-def region_revenue(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def region_revenue(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return reports.region_revenue(wh.clean_fact, wh.customers_enriched)
 
 
-def repeat_rate(spark, raw_dir):
-    return reports.repeat_rate(_wh(spark, raw_dir).clean_fact)
+def repeat_rate(spark, raw_dir, s: Settings = DEFAULT):
+    return reports.repeat_rate(_wh(spark, raw_dir, s).clean_fact)
 
 
-def channel_performance(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def channel_performance(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return reports.channel_performance(wh.clean_fact, wh.dim_channels)
 
 
-def status_breakdown(spark, raw_dir):
-    return reports.status_breakdown(_wh(spark, raw_dir).clean_fact)
+def status_breakdown(spark, raw_dir, s: Settings = DEFAULT):
+    return reports.status_breakdown(_wh(spark, raw_dir, s).clean_fact)
 
 
-def first_purchase_cohorts(spark, raw_dir):
-    return reports.first_purchase_cohorts(_wh(spark, raw_dir).clean_fact)
+def first_purchase_cohorts(spark, raw_dir, s: Settings = DEFAULT):
+    return reports.first_purchase_cohorts(_wh(spark, raw_dir, s).clean_fact)
 
 
-def rolling_revenue(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def rolling_revenue(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return reports.rolling_revenue(wh.clean_fact, wh.dim_time)
 
 
-def order_ranking(spark, raw_dir):
-    return reports.order_ranking(_wh(spark, raw_dir).clean_fact)
+def order_ranking(spark, raw_dir, s: Settings = DEFAULT):
+    return reports.order_ranking(_wh(spark, raw_dir, s).clean_fact)
 
 
-def customer_ranking(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def customer_ranking(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return reports.customer_ranking(wh.clean_fact, wh.customers_enriched)
 
 
@@ -273,146 +279,187 @@ REPORTS = (
 )
 
 
-def report_suite_run(spark, raw_dir, out_dir: str | None = None):
+def _save(spark, df: DataFrame, root: str, name: str, csv: bool) -> tuple[str, str, int]:
+    """Write a result under its name, and a CSV copy beside it if wanted; returns name, path and row count."""
+    path = write_table(df, root, name)
+    stored = spark.read.parquet(path)
+    if csv:
+        path = export_csv(stored, os.path.join(root, "csv", name))
+    return name, path, stored.count()
+
+
+SAVED = "report string, path string, row_count bigint"
+
+
+def report_suite_run(spark, raw_dir, out_dir: str | None = None, csv: bool = False, s: Settings = DEFAULT):
     """Run the fourteen reports in sequence, save each under its own name, and list what was written."""
     root = run_folder(spark, out_dir)
-    rows = []
-    for name in REPORTS:
-        df = globals()[name](spark, raw_dir)
-        path = write_table(df, root, name)
-        rows.append((name, path, spark.read.parquet(path).count()))
-    return spark.createDataFrame(rows, "report string, path string, row_count bigint")
+    rows = [_save(spark, globals()[name](spark, raw_dir, s), root, name, csv) for name in REPORTS]
+    return spark.createDataFrame(rows, SAVED)
+
+
+def sql_run(spark, raw_dir, queries: dict[str, str], out_dir: str | None = None, csv: bool = False,
+            s: Settings = DEFAULT):
+    """Run one's own SQL on the warehouse, save each result under its query's name, and list what was written.
+
+    ``queries`` maps a name to SQL text; ``sql_files`` reads it from files. The text names the tables of
+    ``plans.warehouse.TABLES``; only those it names are built. They are temporary views while the queries run.
+    """
+    wh, root = _wh(spark, raw_dir, s), run_folder(spark, out_dir)
+    named = [t for t in TABLES if any(re.search(rf"\b{t}\b", text, re.IGNORECASE) for text in queries.values())]
+    for table in named:
+        wh.table(table).createOrReplaceTempView(table)
+    try:
+        rows = [_save(spark, spark.sql(text), root, name, csv) for name, text in queries.items()]
+    finally:
+        for table in named:
+            spark.catalog.dropTempView(table)
+    return spark.createDataFrame(rows, SAVED)
+
+
+def sql_files(spark, paths: list[str]) -> dict[str, str]:
+    """The text of SQL files by file name without its ending, for ``sql_run``."""
+    return {os.path.splitext(os.path.basename(p))[0]: spark.read.text(p, wholetext=True).first()[0].rstrip().rstrip(";")
+            for p in paths}
+
+
+def csv_export(spark, raw_dir, out_dir: str | None = None, tables: tuple[str, ...] = tuple(TABLES),
+               s: Settings = DEFAULT):
+    """Write warehouse tables as CSV files with a header, and list what was written."""
+    wh, root = _wh(spark, raw_dir, s), run_folder(spark, out_dir)
+    rows = [(t, export_csv(wh.table(t), os.path.join(root, t)), wh.table(t).count()) for t in tables]
+    return spark.createDataFrame(rows, SAVED)
 
 
 # leakage
-def leakage_orders(spark, raw_dir):
-    return _wh(spark, raw_dir).leakage_orders.select(*leakage.LEAKAGE_ORDER_COLUMNS)
+def leakage_orders(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).leakage_orders.select(*leakage.LEAKAGE_ORDER_COLUMNS)
 
 
-def _lo(spark, raw_dir):
-    return _wh(spark, raw_dir).leakage_orders
+def _lo(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).leakage_orders
 
 
-def discount_leakage(spark, raw_dir):
-    return leakage.discount_leakage(_lo(spark, raw_dir))
+def discount_leakage(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.discount_leakage(_lo(spark, raw_dir, s), s)
 
 
-def discount_by_channel(spark, raw_dir):
-    return leakage.discount_by_channel(_lo(spark, raw_dir))
+def discount_by_channel(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.discount_by_channel(_lo(spark, raw_dir, s))
 
 
-def cancellation_leakage(spark, raw_dir):
-    return leakage.cancellation_leakage(_lo(spark, raw_dir))
+def cancellation_leakage(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.cancellation_leakage(_lo(spark, raw_dir, s))
 
 
-def cancellation_by_category(spark, raw_dir):
-    return leakage.cancellation_by_category(_lo(spark, raw_dir))
+def cancellation_by_category(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.cancellation_by_category(_lo(spark, raw_dir, s))
 
 
-def cancellation_by_channel(spark, raw_dir):
-    return leakage.cancellation_by_channel(_lo(spark, raw_dir))
+def cancellation_by_channel(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.cancellation_by_channel(_lo(spark, raw_dir, s))
 
 
-def product_price_stats(spark, raw_dir):
-    return leakage.product_price_stats(_lo(spark, raw_dir))
+def product_price_stats(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.product_price_stats(_lo(spark, raw_dir, s), s)
 
 
-def pricing_anomalies(spark, raw_dir):
-    return leakage.pricing_anomalies(_lo(spark, raw_dir))
+def pricing_anomalies(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.pricing_anomalies(_lo(spark, raw_dir, s), s)
 
 
-def late_delivery_leakage(spark, raw_dir):
-    return leakage.late_delivery_leakage(_lo(spark, raw_dir))
+def late_delivery_leakage(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.late_delivery_leakage(_lo(spark, raw_dir, s), s)
 
 
-def late_review_impact(spark, raw_dir):
-    return leakage.late_review_impact(_lo(spark, raw_dir))
+def late_review_impact(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.late_review_impact(_lo(spark, raw_dir, s))
 
 
-def late_by_state(spark, raw_dir):
-    return leakage.late_by_state(_lo(spark, raw_dir))
+def late_by_state(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.late_by_state(_lo(spark, raw_dir, s))
 
 
-def late_by_category(spark, raw_dir):
-    return leakage.late_by_category(_lo(spark, raw_dir))
+def late_by_category(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.late_by_category(_lo(spark, raw_dir, s))
 
 
-def cancellations_by_segment(spark, raw_dir):
-    return leakage.cancellations_by_segment(_lo(spark, raw_dir))
+def cancellations_by_segment(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.cancellations_by_segment(_lo(spark, raw_dir, s))
 
 
-def freight_leakage(spark, raw_dir):
-    return leakage.freight_leakage(_lo(spark, raw_dir))
+def freight_leakage(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.freight_leakage(_lo(spark, raw_dir, s), s)
 
 
-def freight_by_category(spark, raw_dir):
-    return leakage.freight_by_category(_lo(spark, raw_dir))
+def freight_by_category(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.freight_by_category(_lo(spark, raw_dir, s))
 
 
-def freight_spread_by_category(spark, raw_dir):
-    return leakage.freight_spread_by_category(_lo(spark, raw_dir))
+def freight_spread_by_category(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.freight_spread_by_category(_lo(spark, raw_dir, s), s)
 
 
-def high_ltv_discount_leakage(spark, raw_dir):
-    return leakage.high_ltv_discount_leakage(_lo(spark, raw_dir))
+def high_ltv_discount_leakage(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.high_ltv_discount_leakage(_lo(spark, raw_dir, s), s)
 
 
-def high_ltv_by_segment(spark, raw_dir):
-    return leakage.high_ltv_by_segment(_lo(spark, raw_dir))
+def high_ltv_by_segment(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.high_ltv_by_segment(_lo(spark, raw_dir, s), s)
 
 
-def leakage_details(spark, raw_dir):
-    return leakage.leakage_details(_lo(spark, raw_dir))
+def leakage_details(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.leakage_details(_lo(spark, raw_dir, s), s)
 
 
-def revenue_composition(spark, raw_dir):
-    return leakage.revenue_composition(_lo(spark, raw_dir))
+def revenue_composition(spark, raw_dir, s: Settings = DEFAULT):
+    return leakage.revenue_composition(_lo(spark, raw_dir, s), s)
 
 
-def revenue_leakage_run(spark, raw_dir, out_dir: str | None = None):
+def revenue_leakage_run(spark, raw_dir, out_dir: str | None = None, s: Settings = DEFAULT):
     """Per-source summary; writes flagged orders by source, the per-product pricing table and the summary."""
-    lo = _lo(spark, raw_dir)
+    lo = _lo(spark, raw_dir, s)
     root = run_folder(spark, out_dir)
-    write_table(leakage.leakage_details(lo), root, "leakage_details", partition_by=["source"])
-    write_table(leakage.pricing_anomalies(lo), root, "pricing_anomalies")
-    path = write_table(leakage.leakage_summary(lo), root, "leakage_summary")
+    write_table(leakage.leakage_details(lo, s), root, "leakage_details", partition_by=["source"])
+    pricing = spark.read.parquet(write_table(leakage.pricing_anomalies(lo, s), root, "pricing_anomalies"))
+    path = write_table(leakage.leakage_summary(lo, s, pricing), root, "leakage_summary")
     return spark.read.parquet(path)
 
 
 # cohorts
-def assign_cohorts(spark, raw_dir):
-    return _wh(spark, raw_dir).cohort_orders
+def assign_cohorts(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).cohort_orders
 
 
-def cohort_retention(spark, raw_dir):
-    return _wh(spark, raw_dir).cohort_retention
+def cohort_retention(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).cohort_retention
 
 
-def cohort_revenue(spark, raw_dir):
-    return cohorts.cohort_revenue(_wh(spark, raw_dir).cohort_orders)
+def cohort_revenue(spark, raw_dir, s: Settings = DEFAULT):
+    return cohorts.cohort_revenue(_wh(spark, raw_dir, s).cohort_orders)
 
 
-def cohort_matrix(spark, raw_dir):
-    return cohorts.cohort_matrix(_wh(spark, raw_dir).cohort_retention)
+def cohort_matrix(spark, raw_dir, s: Settings = DEFAULT):
+    return cohorts.cohort_matrix(_wh(spark, raw_dir, s).cohort_retention)
 
 
-def retention_curve(spark, raw_dir):
-    return cohorts.retention_curve(_wh(spark, raw_dir).cohort_retention)
+def retention_curve(spark, raw_dir, s: Settings = DEFAULT):
+    return cohorts.retention_curve(_wh(spark, raw_dir, s).cohort_retention)
 
 
-def monthly_customers(spark, raw_dir):
-    return cohorts.monthly_customers(_wh(spark, raw_dir).cohort_orders)
+def monthly_customers(spark, raw_dir, s: Settings = DEFAULT):
+    return cohorts.monthly_customers(_wh(spark, raw_dir, s).cohort_orders)
 
 
-def approx_monthly_active_persons(spark, raw_dir, rsd: float = 0.01):
-    assigned = _wh(spark, raw_dir).cohort_orders
+def approx_monthly_active_persons(spark, raw_dir, rsd: float = 0.01, s: Settings = DEFAULT):
+    assigned = _wh(spark, raw_dir, s).cohort_orders
     return assigned.groupBy("order_month").agg(
         F.approx_count_distinct("customer_unique_id", rsd).cast("long").alias("active_persons")
     )
 
 
-def cohort_analysis_run(spark, raw_dir, out_dir: str | None = None):
-    wh = _wh(spark, raw_dir)
+def cohort_analysis_run(spark, raw_dir, out_dir: str | None = None, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     root = run_folder(spark, out_dir)
     write_table(wh.cohort_retention, root, "cohort_retention")
     write_table(cohorts.cohort_matrix(wh.cohort_retention), root, "cohort_matrix")
@@ -424,8 +471,8 @@ def cohort_analysis_run(spark, raw_dir, out_dir: str | None = None):
 
 
 # lifetime value
-def clv_run(spark, raw_dir, out_dir: str | None = None):
-    wh = _wh(spark, raw_dir)
+def clv_run(spark, raw_dir, out_dir: str | None = None, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     root = run_folder(spark, out_dir)
     path = write_table(wh.clv_mart, root, "clv_customers")
     write_table(clv.clv_by_segment(wh.clv_mart), root, "clv_by_segment")
@@ -434,90 +481,91 @@ def clv_run(spark, raw_dir, out_dir: str | None = None):
     return spark.read.parquet(path)
 
 
-def clv_by_segment(spark, raw_dir):
-    return clv.clv_by_segment(_wh(spark, raw_dir).clv_mart)
+def clv_by_segment(spark, raw_dir, s: Settings = DEFAULT):
+    return clv.clv_by_segment(_wh(spark, raw_dir, s).clv_mart)
 
 
-def clv_by_state(spark, raw_dir):
-    return clv.clv_by_state(_wh(spark, raw_dir).clv_mart)
+def clv_by_state(spark, raw_dir, s: Settings = DEFAULT):
+    return clv.clv_by_state(_wh(spark, raw_dir, s).clv_mart)
 
 
-def clv_by_channel(spark, raw_dir):
-    return clv.clv_by_channel(_wh(spark, raw_dir).clv_mart)
+def clv_by_channel(spark, raw_dir, s: Settings = DEFAULT):
+    return clv.clv_by_channel(_wh(spark, raw_dir, s).clv_mart)
 
 
-def pareto_curve(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def pareto_curve(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return clv.pareto_curve(wh.clv_mart, wh.s)
 
 
-def pareto_summary(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def pareto_summary(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return clv.pareto_summary(clv.pareto_curve(wh.clv_mart, wh.s))
 
 
-def clv_histogram(spark, raw_dir, bins: int = 50):
-    return clv.clv_histogram(_wh(spark, raw_dir).clv_mart, bins)
+def clv_histogram(spark, raw_dir, bins: int = 50, s: Settings = DEFAULT):
+    return clv.clv_histogram(_wh(spark, raw_dir, s).clv_mart, bins)
 
 
-def clv_tier_stats(spark, raw_dir):
-    return clv.clv_tier_stats(_wh(spark, raw_dir).clv_mart)
+def clv_tier_stats(spark, raw_dir, s: Settings = DEFAULT):
+    return clv.clv_tier_stats(_wh(spark, raw_dir, s).clv_mart)
 
 
-def clv_summary(spark, raw_dir):
-    mart = _wh(spark, raw_dir).clv_mart
+def clv_summary(spark, raw_dir, s: Settings = DEFAULT):
+    mart = _wh(spark, raw_dir, s).clv_mart
     return clv.clv_summary(mart, clv.clv_by_segment(mart), clv.clv_by_channel(mart))
 
 
-def approx_clv_tiers(spark, raw_dir, accuracy: int = 10_000):
-    mart = _wh(spark, raw_dir).clv_mart
+def approx_clv_tiers(spark, raw_dir, accuracy: int = 10_000, s: Settings = DEFAULT):
+    mart = _wh(spark, raw_dir, s).clv_mart
     return clv.with_tiers(mart.drop("clv_tier"), approx_accuracy=accuracy).select(
         "customer_unique_id", "clv", "clv_tier"
     )
 
 
 # churn
-def behaviour_features(spark, raw_dir):
-    return _wh(spark, raw_dir).behaviour
+def behaviour_features(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).behaviour
 
 
-def churn_feature_table(spark, raw_dir):
-    return _wh(spark, raw_dir).churn_features
+def churn_feature_table(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).churn_features
 
 
-def stratified_split(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def stratified_split(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return churn_plan.stratified_split(wh.churn_features, wh.s)
 
 
-def churn_logistic(spark, raw_dir):
-    return _wh(spark, raw_dir).churn_experiment.test_scores("logistic_regression")
+def churn_logistic(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).churn_experiment.test_scores("logistic_regression")
 
 
-def churn_forest(spark, raw_dir):
-    return _wh(spark, raw_dir).churn_experiment.test_scores("random_forest")
+def churn_forest(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).churn_experiment.test_scores("random_forest")
 
 
-def churn_boosting(spark, raw_dir):
-    return _wh(spark, raw_dir).churn_experiment.test_scores("gradient_boosting")
+def churn_boosting(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).churn_experiment.test_scores("gradient_boosting")
 
 
-def churn_cross_validation(spark, raw_dir):
-    return _wh(spark, raw_dir).churn_experiment.cross_validation()
+def churn_cross_validation(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).churn_experiment.cross_validation()
 
 
-def model_comparison(spark, raw_dir):
-    return _wh(spark, raw_dir).churn_experiment.comparison()
+def model_comparison(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).churn_experiment.comparison()
 
 
-def feature_importance(spark, raw_dir):
-    return _wh(spark, raw_dir).churn_experiment.feature_importance()
+def feature_importance(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).churn_experiment.feature_importance()
 
 
-def churn_run(spark, raw_dir, out_dir: str | None = None):
+def churn_run(spark, raw_dir, out_dir: str | None = None, s: Settings = DEFAULT,
+              models: churn_plan.ModelConfig | None = None):
     """Fit the three models with cross-validation, keep the best by test ROC-AUC, save it, score every person."""
-    wh = _wh(spark, raw_dir)
-    exp = wh.churn_experiment
+    wh = _wh(spark, raw_dir, s)
+    exp = churn_plan.ChurnExperiment(wh.churn_features, s, models) if models else wh.churn_experiment
     root = run_folder(spark, out_dir)
     comparison = exp.comparison()
     write_table(comparison, root, "model_comparison")
@@ -527,93 +575,93 @@ def churn_run(spark, raw_dir, out_dir: str | None = None):
     return spark.read.parquet(path)
 
 
-def _scores(spark, raw_dir):
-    return _wh(spark, raw_dir).stand_in_scores
+def _scores(spark, raw_dir, s: Settings = DEFAULT):
+    return _wh(spark, raw_dir, s).stand_in_scores
 
 
-def classification_metrics(spark, raw_dir):
-    return evaluation.classification_metrics(_scores(spark, raw_dir))
+def classification_metrics(spark, raw_dir, s: Settings = DEFAULT):
+    return evaluation.classification_metrics(_scores(spark, raw_dir, s))
 
 
-def confusion_matrix(spark, raw_dir):
-    return evaluation.confusion_matrix(_scores(spark, raw_dir))
+def confusion_matrix(spark, raw_dir, s: Settings = DEFAULT):
+    return evaluation.confusion_matrix(_scores(spark, raw_dir, s))
 
 
-def roc_curve(spark, raw_dir):
-    return evaluation.roc_curve(_scores(spark, raw_dir))
+def roc_curve(spark, raw_dir, s: Settings = DEFAULT):
+    return evaluation.roc_curve(_scores(spark, raw_dir, s))
 
 
-def risk_tiers(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def risk_tiers(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return evaluation.risk_tiers(wh.stand_in_scores, wh.s)
 
 
-def risk_calibration(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def risk_calibration(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return evaluation.risk_calibration(evaluation.risk_tiers(wh.stand_in_scores, wh.s), wh.clv_mart,
                                        wh.churn_features)
 
 
-def high_risk_by_segment(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def high_risk_by_segment(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return evaluation.high_risk_by_segment(evaluation.risk_tiers(wh.stand_in_scores, wh.s), wh.clv_mart)
 
 
-def score_histogram(spark, raw_dir):
-    return evaluation.score_histogram(_scores(spark, raw_dir))
+def score_histogram(spark, raw_dir, s: Settings = DEFAULT):
+    return evaluation.score_histogram(_scores(spark, raw_dir, s))
 
 
-def revenue_at_risk(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def revenue_at_risk(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return evaluation.revenue_at_risk(evaluation.risk_tiers(wh.stand_in_scores, wh.s), wh.clv_mart)
 
 
 # dashboard
-def executive_kpis(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def executive_kpis(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     risk = evaluation.revenue_at_risk(evaluation.risk_tiers(wh.stand_in_scores, wh.s), wh.clv_mart)
     return dashboard.executive_kpis(wh.clean_fact, wh.churn_features, risk,
                                     leakage.leakage_summary(wh.leakage_orders, wh.s), wh.clv_mart)
 
 
-def revenue_trend(spark, raw_dir):
-    return dashboard.revenue_trend(monthly_growth(spark, raw_dir))
+def revenue_trend(spark, raw_dir, s: Settings = DEFAULT):
+    return dashboard.revenue_trend(monthly_growth(spark, raw_dir, s))
 
 
-def revenue_waterfall(spark, raw_dir):
-    return dashboard.revenue_waterfall(_wh(spark, raw_dir).clean_fact)
+def revenue_waterfall(spark, raw_dir, s: Settings = DEFAULT):
+    return dashboard.revenue_waterfall(_wh(spark, raw_dir, s).clean_fact)
 
 
-def channel_revenue(spark, raw_dir):
-    wh = _wh(spark, raw_dir)
+def channel_revenue(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     return dashboard.channel_revenue(wh.clean_fact, wh.dim_channels)
 
 
-def top_categories(spark, raw_dir):
-    return dashboard.top_categories(category_tiers(spark, raw_dir))
+def top_categories(spark, raw_dir, s: Settings = DEFAULT):
+    return dashboard.top_categories(category_tiers(spark, raw_dir, s))
 
 
-def category_quadrants(spark, raw_dir):
-    return dashboard.category_quadrants(category_tiers(spark, raw_dir))
+def category_quadrants(spark, raw_dir, s: Settings = DEFAULT):
+    return dashboard.category_quadrants(category_tiers(spark, raw_dir, s))
 
 
-def top_regions(spark, raw_dir):
-    return dashboard.top_regions(region_revenue(spark, raw_dir))
+def top_regions(spark, raw_dir, s: Settings = DEFAULT):
+    return dashboard.top_regions(region_revenue(spark, raw_dir, s))
 
 
-def channel_payback(spark, raw_dir):
-    return dashboard.channel_payback(clv_by_channel(spark, raw_dir))
+def channel_payback(spark, raw_dir, s: Settings = DEFAULT):
+    return dashboard.channel_payback(clv_by_channel(spark, raw_dir, s))
 
 
-def dashboard_refresh(spark, raw_dir, marts_dir: str | None = None, out_dir: str | None = None):
+def dashboard_refresh(spark, raw_dir, marts_dir: str | None = None, out_dir: str | None = None, s: Settings = DEFAULT):
     """Recompute the dashboard tables from written marts; a missing mart is an error."""
-    wh = _wh(spark, raw_dir)
+    wh = _wh(spark, raw_dir, s)
     if marts_dir is None:
         marts_dir = run_folder(spark)
-        revenue_leakage_run(spark, raw_dir, marts_dir)
-        cohort_analysis_run(spark, raw_dir, marts_dir)
-        clv_run(spark, raw_dir, marts_dir)
-        churn_run(spark, raw_dir, marts_dir)
+        revenue_leakage_run(spark, raw_dir, marts_dir, s=s)
+        cohort_analysis_run(spark, raw_dir, marts_dir, s=s)
+        clv_run(spark, raw_dir, marts_dir, s=s)
+        churn_run(spark, raw_dir, marts_dir, s=s)
     summary = read_table(spark, marts_dir, "leakage_summary")
     read_table(spark, marts_dir, "cohort_metrics")
     mart = read_table(spark, marts_dir, "clv_customers")
@@ -637,34 +685,22 @@ def dashboard_refresh(spark, raw_dir, marts_dir: str | None = None, out_dir: str
 
 
 # incremental and streaming
-def _raw_orders_with_metadata(spark: SparkSession, raw_dir: str) -> DataFrame:
-    path = os.path.join(raw_dir, "raw_orders.parquet")
-    schema = RAW_SCHEMAS["raw_orders"]
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "_metadata")
-
-
-def incremental_fact_refresh(spark, raw_dir, batches: int = 4, out_dir: str | None = None):
-    """Merge raw orders in ``batches`` stored-order batches and return the stored fact."""
-    wh = _wh(spark, raw_dir)
-    root = run_folder(spark, out_dir)
-    raw_orders = _raw_orders_with_metadata(spark, raw_dir)
-    args = (wh.raw("raw_order_items"), wh.raw("raw_payments"), wh.raw("raw_reviews"))
-    largest_file = raw_orders.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] or 0
-    batch_rows = max(1, -(-largest_file // batches))
-    fact = refresh_in_batches(spark, raw_orders, *args, root=root, batch_rows=batch_rows, s=wh.s)
+def incremental_fact_refresh(spark, raw_dir, batches: int = 4, out_dir: str | None = None, s: Settings = DEFAULT):
+    """Merge the raw order files that the stored fact lacks, in at most ``batches`` batches, and return the fact."""
+    fact = refresh_in_batches(spark, raw_dir, run_folder(spark, out_dir), batches, s)
     return fact.select(
         "order_id", "customer_id", "order_status", "date_id", "unit_price", "discount_amount", "revenue",
         "order_purchase_ts", "order_delivered_ts",
     )
 
 
-def order_stream_revenue(spark, raw_dir, out_dir: str | None = None):
-    wh = _wh(spark, raw_dir)
+def order_stream_revenue(spark, raw_dir, out_dir: str | None = None, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
     root = run_folder(spark, out_dir)
     path, kind = raw_source.locate(spark, raw_dir, "raw_orders")
     if kind != "parquet":
         raise raw_source.MissingInput(f"the order stream reads Parquet files; {path} is {kind}")
     # a stream reads folders: that of the part files, or the one around a single file
     folder, only = (path, None) if raw_source.is_folder(spark, path) else os.path.split(path)
-    return run_order_stream(spark, folder, wh.raw("raw_payments"), root, wh.s, max_files_per_trigger=100, path_glob=only)
+    return run_order_stream(spark, folder, wh.raw("raw_payments"), root, wh.s, max_files_per_trigger=100, path_glob=only,
+                            discounts="discount_amount" in wh.raw("raw_orders").columns)

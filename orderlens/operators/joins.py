@@ -1,13 +1,8 @@
 """Joins of a large fact with dimensions.
 
-Only two kinds of table are broadcast:
-
-* tables of fixed size: the calendar, the six channels, the category translation and one-row statistics;
-* a dimension whose row count was measured (an action on the dimension alone) and found at most
-  ``max_rows``. Above that the join is left to a shuffle join, which adaptive execution may still turn into a
-  broadcast join or split when one key is skewed (``spark.sql.adaptive.skewJoin.enabled``).
-
-The fact side is never broadcast, and no size is guessed from a file listing.
+Only tables of fixed size are marked for broadcast: the calendar, the six channels, the category translation and one-row
+statistics. Joins with customers, products and other tables that grow with the data carry no hint. Adaptive execution
+measures their bytes at run time: it broadcasts a small side and splits skewed keys of a shuffle join.
 """
 
 from __future__ import annotations
@@ -23,18 +18,6 @@ def fixed(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def bounded(dim: DataFrame, max_rows: int) -> DataFrame:
-    """``dim`` marked for broadcast when a count proves it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
-def join_dim(
-    fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left", max_rows: int = 2_000_000
-) -> DataFrame:
-    """Join a fact with a dimension that grows with the data, broadcasting it only behind a measured size."""
-    return fact.join(bounded(dim, max_rows), on, how)
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; the key columns are kept once, from the left."""
     keys = list(keys)

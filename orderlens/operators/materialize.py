@@ -34,9 +34,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found
 
 
+_WRITTEN: dict[str, list[str]] = {}  # by application: the folders that materialize() made
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in a new folder of the checkpoint folder and read it back."""
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "orderlens-layers", uuid.uuid4().hex)
+    _WRITTEN.setdefault(spark.sparkContext.applicationId, []).append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def delete_materialized(spark: SparkSession) -> int:
+    """Delete the folders that ``materialize`` made for this application; returns their number."""
+    paths = _WRITTEN.pop(spark.sparkContext.applicationId, [])
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return len(paths)

@@ -8,9 +8,9 @@ spread out:
     boundaries are sampled, so two evaluations could otherwise disagree), totals each bucket, prefix-sums the bucket
     totals (one row per bucket) and adds a window inside each bucket. Positions and running sums are exact.
 
-``value_ranks``
-    groups rows by value first, so ranks, dense ranks and counts of smaller values come from a table of distinct
-    values; a value that holds a third of all rows is one row there.
+``top_k``
+    takes the first rows of a table. Every row ahead of one of them is among them too, so their ranks are windows over
+    those few rows; only the counts of rows behind them need the whole table (``rows_behind``, ``rows_ahead``).
 
 The sort key handed to ``running_totals`` must be a total order (end it with a unique key) for positions to be
 reproducible.
@@ -58,32 +58,24 @@ def running_totals(
         work.repartitionByRange(_n_buckets(df, buckets), *keys).withColumn(_BUCKET, F.spark_partition_id())
     )
 
-    # Bucket totals: one row per bucket, so the prefix window below is bounded by the bucket count.
-    totals = ranged.groupBy(_BUCKET).agg(
+    # One row per bucket and partition value: what lies ahead of it in earlier buckets.
+    parts = [_BUCKET, *partition_by]
+    totals = ranged.groupBy(*parts).agg(
         F.count(F.lit(1)).alias("__n"), *[F.sum(v).alias(f"__t{v}") for v in value_cols.values()]
     )
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*partition_by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        _BUCKET,
+        *parts,
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off_n"),
         *[F.coalesce(F.sum(f"__t{v}").over(before), F.lit(0)).alias(f"__off{v}") for v in value_cols.values()],
     )
-    inside = Window.partitionBy(_BUCKET).orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
-    out = ranged.join(F.broadcast(offsets), _BUCKET)
-    out = out.withColumn("__pos", F.col("__off_n") + F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*keys)))
-    for name, v in value_cols.items():
-        out = out.withColumn(name, F.col(f"__off{v}") + F.sum(v).over(inside))
-
-    if partition_by:
-        # Global position of each partition's first row, taken from the rows themselves.
-        starts = out.groupBy(*partition_by).agg(
-            F.min(F.struct("__pos", *value_cols.keys(), *value_cols.values())).alias("__first")
-        )
-        out = join_null_safe(out, starts, partition_by, "left")
-        out = out.withColumn("__pos", F.col("__pos") - F.col("__first.__pos") + 1)
-        for name, v in value_cols.items():
-            out = out.withColumn(name, F.col(name) - F.col(f"__first.{name}") + F.col(f"__first.{v}"))
-        out = out.drop("__first")
+    inside = Window.partitionBy(*parts).orderBy(*order_by)
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    out = join_null_safe(ranged, offsets, parts)
+    out = out.withColumns({
+        "__pos": F.col("__off_n") + F.row_number().over(inside),
+        **{name: F.col(f"__off{v}") + F.sum(v).over(upto) for name, v in value_cols.items()},
+    })
 
     drop = [_BUCKET, "__off_n", *value_cols.values(), *[f"__off{v}" for v in value_cols.values()]]
     if position:
@@ -93,55 +85,34 @@ def running_totals(
     return out.drop(*drop)
 
 
-def value_ranks(
-    df: DataFrame,
-    value: str,
-    descending: bool = True,
-    partition_by: Sequence[str] = (),
-    buckets: int = 0,
-) -> DataFrame:
-    """One row per distinct (partition, value) with counts that define every SQL ranking function.
-
-    Columns: the partition columns, ``value``, ``n_ahead`` (rows strictly ahead in the ranking direction),
-    ``n_equal``, ``n_behind``, ``n_total`` (rows in the partition) and ``dense_rank``. Then
-    ``rank = n_ahead + 1`` and the ascending ``percent_rank`` is ``n_below / (n_total − 1)``, where ``n_below`` is
-    ``n_behind`` for a descending ranking. NULL values are not ranked.
-    """
-    counts = (
-        df.filter(F.col(value).isNotNull())
-        .groupBy(*partition_by, value)
-        .agg(F.count(F.lit(1)).alias("n_equal"))
-    )
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    ranked = running_totals(
-        counts,
-        [order],
-        sums={"__cum": F.col("n_equal"), "dense_rank": F.lit(1)},
-        position=None,
-        partition_by=partition_by,
-        buckets=buckets,
-    )
-    if partition_by:
-        totals = counts.groupBy(*partition_by).agg(F.sum("n_equal").alias("n_total"))
-        ranked = join_null_safe(ranked, totals, partition_by, "left")
-    else:
-        ranked = ranked.withColumn("n_total", scalar(counts, n=F.sum("n_equal")).getField("n"))
-    return ranked.select(
-        *partition_by,
-        value,
-        (F.col("__cum") - F.col("n_equal")).alias("n_ahead"),
-        F.col("n_equal"),
-        (F.col("n_total") - F.col("__cum")).alias("n_behind"),
-        F.col("n_total"),
-        F.col("dense_rank").cast("long").alias("dense_rank"),
-    )
-
-
-def percent_rank_below(n_below: Column, n_total: Column) -> Column:
-    """SQL ``percent_rank`` in ascending order: rows strictly below / (n − 1), 0 when n = 1."""
-    return F.when(n_total > 1, n_below.cast("double") / (n_total - 1)).otherwise(F.lit(0.0))
-
-
 def top_k(df: DataFrame, k: int, order_by: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows in the total order ``order_by``; Spark runs it as a distributed partial top-k."""
     return df.orderBy(*order_by).limit(k)
+
+
+def rows_behind(df: DataFrame, top: DataFrame, value: str) -> Column:
+    """For the rows ``top`` of ``df`` with the largest ``value``: how many rows of ``df`` have a smaller one.
+
+    Rows that share the smallest value in ``top`` may lie outside it; one aggregate over ``df`` counts them.
+    """
+    edge = scalar(top, v=F.min(value)).getField("v")
+    n = scalar(df, all=F.count(value), reached=F.count_if(F.col(value) >= edge))
+    inside = F.count(value).over(Window.orderBy(F.col(value).desc()).rangeBetween(Window.unboundedPreceding, 0))
+    return n.getField("all") - F.when(F.col(value) == edge, n.getField("reached")).otherwise(inside)
+
+
+def rows_ahead(df: DataFrame, top: DataFrame, value: str) -> Column:
+    """For each row of the few rows ``top``: how many rows of ``df`` have a larger ``value``, in one aggregate."""
+    kind = df.schema[value].dataType
+    found = sorted(scalar(top, v=F.collect_set(value)).value("v"))
+    counts = scalar(df, **{f"n{i}": F.count_if(F.col(value) > F.lit(v).cast(kind)) for i, v in enumerate(found)},
+                    none=F.lit(None).cast("long"))
+    ahead = counts.getField("none")
+    for i, v in enumerate(found):
+        ahead = F.when(F.col(value) == F.lit(v).cast(kind), counts.getField(f"n{i}")).otherwise(ahead)
+    return ahead
+
+
+def percent_rank(behind: Column, n: Column) -> Column:
+    """Share of the other rows that lie behind, 0 for a single row."""
+    return F.when(n > 1, behind.cast("double") / (n - 1)).otherwise(F.lit(0.0))

@@ -5,24 +5,15 @@ runs that one-row aggregate as its own job (partial aggregation on every executo
 its fields as typed literals, so later plans use them like constants: no join, no repeated subquery and nothing
 row-sized on the driver. This is the same pattern as fitting an ``Imputer`` or calling ``approxQuantile``.
 
-Exact quantiles use Spark's ``percentile`` (linear interpolation at position (n − 1)·p, like SQL
-``quantile_cont``). It keeps one counter per distinct value, which suits grouped quantiles of money in cents and
-day counts; table-wide quantiles go through ``orderlens.operators.quantiles``, which sizes the input first and
-switches to a distributed exact method when the distinct values are many. The ``approx_*`` variants use
-``percentile_approx``.
-Money quantiles are taken on whole cents, where interpolation at quartile positions is exact in binary.
+Exact quantiles of a whole table come from ``orderlens.operators.quantiles``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.exprs import cents, round_half_away
-
 
 class ArrayStat:
     def __init__(self, values, element_type):
@@ -56,19 +47,3 @@ def scalar(df: DataFrame, **aggs: Column) -> Stats:
     """Run a one-row aggregate of ``df`` once and expose its fields as typed literals."""
     stats = df.agg(*[expr.alias(name) for name, expr in aggs.items()])
     return Stats(stats.first(), stats.schema)
-
-
-def exact_quantiles(c: Column, probs: Sequence[float]) -> Column:
-    """Aggregate expression: array of exact interpolated quantiles of a numeric column (NULLs ignored)."""
-    return F.percentile(c.cast("double"), [float(p) for p in probs])
-
-
-def approx_quantiles(c: Column, probs: Sequence[float], accuracy: int = 10_000) -> Column:
-    """Aggregate expression: array of approximate quantiles; each is a value of the column whose rank is within
-    n / accuracy of the exact rank."""
-    return F.percentile_approx(c.cast("double"), [float(p) for p in probs], accuracy)
-
-
-def median_cents(c: str | Column) -> Column:
-    """Aggregate expression: exact median of a money column, in cents, rounded half away from zero to a cent."""
-    return round_half_away(F.percentile(cents(c).cast("double"), 0.5), 0)

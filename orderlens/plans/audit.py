@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.exprs import cents
-from orderlens.operators.joins import bounded, fixed
+from orderlens.operators.joins import fixed
 from orderlens.operators.quantiles import quantile_values
 from orderlens.operators.stats import scalar
 from orderlens.plans.cleaning import MONEY_COLUMNS, dedup_counts, fence_stats
@@ -96,8 +96,8 @@ def master_table(wh) -> DataFrame:
     ch = wh.dim_channels.select("channel_id", "channel_name", "cac")
     return (
         wh.clean_fact.select("order_id", "customer_id", "product_id", "date_id", "channel_id", "revenue")
-        .join(bounded(cust, wh.s.broadcast_max_rows), "customer_id", "left")
-        .join(bounded(prod, wh.s.broadcast_max_rows), "product_id", "left")
+        .join(cust, "customer_id", "left")
+        .join(prod, "product_id", "left")
         .join(fixed(cal), "date_id", "left")
         .join(fixed(ch), "channel_id", "left")
         .select(

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, Settings
 from orderlens.functions.exprs import int_mean, keyed_uniform, money_mean, scaled_mean
-from orderlens.operators.joins import bounded
 from orderlens.operators.materialize import materialize
 from orderlens.operators.ranking import running_totals
 from orderlens.operators.stats import scalar
@@ -37,7 +36,7 @@ MODELS = ("logistic_regression", "random_forest", "gradient_boosting")
 
 def behaviour_features(clean: DataFrame, customers_clean: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     d = clean.filter(F.col("order_status") == "delivered").join(
-        bounded(customers_clean.select("customer_id", "customer_unique_id"), s.broadcast_max_rows), "customer_id"
+        customers_clean.select("customer_id", "customer_unique_id"), "customer_id"
     )
     return d.groupBy("customer_unique_id").agg(
         int_mean("review_score").alias("avg_review_score"),

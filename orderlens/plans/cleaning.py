@@ -26,6 +26,7 @@ from orderlens.functions.exprs import (
     pct,
     round_half_away,
 )
+from orderlens.operators.materialize import materialize
 from orderlens.operators.quantiles import quantile_value, quantiles_of
 from orderlens.operators.stats import scalar
 from orderlens.plans.star import FACT_COLUMNS, gross_profit_expr
@@ -192,7 +193,7 @@ def one_per_key(df: DataFrame, key: str) -> DataFrame:
 
 def impute_products(dim_products: DataFrame) -> DataFrame:
     """Deduplicate products; 'unknown' categories, median sizes, weight and price, zero photos."""
-    products = one_per_key(dim_products, "product_id")
+    products = materialize(one_per_key(dim_products, "product_id"))
     sizes = ("weight_g", "length_cm", "height_cm", "width_cm")
     medians = quantiles_of(products, {**{c: (F.col(c), [0.5]) for c in sizes}, "price": (cents("price"), [0.5])})
     fills = {c: F.coalesce(F.col(c), medians[c].getItem(0)) for c in sizes}

@@ -22,7 +22,7 @@ from orderlens.functions.exprs import (
     round_half_away,
     scaled_mean_2dp,
 )
-from orderlens.operators.joins import bounded, fixed, join_null_safe
+from orderlens.operators.joins import fixed, join_null_safe
 from orderlens.operators.materialize import materialize
 from orderlens.operators.ranking import running_totals
 from orderlens.operators.quantiles import grouped_quantiles, quantile_value, quantile_values
@@ -46,8 +46,8 @@ def customer_stats(
     """Per person: order counts and sums, and the segment, state and channel of the earliest order."""
     d = (
         clean.filter((F.col("order_status") == "delivered") & F.col("order_purchase_ts").isNotNull())
-        .join(bounded(customers.select("customer_id", "customer_unique_id", "rfm_segment", "customer_segment",
-                                       "state"), s.broadcast_max_rows), "customer_id")
+        .join(customers.select("customer_id", "customer_unique_id", "rfm_segment", "customer_segment",
+                                       "state"), "customer_id")
         .join(fixed(channels.select("channel_id", "channel_name", "cac")), "channel_id")
     )
     first = F.min_by(

@@ -23,7 +23,7 @@ from orderlens.functions.exprs import (
     round_half_away,
     scaled_mean_2dp,
 )
-from orderlens.operators.joins import bounded, fixed
+from orderlens.operators.joins import fixed
 from orderlens.operators.materialize import materialize
 from orderlens.operators.quantiles import grouped_quantiles, quantile_value
 from orderlens.operators.stats import scalar
@@ -53,8 +53,8 @@ def leakage_orders(
             "discount_pct", "revenue", "freight_value", "quantity", "is_late_delivery", "delivery_delay_days",
             "review_score",
         )
-        .join(bounded(cust, s.broadcast_max_rows), "customer_id", "left")
-        .join(bounded(prod, s.broadcast_max_rows), "product_id", "left")
+        .join(cust, "customer_id", "left")
+        .join(prod, "product_id", "left")
         .join(fixed(channels.select("channel_id", "channel_name", "cac")), "channel_id", "left")
     )
 
@@ -182,13 +182,15 @@ def pricing_anomalies(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         "product_id", "category", "median_price"
     )
     stats = materialize(stats)
-    orders = _delivered(lo).select("product_id", "unit_price", "quantity")
-    joined = orders.join(bounded(stats, s.broadcast_max_rows), "product_id")
+    # One row per product and price, so a very popular product isn't gathered row by row.
+    prices = _delivered(lo).groupBy("product_id", "unit_price").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("quantity").alias("__quantity")
+    )
     median_c = F.col("median_price") * 100.0
     low = cents("unit_price").cast("double") < F.lit(s.pricing_below_median) * median_c
-    lost_c = F.when(low, (median_c - cents("unit_price")) * F.col("quantity"))
-    g = joined.groupBy("product_id", "category", "median_price").agg(
-        F.count_if(low).cast("long").alias("anomalous_orders"),
+    lost_c = F.when(low, (median_c - cents("unit_price")) * F.col("__quantity"))
+    g = prices.join(stats, "product_id").groupBy("product_id", "category", "median_price").agg(
+        F.coalesce(F.sum(F.when(low, F.col("__n"))), F.lit(0)).cast("long").alias("anomalous_orders"),
         F.coalesce(F.sum(lost_c), F.lit(0.0)).alias("__lost_c"),
     )
     return g.select(
@@ -295,9 +297,7 @@ def freight_spread_by_category(lo: DataFrame, s: Settings = DEFAULT) -> DataFram
 
     Products of one category ship at similar cost, so a wide spread, or many delivered orders whose freight lies
     above ``Q3 + iqr_factor·IQR`` of their own category, points at freight billed inconsistently. Quartiles are
-    exact, on whole cents, with linear interpolation, and switch to the distributed method when a category holds very
-    many distinct freight values; the fences, one row per category, are joined back to the orders behind a measured
-    size bound.
+    exact, on whole cents, with linear interpolation; the fences, one row per category, are joined back to the orders.
     """
     d = _delivered(lo).filter(F.col("category").isNotNull() & F.col("freight_value").isNotNull())
     c = cents("freight_value")
@@ -324,7 +324,7 @@ def freight_spread_by_category(lo: DataFrame, s: Settings = DEFAULT) -> DataFram
         .alias("freight_cv"),
     )
     stats = materialize(stats)
-    fences = bounded(stats.select("category", "upper_fence"), 2_000_000)
+    fences = stats.select("category", "upper_fence")
     above = F.col("freight_value").cast("double") > F.col("upper_fence")
     excess = F.when(above, cents("freight_value").cast("double") - F.col("upper_fence") * 100.0)
     outliers = d.select("category", "freight_value").join(fences, "category").groupBy("category").agg(
@@ -392,12 +392,13 @@ SOURCE_NAMES = {
 }
 
 
-def source_amounts(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """One row per source: label and amount as each source defines it."""
+def source_amounts(lo: DataFrame, s: Settings = DEFAULT, pricing: DataFrame | None = None) -> DataFrame:
+    """One row per source: label and amount as each source defines it; ``pricing`` may hold the anomalies found before."""
+    pricing = pricing_anomalies(lo, s) if pricing is None else pricing
     parts = [
         discount_leakage(lo, s).select(F.lit("L1").alias("source"), "amount"),
         cancellation_leakage(lo).select(F.lit("L2").alias("source"), "amount"),
-        pricing_total(pricing_anomalies(lo, s)).select(F.lit("L3").alias("source"), "amount"),
+        pricing_total(pricing).select(F.lit("L3").alias("source"), "amount"),
         late_delivery_leakage(lo, s).select(F.lit("L4").alias("source"), "amount"),
         freight_leakage(lo, s).select(F.lit("L5").alias("source"), F.col("amount").cast(MONEY).alias("amount")),
         high_ltv_discount_leakage(lo, s).select(F.lit("L6").alias("source"), "amount"),
@@ -405,9 +406,9 @@ def source_amounts(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     return reduce(DataFrame.unionByName, [p.select("source", F.col("amount").cast(MONEY)) for p in parts])
 
 
-def leakage_summary(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+def leakage_summary(lo: DataFrame, s: Settings = DEFAULT, pricing: DataFrame | None = None) -> DataFrame:
     """The six sources plus TOTAL, each with its share of delivered revenue (3 places)."""
-    amounts = materialize(source_amounts(lo, s))
+    amounts = materialize(source_amounts(lo, s, pricing))
     total_rev = scalar(_delivered(lo), r=F.sum("revenue").cast(MONEY)).getField("r")
     total = amounts.agg(F.sum("amount").cast(MONEY).alias("amount")).select(F.lit("TOTAL").alias("source"), "amount")
     rows = amounts.unionByName(total)
@@ -418,7 +419,7 @@ def leakage_summary(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 
 def revenue_composition(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    amounts = source_amounts(lo, s).withColumnRenamed("source", "component")
+    amounts = materialize(source_amounts(lo, s)).withColumnRenamed("source", "component")
     total_rev = scalar(_delivered(lo), r=F.sum("revenue").cast(MONEY)).getField("r")
     leak = scalar(amounts, a=F.sum("amount").cast(MONEY)).getField("a")
     retained = amounts.sparkSession.range(1).select(

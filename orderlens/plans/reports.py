@@ -2,8 +2,7 @@
 
 All reports read delivered orders of the clean fact except ``status_breakdown``. Windows without a partition run
 only over grouped rows whose number is bounded by the calendar or by a fixed list (months, categories, states,
-channels, buyer types). Rankings over orders, products or accounts use ``value_ranks`` and ``top_k`` from
-``orderlens.operators.ranking``, so no single task ever sorts a whole table.
+channels, buyer types) or the first rows of a top-k report. No task ever sorts a whole table.
 """
 
 from __future__ import annotations
@@ -21,9 +20,9 @@ from orderlens.functions.exprs import (
     scaled_mean_2dp,
     year_month,
 )
-from orderlens.operators.joins import fixed, join_null_safe
+from orderlens.operators.joins import fixed
 from orderlens.operators.materialize import materialize
-from orderlens.operators.ranking import percent_rank_below, top_k, value_ranks
+from orderlens.operators.ranking import percent_rank, rows_ahead, rows_behind, top_k
 from orderlens.operators.stats import scalar
 from orderlens.schemas import MONEY
 
@@ -131,31 +130,26 @@ def category_profit(fact: DataFrame, products: DataFrame, k: int = 30) -> DataFr
 
 
 def top_products(fact: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
-    """Top products by revenue with revenue, volume and profit ranks taken over all products."""
-    per_product = materialize(
-        _delivered(fact)
-        .join(products.select("product_id", "category_english"), "product_id")
-        .groupBy("product_id", "category_english")
-        .agg(
-            F.count("order_id").cast("long").alias("total_orders"),
-            _money_sum("revenue", "total_revenue"),
-            round_half_away(F.sum(cents("revenue")).cast("double") / F.count("revenue"), 0).alias("__asp"),
-            _money_sum("gross_profit", "total_gross_profit"),
-            int_mean_2dp("review_score").alias("avg_review_score"),
-            F.count_if(F.col("has_discount") == 1).cast("long").alias("discounted_orders"),
-        )
-        .withColumn("avg_selling_price", F.col("__asp") / 100.0)
-        .drop("__asp")
+    """Top products by revenue with revenue, volume and profit ranks taken over all products.
+
+    Orders are summed per product before the join, so a very popular product is one row there.
+    """
+    sums = _delivered(fact).groupBy("product_id").agg(
+        F.count("order_id").cast("long").alias("total_orders"),
+        _money_sum("revenue", "total_revenue"),
+        money_mean_2dp("revenue").alias("avg_selling_price"),
+        _money_sum("gross_profit", "total_gross_profit"),
+        int_mean_2dp("review_score").alias("avg_review_score"),
+        F.count_if(F.col("has_discount") == 1).cast("long").alias("discounted_orders"),
     )
-    top = F.broadcast(top_k(per_product, k, [F.col("total_revenue").desc(), F.col("product_id").asc()]))
-    out = top
-    for measure, name in (("total_revenue", "revenue_rank"), ("total_orders", "volume_rank"),
-                          ("total_gross_profit", "profit_rank")):
-        ranks = value_ranks(per_product, measure).select(measure, (F.col("n_ahead") + 1).cast("int").alias(name))
-        out = out.join(ranks, measure, "left")
-    return out.select(
+    per_product = materialize(sums.join(products.select("product_id", "category_english"), "product_id"))
+    top = materialize(top_k(per_product, k, [F.col("total_revenue").desc(), F.col("product_id").asc()]))
+    return top.select(
         "product_id", "category_english", "total_orders", "total_revenue", "avg_selling_price",
-        "total_gross_profit", "avg_review_score", "discounted_orders", "revenue_rank", "volume_rank", "profit_rank",
+        "total_gross_profit", "avg_review_score", "discounted_orders",
+        F.rank().over(Window.orderBy(F.col("total_revenue").desc())).cast("int").alias("revenue_rank"),
+        (rows_ahead(per_product, top, "total_orders") + 1).cast("int").alias("volume_rank"),
+        (rows_ahead(per_product, top, "total_gross_profit") + 1).cast("int").alias("profit_rank"),
     )
 
 
@@ -306,49 +300,41 @@ def rolling_revenue(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
 def order_ranking(fact: DataFrame, k: int = 100) -> DataFrame:
     """The largest delivered orders with their global percentile, rank within value tier and running count."""
     d = _delivered(fact).select("order_id", "customer_id", "revenue", "order_value_tier", "order_status")
-    top = top_k(d, k, [F.col("revenue").desc(), F.col("order_id").asc()])
-    overall = value_ranks(d, "revenue").select("revenue", "n_behind", "n_ahead", "n_total")
-    by_tier = value_ranks(d, "revenue", partition_by=["order_value_tier"]).select(
-        "order_value_tier", "revenue", F.col("n_ahead").alias("tier_ahead")
-    )
-    joined = join_null_safe(F.broadcast(top).join(overall, "revenue", "left"), by_tier,
-                            ["order_value_tier", "revenue"], "left")
-    # Among the top rows, rows of equal revenue with a smaller or equal order_id are all inside the top.
+    top = materialize(top_k(d, k, [F.col("revenue").desc(), F.col("order_id").asc()]))
+    behind, n = rows_behind(d, top, "revenue"), scalar(d, n=F.count("revenue")).getField("n")
+    in_tier = Window.partitionBy("order_value_tier").orderBy(F.col("revenue").desc())
+    # Orders of equal revenue with a smaller order_id are among the top rows too.
     same = Window.partitionBy("revenue").orderBy("order_id")
-    return joined.select(
+    return top.withColumn("__behind", behind).select(
         "order_id", "customer_id", "revenue", "order_value_tier", "order_status",
-        round_half_away(percent_rank_below(F.col("n_behind"), F.col("n_total")) * 100, 2).alias(
-            "revenue_percentile"
-        ),
-        (F.col("tier_ahead") + 1).cast("int").alias("rank_within_tier"),
-        (F.col("n_behind") + F.row_number().over(same)).cast("long").alias("cumulative_order_count"),
+        round_half_away(percent_rank(F.col("__behind"), n) * 100, 2).alias("revenue_percentile"),
+        F.rank().over(in_tier).cast("int").alias("rank_within_tier"),
+        (F.col("__behind") + F.row_number().over(same)).cast("long").alias("cumulative_order_count"),
     )
 
 
 def customer_ranking(fact: DataFrame, customers: DataFrame, k: int = 50) -> DataFrame:
-    d = _delivered(fact).join(
-        customers.select("customer_id", "state", "rfm_segment", "customer_segment", "churn_flag"), "customer_id"
-    )
-    accounts = materialize(
-        d.groupBy("customer_id", "state", "rfm_segment", "customer_segment", "churn_flag").agg(
-            F.count("order_id").cast("long").alias("total_orders"),
-            _money_sum("revenue", "lifetime_revenue"),
-            money_mean_2dp("revenue").alias("avg_order_value"),
-            _money_sum("gross_profit", "lifetime_gross_profit"),
-            int_mean_2dp("review_score").alias("avg_review_score"),
-            scaled_mean_2dp("discount_pct").alias("avg_discount_pct"),
-            F.min("order_purchase_ts").alias("first_order"),
-            F.max("order_purchase_ts").alias("last_order"),
-        )
-    )
-    top = F.broadcast(top_k(accounts, k, [F.col("lifetime_revenue").desc(), F.col("customer_id").asc()]))
-    ranks = value_ranks(accounts, "lifetime_revenue").select("lifetime_revenue", "dense_rank", "n_behind", "n_total")
-    total = scalar(accounts, c=F.sum(cents("lifetime_revenue"))).getField("c")
-    return top.join(ranks, "lifetime_revenue", "left").select(
+    """The accounts with the highest lifetime revenue, with rank, percentile and share over all accounts."""
+    sums = _delivered(fact).groupBy("customer_id").agg(
+        F.count("order_id").cast("long").alias("total_orders"),
+        _money_sum("revenue", "lifetime_revenue"),
+        money_mean_2dp("revenue").alias("avg_order_value"),
+        _money_sum("gross_profit", "lifetime_gross_profit"),
+        int_mean_2dp("review_score").alias("avg_review_score"),
+        scaled_mean_2dp("discount_pct").alias("avg_discount_pct"),
+        F.min("order_purchase_ts").alias("first_order"),
+        F.max("order_purchase_ts").alias("last_order"),
+    )
+    profile = customers.select("customer_id", "state", "rfm_segment", "customer_segment", "churn_flag")
+    accounts = materialize(sums.join(profile, "customer_id"))
+    top = materialize(top_k(accounts, k, [F.col("lifetime_revenue").desc(), F.col("customer_id").asc()]))
+    all_of = scalar(accounts, c=F.sum(cents("lifetime_revenue")), n=F.count("lifetime_revenue"))
+    behind = rows_behind(accounts, top, "lifetime_revenue")
+    return top.withColumn("__behind", behind).select(
         "customer_id", "state", "rfm_segment", "customer_segment", "churn_flag", "total_orders", "lifetime_revenue",
         "avg_order_value", "lifetime_gross_profit", "avg_review_score", "avg_discount_pct", "first_order",
         "last_order",
-        F.col("dense_rank").cast("int").alias("ltv_rank"),
-        round_half_away(percent_rank_below(F.col("n_behind"), F.col("n_total")) * 100, 2).alias("ltv_percentile"),
-        pct(cents("lifetime_revenue"), total, 4).alias("revenue_share_pct"),
+        F.dense_rank().over(Window.orderBy(F.col("lifetime_revenue").desc())).cast("int").alias("ltv_rank"),
+        round_half_away(percent_rank(F.col("__behind"), all_of.getField("n")) * 100, 2).alias("ltv_percentile"),
+        pct(cents("lifetime_revenue"), all_of.getField("c"), 4).alias("revenue_share_pct"),
     )

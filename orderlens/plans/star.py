@@ -4,14 +4,13 @@ Items, payments and reviews are rolled up to one row per order *before* they are
 lines never fans out. The three rollups are hash-partitioned on ``order_id`` by their own aggregation, so the left
 joins onto the orders reuse that partitioning.
 
-The source has no discounts and no acquisition channels, so both are drawn from a keyed hash of ``order_id``: the
-same order gets the same draw on every run and on any partitioning.
+Exports without discounts or acquisition channels get both drawn from a keyed hash of ``order_id``: the same order gets
+the same draw on every run and on any partitioning. Columns ``discount_amount`` and ``channel_id`` of the orders are used
+as they are.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,20 +109,24 @@ def fact_orders(
         parse_ts("order_approved_at").alias("order_approved_ts"),
         parse_ts("order_delivered_customer_date").alias("order_delivered_ts"),
         parse_ts("order_estimated_delivery_date").alias("estimated_delivery"),
+        *[c for c in ("discount_amount", "channel_id") if c in orders.columns],
     )
     joined = (
         parsed.join(order_payment_rollup(payments), "order_id", "left")
         .join(order_item_rollup(items), "order_id", "left")
         .join(order_review_rollup(reviews), "order_id", "left")
     )
-    discount = discount_expr(F.col("order_id"), F.col("unit_price"), s)
+    given = orders.columns
+    discount = (money("discount_amount") if "discount_amount" in given
+                else discount_expr(F.col("order_id"), F.col("unit_price"), s))
+    channel = F.col("channel_id") if "channel_id" in given else channel_expr(F.col("order_id"), s)
     return joined.select(
         "order_id",
         "customer_id",
         "product_id",
         "seller_id",
         date_id("order_purchase_ts").alias("date_id"),
-        channel_expr(F.col("order_id"), s).alias("channel_id"),
+        channel.alias("channel_id"),
         "quantity",
         "unit_price",
         "freight_value",
@@ -240,7 +243,3 @@ def warehouse_checks(fact: DataFrame, customers: DataFrame) -> DataFrame:
         "first_date",
         "last_date",
     )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -12,15 +12,21 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, Settings
-from orderlens.operators.joins import bounded, fixed
-from orderlens.operators.materialize import materialize
+from orderlens.operators.materialize import delete_materialized, materialize
 from orderlens.plans import churn, cleaning, clv, cohorts, customers, evaluation, leakage, star
 from orderlens.sources.raw import read_raw
 
 
+# Tables that SQL text and exports name, and the layer that holds each.
+TABLES = {
+    "fact_orders": "star_fact", "dim_customers": "dim_customers", "dim_products": "dim_products", "dim_time": "dim_time",
+    "dim_channels": "dim_channels", "fact_orders_clean": "clean_fact", "dim_customers_clean": "customers_enriched",
+    "dim_products_clean": "products_clean", "clv_customers": "clv_mart",
+}
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT):
         self.spark = spark
@@ -30,6 +36,11 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.raw_dir, name)
 
+    def table(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise KeyError(f"unknown table {name!r}; known are {sorted(TABLES)}")
+        return getattr(self, TABLES[name])
+
     # star layer
     @cached_property
     def star_fact(self) -> DataFrame:
@@ -73,10 +84,6 @@ class Warehouse:
     def clean_fact(self) -> DataFrame:
         return materialize(cleaning.order_features(self.winsorized, self.s).select(*cleaning.CLEAN_COLUMNS))
 
-    @cached_property
-    def delivered(self) -> DataFrame:
-        return self.clean_fact.filter(F.col("order_status") == "delivered")
-
     @cached_property
     def products_clean(self) -> DataFrame:
         return materialize(cleaning.impute_products(self.dim_products))
@@ -93,25 +100,6 @@ class Warehouse:
     def customers_enriched(self) -> DataFrame:
         return materialize(customers.enrich_customers(self.customers_clean, self.rfm, self.s))
 
-    # joined helpers
-    def with_channels(self, df: DataFrame, how: str = "inner") -> DataFrame:
-        return df.join(fixed(self.dim_channels), "channel_id", how)
-
-    def with_calendar(self, df: DataFrame, how: str = "inner") -> DataFrame:
-        return df.join(fixed(self.dim_time), "date_id", how)
-
-    def with_customers(self, df: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
-        dim = self.customers_enriched.select("customer_id", *cols)
-        return df.join(bounded(dim, self.s.broadcast_max_rows), "customer_id", how)
-
-    def with_products(self, df: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
-        dim = self.products_clean.select("product_id", *cols)
-        return df.join(bounded(dim, self.s.broadcast_max_rows), "product_id", how)
-
-    def with_persons(self, df: DataFrame, how: str = "inner") -> DataFrame:
-        dim = self.customers_clean.select("customer_id", "customer_unique_id")
-        return df.join(bounded(dim, self.s.broadcast_max_rows), "customer_id", how)
-
     # marts
     @cached_property
     def leakage_orders(self) -> DataFrame:
@@ -171,3 +159,13 @@ def warehouse(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT) -
     if key not in _WAREHOUSES or _WAREHOUSES[key][0] != state:
         _WAREHOUSES[key] = state, Warehouse(spark, raw_dir, settings)
     return _WAREHOUSES[key][1]
+
+
+def release(spark: SparkSession) -> int:
+    """Forget the session's layers and delete the tables written for them; returns how many were deleted.
+
+    DataFrames built on those layers can't be read afterwards; the next job builds its layers anew.
+    """
+    for key in [k for k in _WAREHOUSES if k[0] == spark.sparkContext.applicationId]:
+        del _WAREHOUSES[key]
+    return delete_materialized(spark)

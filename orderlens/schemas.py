@@ -49,4 +49,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Columns that an export may hold; they are read when present.
+OPTIONAL_COLUMNS: dict[str, T.StructType] = {
+    "raw_orders": _schema(("discount_amount", D), ("channel_id", S)),
+}
+
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)

@@ -1,7 +1,7 @@
 """Reading the raw marketplace exports with declared schemas.
 
 Each table lives under ``<raw_dir>/<name>.parquet`` or ``<raw_dir>/<name>.csv`` (a file or a folder of parts).
-Columns are matched by name, never by position; extra columns are ignored; a missing table or a missing declared
+Columns are matched by name, never by position; optional columns are read when present and others are ignored; a missing table or a missing declared
 column raises ``MissingInput``. Values are cast to the declared types and nothing is cleaned here.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.schemas import RAW_SCHEMAS, RAW_TABLES
+from orderlens.schemas import OPTIONAL_COLUMNS, RAW_SCHEMAS, RAW_TABLES
 
 # Tables whose free text may hold line breaks inside quoted CSV fields.
 MULTILINE_TABLES = frozenset({"raw_reviews"})
@@ -40,32 +40,40 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
 
 
-def _conform(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
+def data_files(spark: SparkSession, raw_dir: str, name: str) -> list[tuple[str, str]]:
+    """The files of a raw table in path order, each with a mark that changes when the file does."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(locate(spark, raw_dir, name)[0])
+    listing = where.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(where, True)
+    found = []
+    while listing.hasNext():
+        entry = listing.next()
+        if not entry.getPath().getName().startswith(("_", ".")):
+            path = entry.getPath().toString()
+            found.append((path, f"{path}|{entry.getLen()}|{entry.getModificationTime()}"))
+    return sorted(found)
+
+
+def _conform(df: DataFrame, name: str) -> DataFrame:
+    declared = RAW_SCHEMAS[name].fields
+    missing = [f.name for f in declared if f.name not in df.columns]
     if missing:
         raise MissingInput(f"raw table {name!r} lacks declared columns {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    extra = [f for f in OPTIONAL_COLUMNS.get(name, T.StructType()).fields if f.name in df.columns]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in [*declared, *extra]])
 
 
-def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """One raw table with its declared column names and types."""
+def read_raw(spark: SparkSession, raw_dir: str, name: str, files: list[str] | None = None) -> DataFrame:
+    """One raw table with its declared column names and types, or only the given files of it."""
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {name!r}")
-    schema = RAW_SCHEMAS[name]
     path, fmt = locate(spark, raw_dir, name)
     if fmt == "parquet":
-        return _conform(spark.read.parquet(path), name, schema)
+        return _conform(spark.read.parquet(*(files or [path])), name)
     reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
     if name in MULTILINE_TABLES:
         reader = reader.option("multiLine", True)
-    # A CSV schema applies by position, so build it from the file's own header.
-    header = reader.option("inferSchema", False).csv(path).columns
-    declared = {f.name: f.dataType for f in schema.fields}
-    read_schema = T.StructType([T.StructField(h, T.StringType(), True) for h in header])
-    df = reader.schema(read_schema).csv(path)
-    return _conform(df.select(*[F.col(f"`{h}`") for h in header]), name, T.StructType(
-        [T.StructField(n, declared[n], True) for n in declared]
-    ))
+    # Without inference every column is read as text, named by the files' own header.
+    return _conform(reader.option("inferSchema", False).csv(files or path), name)
 
 
 def read_all(spark: SparkSession, raw_dir: str, names=RAW_TABLES) -> dict[str, DataFrame]:

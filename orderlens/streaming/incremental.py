@@ -10,9 +10,9 @@ the batch and not the stored fact. Reading the current fact keeps the base rows
 anti-join with the delta's order ids) and re-takes the minimum only for touched orders. Every ``compact_every``
 deltas the current fact is written as a new base, which bounds the deltas a reader has to combine.
 
-State lives under a root folder: each merge writes a fresh folder, then appends ``(batch_id, version, kind, path)`` to
+State lives under a root folder: each merge writes a fresh folder, then appends ``(files, version, kind, path)`` to
 a small log table. A folder without a log entry is ignored, so a stop between the two steps loses nothing; on restart
-the logged base and deltas are the current fact and logged batches are skipped.
+the logged base and deltas are the current fact and logged files are skipped.
 """
 
 from __future__ import annotations
@@ -20,29 +20,16 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, Settings
-from orderlens.operators.joins import bounded
 from orderlens.plans.cleaning import deduplicate
 from orderlens.plans.star import fact_orders
+from orderlens.sources.raw import data_files, read_raw
 from orderlens.sources.tables import exists
 
 
-def raw_batches(raw_orders_path_df: DataFrame, batch_rows: int) -> DataFrame:
-    """Tag raw order rows with a batch number in stored order: (file, row index // batch_rows)."""
-    files = raw_orders_path_df.select(F.col("_metadata.file_path").alias("__file")).distinct()
-    # One row per input file: the window is bounded by the file count.
-    ranked = files.withColumn("__file_no", F.dense_rank().over(Window.orderBy("__file")) - 1)
-    tagged = raw_orders_path_df.select("*", F.col("_metadata.file_path").alias("__file"),
-                                       F.col("_metadata.row_index").alias("__row"))
-    return tagged.join(F.broadcast(ranked), "__file").withColumn(
-        "batch_id", F.concat_ws(":", F.col("__file_no").cast("string"),
-                                F.floor(F.col("__row") / batch_rows).cast("string"))
-    ).drop("__file", "__file_no")
-
-
 class IncrementalFact:
     def __init__(self, spark: SparkSession, root: str, s: Settings = DEFAULT, compact_every: int = 8):
         self.spark, self.root, self.s = spark, root, s
@@ -54,9 +41,10 @@ class IncrementalFact:
             return None
         return self.spark.read.parquet(self.log_path)
 
-    def is_applied(self, batch_id: str) -> bool:
+    def merged_files(self) -> set[str]:
+        """Marks of the files merged so far (names only, as a file stream's own log keeps them)."""
         log = self._log()
-        return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return set() if log is None else {r[0] for r in log.select(F.explode("files")).distinct().collect()}
 
     def current_version(self) -> int | None:
         log = self._log()
@@ -85,51 +73,55 @@ class IncrementalFact:
         if base_path is None:
             return deduplicate(deltas)
         base = self.spark.read.parquet(base_path)
-        touched_ids = bounded(deltas.select("order_id").distinct(), self.s.broadcast_max_rows)
+        touched_ids = deltas.select("order_id").distinct()
         untouched = base.join(touched_ids, "order_id", "left_anti")
         touched = base.join(touched_ids, "order_id", "left_semi")
         return untouched.unionByName(deduplicate(touched.unionByName(deltas)))
 
-    def _write(self, df: DataFrame, kind: str, batch_id: str | None, version: int) -> None:
+    def _write(self, df: DataFrame, kind: str, files: list[str], version: int) -> None:
         # A fresh folder per write: nothing earlier is ever overwritten, and an unlogged folder is simply unused.
         path = os.path.join(self.root, f"{kind}/v={version}-{uuid.uuid4().hex}")
         df.write.mode("errorifexists").parquet(path)
         self.spark.createDataFrame(
-            [(batch_id, version, kind, path)], "batch_id string, version int, kind string, path string"
+            [(files, version, kind, path)], "files array<string>, version int, kind string, path string"
         ).write.mode("append").parquet(self.log_path)
 
     def compact(self) -> None:
         """Write the current fact as a new base; later reads skip the deltas it absorbed."""
         current = self.current()
         if current is not None:
-            self._write(current, "base", None, (self.current_version() or 0) + 1)
+            self._write(current, "base", [], (self.current_version() or 0) + 1)
 
-    def merge(self, batch_id: str, raw_rows: DataFrame, items: DataFrame, payments: DataFrame,
+    def merge(self, files: list[str], raw_rows: DataFrame, items: DataFrame, payments: DataFrame,
               reviews: DataFrame) -> bool:
-        """Merge one batch of raw order rows; returns False when the batch was merged before."""
-        if self.is_applied(batch_id):
+        """Merge the raw order rows of some files; returns False when all of them were merged before."""
+        if set(files) <= self.merged_files():
             return False
         # Every fact column is per order, so only the batch's own item, payment and review rows are rolled up. The
         # semi-join lets adaptive execution measure the batch's ids at run time and broadcast them when small.
         ids = raw_rows.select("order_id")
         items, payments, reviews = (t.join(ids, "order_id", "left_semi") for t in (items, payments, reviews))
         batch_fact = fact_orders(raw_rows, items, payments, reviews, self.s)
-        self._write(deduplicate(batch_fact), "delta", batch_id, (self.current_version() or 0) + 1)
+        self._write(deduplicate(batch_fact), "delta", files, (self.current_version() or 0) + 1)
         if len(self._live()[1]) >= self.compact_every:
             self.compact()
         return True
 
 
 def refresh_in_batches(
-    spark: SparkSession, raw_orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
-    root: str, batch_rows: int, s: Settings = DEFAULT, compact_every: int = 8,
+    spark: SparkSession, raw_dir: str, root: str, batches: int = 4, s: Settings = DEFAULT, compact_every: int = 8,
 ) -> DataFrame:
-    """Merge ``raw_orders`` (read with its file metadata) batch by batch into the store under ``root``."""
-    tagged = raw_batches(raw_orders, batch_rows)
-    ids = [r["batch_id"] for r in tagged.select("batch_id").distinct().collect()]
-    ids.sort(key=lambda b: tuple(int(x) for x in b.split(":")))
+    """Merge the order files that the store under ``root`` doesn't hold yet, and return the current fact.
+
+    New files are merged in path order in at most ``batches`` batches, each of whole files, so the number of merges
+    doesn't grow with the number of files and a batch reads only its own. A file that changed counts as new.
+    """
+    items, payments, reviews = (read_raw(spark, raw_dir, n) for n in ("raw_order_items", "raw_payments", "raw_reviews"))
     store = IncrementalFact(spark, root, s, compact_every)
-    for batch_id in ids:
-        rows = tagged.filter(F.col("batch_id") == batch_id).drop("batch_id", "__row")
-        store.merge(batch_id, rows, items, payments, reviews)
+    merged = store.merged_files()
+    files = [(path, mark) for path, mark in data_files(spark, raw_dir, "raw_orders") if mark not in merged]
+    size = -(-len(files) // max(1, batches))
+    for start in range(0, len(files), max(1, size)):
+        paths, marks = zip(*files[start:start + size])
+        store.merge(list(marks), read_raw(spark, raw_dir, "raw_orders", list(paths)), items, payments, reviews)
     return store.current()

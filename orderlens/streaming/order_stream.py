@@ -14,16 +14,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.config import DEFAULT, Settings
-from orderlens.functions.exprs import parse_ts
+from orderlens.functions.exprs import money, parse_ts
 from orderlens.plans.cleaning import deduplicate
 from orderlens.plans.star import discount_expr, order_payment_rollup
-from orderlens.schemas import MONEY, RAW_SCHEMAS
+from orderlens.schemas import MONEY, OPTIONAL_COLUMNS, RAW_SCHEMAS
 from orderlens.sources.tables import exists
 
-STATE_COLUMNS = ("order_id", "order_status", "order_purchase_ts", "order_approved_ts", "order_delivered_ts")
-
 
 def _versions(raw: DataFrame) -> DataFrame:
     parsed = raw.select(
@@ -31,6 +30,7 @@ def _versions(raw: DataFrame) -> DataFrame:
         parse_ts("order_purchase_timestamp").alias("order_purchase_ts"),
         parse_ts("order_approved_at").alias("order_approved_ts"),
         parse_ts("order_delivered_customer_date").alias("order_delivered_ts"),
+        *[money(c).alias(c) for c in ("discount_amount",) if c in raw.columns],
     )
     return parsed
 
@@ -39,7 +39,9 @@ def monthly_from_state(state: DataFrame, payments: DataFrame, s: Settings = DEFA
     """Monthly totals of orders whose latest version is delivered and whose purchase time parses."""
     delivered = state.filter((F.col("order_status") == "delivered") & F.col("order_purchase_ts").isNotNull())
     priced = delivered.join(order_payment_rollup(payments).select("order_id", "unit_price"), "order_id", "left")
-    revenue = (F.col("unit_price") - discount_expr(F.col("order_id"), F.col("unit_price"), s)).cast(MONEY)
+    discount = (F.col("discount_amount") if "discount_amount" in state.columns
+                else discount_expr(F.col("order_id"), F.col("unit_price"), s))
+    revenue = (F.col("unit_price") - discount).cast(MONEY)
     return priced.groupBy(F.trunc("order_purchase_ts", "month").alias("order_month")).agg(
         F.count(F.lit(1)).cast("long").alias("orders"),
         F.coalesce(F.sum(revenue), F.lit(0)).cast(MONEY).alias("revenue"),
@@ -98,10 +100,16 @@ class MonthlyRevenueSink:
 
 def run_order_stream(
     spark: SparkSession, source_dir: str, payments: DataFrame, root: str, s: Settings = DEFAULT,
-    max_files_per_trigger: int = 1, path_glob: str | None = None,
+    max_files_per_trigger: int = 1, path_glob: str | None = None, discounts: bool = False,
 ) -> DataFrame:
-    """Process every raw order file now present under ``source_dir`` and return the monthly totals."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["raw_orders"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    """Process every raw order file now present under ``source_dir`` and return the monthly totals.
+
+    ``discounts`` says that the files hold a column ``discount_amount``; without it discounts are drawn.
+    """
+    schema = RAW_SCHEMAS["raw_orders"]
+    if discounts:
+        schema = T.StructType([*schema.fields, OPTIONAL_COLUMNS["raw_orders"]["discount_amount"]])
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     stream = reader.parquet(source_dir)

@@ -50,19 +50,27 @@ def _full_dedup(spark, root):
     return cleaning.deduplicate(fact), r
 
 
-@pytest.mark.parametrize("batch_rows,compact_every", [(250, 8), (250, 2), (700, 1)])
-def test_incremental_refresh_equals_full_rebuild(spark, data_root, scratch, batch_rows, compact_every):
-    root = _small(data_root)
-    expected, r = _full_dedup(spark, root)
-    raw = spark.read.parquet(os.path.join(root, "raw_orders.parquet"))
-    raw = raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS["raw_orders"].fields], "_metadata")
-    args = (r["raw_order_items"], r["raw_payments"], r["raw_reviews"])
-    store = os.path.join(scratch, "store")
-    got = refresh_in_batches(spark, raw, *args, root=store, batch_rows=batch_rows, compact_every=compact_every)
-    again = refresh_in_batches(spark, raw, *args, root=store, batch_rows=batch_rows, compact_every=compact_every)
-    cols = expected.columns
-    assert sorted(got.select(*cols).collect()) == sorted(expected.collect())
-    assert sorted(again.select(*cols).collect()) == sorted(expected.collect())
+@pytest.mark.parametrize("batches,compact_every", [(3, 8), (3, 2), (1, 1)])
+def test_incremental_refresh_equals_full_rebuild(spark, data_root, scratch, batches, compact_every):
+    source, raw, store = _small(data_root), os.path.join(scratch, "raw"), os.path.join(scratch, "store")
+    expected, r = _full_dedup(spark, source)
+    os.makedirs(raw)
+    for name in ("raw_order_items", "raw_payments", "raw_reviews"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(raw, f"{name}.parquet"))
+    orders = os.path.join(raw, "raw_orders.parquet")
+    late = F.col("order_purchase_timestamp") < "2017-06"
+    r["raw_orders"].filter(~late | late.isNull()).repartition(7).write.parquet(orders)
+    refresh_in_batches(spark, raw, store, batches, compact_every=compact_every)
+    # Older orders and a repeat of some known ones arrive in new files; only those are merged.
+    r["raw_orders"].filter(late).repartition(2).write.mode("append").parquet(orders)
+    r["raw_orders"].limit(100).write.mode("append").parquet(orders)
+    got = refresh_in_batches(spark, raw, store, batches, compact_every=compact_every)
+    assert sorted(got.select(*expected.columns).collect(), key=str) == sorted(expected.collect(), key=str)
+    log = spark.read.parquet(os.path.join(store, "_batches"))
+    merges = log.filter("kind = 'delta'").count()
+    assert merges <= 2 * batches
+    refresh_in_batches(spark, raw, store, batches, compact_every=compact_every)
+    assert spark.read.parquet(os.path.join(store, "_batches")).filter("kind = 'delta'").count() == merges
 
 
 def test_order_stream_with_late_and_stale_files_equals_batch_result(spark, data_root, scratch):
@@ -90,3 +98,10 @@ def test_order_stream_with_late_and_stale_files_equals_batch_result(spark, data_
     ))
     expected = monthly_from_state(state, payments)
     assert sorted(got.collect()) == sorted(expected.collect())
+    # A restart with nothing new, and one with a file seen before under a new name, change nothing.
+    for again in (False, True):
+        if again:
+            first = os.path.join(flat, sorted(os.listdir(flat))[0])
+            os.link(first, os.path.join(flat, "repeated.parquet"))
+        restarted = run_order_stream(spark, flat, payments, os.path.join(scratch, "stream"))
+        assert sorted(restarted.collect()) == sorted(expected.collect())

@@ -2,11 +2,13 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderlens.operators import quantiles
 from orderlens.operators.quantiles import grouped_quantiles, quantile_value, quantile_values, quantiles_of
-from orderlens.operators.ranking import percent_rank_below, running_totals, value_ranks
+from orderlens.operators.ranking import percent_rank, rows_ahead, rows_behind, running_totals, top_k
 
 
 def _rows(n=500, seed=7):
@@ -34,47 +36,35 @@ def test_partitioned_running_totals_restart_per_group(spark):
     assert sorted(got.select("id", "position", "cum").collect()) == sorted(want.collect())
 
 
-def test_value_ranks_define_rank_dense_rank_and_percent_rank(spark):
+def test_top_rows_know_how_many_rows_lie_behind_and_ahead(spark):
     df = spark.createDataFrame(_rows(), "id string, g string, v int, w double")
-    ranks = value_ranks(df, "v", buckets=3)
-    got = df.join(ranks, "v").select(
-        "id", (F.col("n_ahead") + 1).alias("rank"), "dense_rank",
-        percent_rank_below(F.col("n_behind"), F.col("n_total")).alias("pr"))
-    w = Window.orderBy(F.col("v").desc())
-    want = df.select("id", F.rank().over(w).alias("rank"), F.dense_rank().over(w).cast("long").alias("dense_rank"),
-                     F.percent_rank().over(Window.orderBy(F.col("v").asc())).alias("pr"))
-    g = {r["id"]: (r["rank"], r["dense_rank"], round(r["pr"], 12)) for r in got.collect()}
-    e = {r["id"]: (r["rank"], r["dense_rank"], round(r["pr"], 12)) for r in want.collect()}
-    assert g == e
-
-
-def test_value_ranks_by_partition_including_null_group(spark):
-    df = spark.createDataFrame(_rows(), "id string, g string, v int, w double")
-    ranks = value_ranks(df, "v", partition_by=["g"], buckets=3)
-    got = df.join(ranks, (df.v == ranks.v) & df.g.eqNullSafe(ranks.g)).select("id", (F.col("n_ahead") + 1).alias("r"))
-    want = df.select("id", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).alias("r"))
-    assert sorted(got.collect()) == sorted(want.collect())
-
-
-def test_spread_quantiles_equal_spark_percentile(spark):
+    w = Window.orderBy("v")
+    want = {r["id"]: r for r in df.select(
+        "id", (F.rank().over(w) - 1).alias("behind"), (F.rank().over(Window.orderBy(F.col("v").desc())) - 1).alias("ahead"),
+        F.percent_rank().over(w).alias("share")).collect()}
+    for k in (1, 30, 500):  # the cut at 30 runs through equal values
+        top = top_k(df, k, [F.col("v").desc(), F.col("id").asc()])
+        got = top.select("id", rows_behind(df, top, "v").alias("behind"), rows_ahead(df, top, "v").alias("ahead")).withColumn(
+            "share", percent_rank(F.col("behind"), F.lit(500))).collect()
+        assert len(got) == k and all(r == want[r["id"]] for r in got)
+
+
+@pytest.mark.parametrize("bracket_rows", [1, 50, 100_000])
+def test_quantiles_equal_spark_percentile(spark, monkeypatch, bracket_rows):
+    monkeypatch.setattr(quantiles, "BRACKET_ROWS", bracket_rows)
     rnd = random.Random(11)
     # Heavy ties, a value holding a third of the rows, NULLs and negative values.
     values = [rnd.randint(-50, 400) for _ in range(600)] + [77] * 300 + [None] * 20
     df = spark.createDataFrame([(v,) for v in values], "v int").repartition(6)
     probs = [0.0, 0.1, 0.25, 0.5, 0.8, 0.95, 1.0]
     want = df.agg(F.percentile(F.col("v").cast("double"), probs)).first()[0]
-    spread = quantiles_of(df, {"a": (F.col("v"), probs), "b": (F.col("v") * 2, [0.5])}, max_local_distinct=0,
-                          buckets=4)
-    local = quantile_values(df, F.col("v"), probs)
-    got_spread = spark.range(1).select(*[spread["a"].getItem(i) for i in range(len(probs))]).first()
-    got_local = spark.range(1).select(*[local.getItem(i) for i in range(len(probs))]).first()
-    assert list(got_spread) == want and list(got_local) == want
-    assert spark.range(1).select(spread["b"].getItem(0)).first()[0] == 2 * want[3]
+    found = quantiles_of(df, {"a": (F.col("v"), probs), "b": (F.col("v") * 2, [0.5])})
+    assert found["a"].values == want and found["b"].values == [2 * want[3]]
 
 
 def test_quantiles_of_one_row_and_of_no_rows(spark):
     one = spark.createDataFrame([(5.5,), (None,)], "v double")
-    got = quantile_values(one, F.col("v"), [0.25, 0.9], max_local_distinct=0)
+    got = quantile_values(one, F.col("v"), [0.25, 0.9])
     assert spark.range(1).select(got.getItem(0), got.getItem(1)).first() == (5.5, 5.5)
     none = one.filter(F.col("v").isNull())
     assert spark.range(1).select(quantile_value(none, F.col("v"), 0.5)).first()[0] is None
@@ -90,9 +80,6 @@ def test_grouped_quantiles_equal_spark_percentile_per_group(spark):
     probs = [0.0, 0.25, 0.5, 0.8, 1.0]
     want = {r["g"]: r["q"] for r in df.groupBy("g").agg(F.percentile(F.col("v").cast("double"), probs).alias("q"))
             .collect()}
-    for limit in (0, None):
-        got = grouped_quantiles(df, ["g"], {"q": (F.col("v"), probs), "m": (F.col("v") * 2, [0.5])},
-                                max_local_distinct=limit, buckets=3).collect()
-        assert {r["g"]: r["q"] for r in got} == want
-        assert {r["g"]: (r["m"] or [None])[0] for r in got} == {
-            g: (None if q is None else 2 * q[2]) for g, q in want.items()}
+    got = grouped_quantiles(df, ["g"], {"q": (F.col("v"), probs), "m": (F.col("v") * 2, [0.5])}, buckets=3).collect()
+    assert {r["g"]: r["q"] for r in got} == want
+    assert {r["g"]: (r["m"] or [None])[0] for r in got} == {g: (None if q is None else 2 * q[2]) for g, q in want.items()}

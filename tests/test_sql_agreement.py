@@ -49,18 +49,18 @@ def test_query_matches_sql(spark, duck, name):
     assert _rows(actual) == _rows(expected)
 
 
-SPREAD_QUANTILE_QUERIES = ("impute_orders", "winsorize_orders", "impute_products", "rfm_scores",
+NARROWED_QUANTILE_QUERIES = ("impute_orders", "winsorize_orders", "impute_products", "rfm_scores",
                            "high_ltv_discount_leakage", "clv_tier_stats", "warehouse_checks", "clv_by_segment",
                            "freight_spread_by_category")
 
 
-@pytest.mark.parametrize("name", SPREAD_QUANTILE_QUERIES)
-def test_distributed_quantiles_give_the_same_results(spark, data_root, monkeypatch, name):
-    """Every exact quantile forced onto the distributed path (as on inputs with very many distinct values)."""
+@pytest.mark.parametrize("name", NARROWED_QUANTILE_QUERIES)
+def test_narrowed_quantiles_give_the_same_results(spark, data_root, monkeypatch, name):
+    """Every exact quantile narrowed down to a few rows, as on very large inputs."""
     from orderlens.operators import quantiles
     from orderlens.plans import warehouse
 
-    monkeypatch.setattr(quantiles, "MAX_LOCAL_DISTINCT", 0)
+    monkeypatch.setattr(quantiles, "BRACKET_ROWS", 20)
     monkeypatch.setattr(warehouse, "_WAREHOUSES", {})
     sf = os.path.join(data_root, "sf0.001")
     con = duckdb.connect()
