@@ -4,6 +4,8 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
@@ -38,3 +40,16 @@ def data_root():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="orderlens-run-")
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Build a small table: ``table("name string, price decimal(18,2)", ("a", 1.5), ...)``."""
+
+    def build(columns, *rows):
+        fields = T.StructType.fromDDL(columns).fields
+        texts = [tuple(None if v is None else str(v) for v in row) for row in rows]
+        raw = spark.createDataFrame(texts, T.StructType([T.StructField(f.name, T.StringType()) for f in fields]))
+        return raw.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+
+    return build

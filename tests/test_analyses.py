@@ -178,3 +178,15 @@ def test_score_histogram_covers_every_bin(spark):
     assert h.count() == 100
     assert {r["churn_flag"]: r["n"] for r in h.groupBy("churn_flag").agg(F.sum("count").alias("n")).collect()} == {
         0: 50, 1: 50}
+
+
+def test_leakage_summary_and_composition_add_up(spark):
+    lo = _lo(spark, [_row("a", 100.0, late=1, delay=2), _row("b", 60.0, status="canceled"), _row("c", 300.0, 90.0, 30.0, "champions")])
+    got = {r["source"]: r for r in leakage.leakage_summary(lo).collect()}
+    # discount 270 (three rules overlap), cancelled 60, late 100 x 0.08 x 0.4, discount of high-value customers 90
+    assert {k: float(r["amount"]) for k, r in got.items()} == {
+        "L1": 270.0, "L2": 60.0, "L3": 0.0, "L4": 3.2, "L5": 0.0, "L6": 90.0, "TOTAL": 423.2}
+    assert got["L4"]["pct_of_revenue"] == 1.032 and got["TOTAL"]["total_revenue"] == Decimal("310.00")
+    parts = {r["component"]: r for r in leakage.revenue_composition(lo).collect()}
+    assert len(parts) == 7 and parts["retained"]["amount"] == Decimal("-113.20")
+    assert parts["L2"]["share_pct"] == 19.35 and sum(r["amount"] for r in parts.values()) == Decimal("310.00")

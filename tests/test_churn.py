@@ -1,4 +1,4 @@
-"""Churn split, folds and one fitted model on the given tables; held-out ROC-AUC must beat chance."""
+"""Churn split, folds and one fitted model on the given tables; held-out ROC-AUC must reach 0.60."""
 
 import os
 
@@ -36,9 +36,9 @@ def test_folds_keep_the_class_ratio(spark, data_root):
     assert max(r["rate"] for r in per) - min(r["rate"] for r in per) < 0.01
 
 
-def test_logistic_model_beats_chance_on_held_out_rows(spark, data_root):
+def test_logistic_model_ranks_held_out_rows(spark, data_root):
     exp = churn.ChurnExperiment(_features(spark, data_root), DEFAULT)
     scores = exp.test_scores("logistic_regression")
     auc = evaluation.classification_metrics(scores).first()["roc_auc"]
-    assert auc > 0.5
+    assert auc >= 0.60
     assert scores.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
