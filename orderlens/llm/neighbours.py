@@ -100,13 +100,15 @@ def nearest_neighbours(
     curves: int = 4,
     dimensions: int = 3,
     window: float = 0.5,
+    least: int = 1000,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
     """For each row that ``is_query`` admits, its ``k`` nearest other rows by Euclidean distance.
 
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, the exact distance in double precision. Equal
-    distances go to the smaller id. Rows without an id, and vectors that are null, zero, of another length than most, or
+    distances go to the smaller id. A query meets ``window`` of each ordering, and never fewer than about ``least`` vectors, so
+    it finds all others if there are fewer than ``k``. Rows without an id, and vectors that are null, zero, of another length than most, or
     that hold null or non-finite components, take no part. Repeated ids count as one vector. Other columns are not read.
     """
     spark = vectors.sparkSession
@@ -152,7 +154,7 @@ def nearest_neighbours(
     placed = placed.join(F.broadcast(cuts), "curve").withColumn(
         "segment", F.size(F.filter("cuts", lambda c: c < F.col("place")))
     )
-    reach = max(1, round(window * segments / 2))
+    reach = max(1, round(min(1, max(window, 2 * least / common["n"])) * segments / 2))
     first = F.greatest(F.lit(0), F.least(F.col("segment") - reach, F.lit(segments - 1 - 2 * reach)))
     last = F.least(F.lit(segments - 1), F.greatest(F.col("segment") + reach, F.lit(2 * reach)))
     shares = max(1, -(-(common["q"] or 0) // CELL_ROWS))  # of the queries

@@ -129,10 +129,10 @@ def test_changed_values_of_a_benchmark_item_must_be_consistent(spark):
 
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     draw = np.random.default_rng(3)
-    vectors = draw.normal(size=(600, 16))
+    vectors = draw.normal(size=(6000, 16))
     vectors[7] = vectors[8]
-    rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [1.0])]
-    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0)
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [1.0])]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 200 == 0)
     hits = total = 0
     for query, group in found.toPandas().groupby("query_id"):
         exact = np.sqrt(((vectors - vectors[query]) ** 2).sum(1))
