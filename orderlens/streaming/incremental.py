@@ -1,111 +1,18 @@
-"""Keeping the deduplicated order fact current as raw order rows arrive in batches.
+"""Keeping the deduplicated order fact current as files of raw order rows arrive.
 
-Merging is an upsert by ``order_id`` that keeps one version per order with the same rule as the full rebuild
-(``cleaning.deduplicate``). That rule is a minimum over versions, so merging is associative, commutative and
-idempotent: batches may come in any split, late rows and stale versions may arrive after newer ones, and a replayed
-batch changes nothing. The result therefore equals the full rebuild.
-
-The store is merge-on-read. A merge writes only its own batch, deduplicated, as a delta folder, so its cost follows
-the batch and not the stored fact. Reading the current fact keeps the base rows of orders that no delta touches (an
-anti-join with the delta's order ids) and re-takes the minimum only for touched orders. Every ``compact_every``
-deltas the current fact is written as a new base, which bounds the deltas a reader has to combine.
-
-State lives under a root folder: each merge writes a fresh folder, then appends ``(files, version, kind, path)`` to
-a small log table. A folder without a log entry is ignored, so a stop between the two steps loses nothing; on restart
-the logged base and deltas are the current fact and logged files are skipped.
+The fact is a ``VersionStore``: late rows and stale versions may arrive after newer ones, a file merged before is skipped,
+and the result equals the full rebuild.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, Settings
 from orderlens.plans.cleaning import deduplicate
 from orderlens.plans.star import fact_orders
 from orderlens.sources.raw import data_files, read_raw
-from orderlens.sources.tables import exists
-
-
-class IncrementalFact:
-    def __init__(self, spark: SparkSession, root: str, s: Settings = DEFAULT, compact_every: int = 8):
-        self.spark, self.root, self.s = spark, root, s
-        self.compact_every = max(1, compact_every)
-        self.log_path = os.path.join(root, "_batches")
-
-    def _log(self) -> DataFrame | None:
-        if not exists(self.spark, self.log_path):
-            return None
-        return self.spark.read.parquet(self.log_path)
-
-    def merged_files(self) -> set[str]:
-        """Marks of the files merged so far (names only, as a file stream's own log keeps them)."""
-        log = self._log()
-        return set() if log is None else {r[0] for r in log.select(F.explode("files")).distinct().collect()}
-
-    def current_version(self) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
-
-    def _live(self) -> tuple[str | None, list[str]]:
-        """The latest base folder and the delta folders logged after it (at most ``compact_every``)."""
-        log = self._log()
-        if log is None:
-            return None, []
-        base_version = log.filter(F.col("kind") == "base").agg(F.max("version")).first()[0]
-        live = log if base_version is None else log.filter(F.col("version") >= base_version)
-        rows = live.select("version", "kind", "path").orderBy("version").collect()
-        base = next((r["path"] for r in rows if r["kind"] == "base"), None)
-        return base, [r["path"] for r in rows if r["kind"] == "delta"]
-
-    def current(self) -> DataFrame | None:
-        base_path, delta_paths = self._live()
-        if base_path is None and not delta_paths:
-            return None
-        if not delta_paths:
-            return self.spark.read.parquet(base_path)
-        deltas = self.spark.read.parquet(*delta_paths)
-        if base_path is None:
-            return deduplicate(deltas)
-        base = self.spark.read.parquet(base_path)
-        touched_ids = deltas.select("order_id").distinct()
-        untouched = base.join(touched_ids, "order_id", "left_anti")
-        touched = base.join(touched_ids, "order_id", "left_semi")
-        return untouched.unionByName(deduplicate(touched.unionByName(deltas)))
-
-    def _write(self, df: DataFrame, kind: str, files: list[str], version: int) -> None:
-        # A fresh folder per write: nothing earlier is ever overwritten, and an unlogged folder is simply unused.
-        path = os.path.join(self.root, f"{kind}/v={version}-{uuid.uuid4().hex}")
-        df.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame(
-            [(files, version, kind, path)], "files array<string>, version int, kind string, path string"
-        ).write.mode("append").parquet(self.log_path)
-
-    def compact(self) -> None:
-        """Write the current fact as a new base; later reads skip the deltas it absorbed."""
-        current = self.current()
-        if current is not None:
-            self._write(current, "base", [], (self.current_version() or 0) + 1)
-
-    def merge(self, files: list[str], raw_rows: DataFrame, items: DataFrame, payments: DataFrame,
-              reviews: DataFrame) -> bool:
-        """Merge the raw order rows of some files; returns False when all of them were merged before."""
-        if set(files) <= self.merged_files():
-            return False
-        # Every fact column is per order, so only the batch's own item, payment and review rows are rolled up. The
-        # semi-join lets adaptive execution measure the batch's ids at run time and broadcast them when small.
-        ids = raw_rows.select("order_id")
-        items, payments, reviews = (t.join(ids, "order_id", "left_semi") for t in (items, payments, reviews))
-        batch_fact = fact_orders(raw_rows, items, payments, reviews, self.s)
-        self._write(deduplicate(batch_fact), "delta", files, (self.current_version() or 0) + 1)
-        if len(self._live()[1]) >= self.compact_every:
-            self.compact()
-        return True
+from orderlens.streaming.versions import VersionStore
 
 
 def refresh_in_batches(
@@ -117,11 +24,14 @@ def refresh_in_batches(
     doesn't grow with the number of files and a batch reads only its own. A file that changed counts as new.
     """
     items, payments, reviews = (read_raw(spark, raw_dir, n) for n in ("raw_order_items", "raw_payments", "raw_reviews"))
-    store = IncrementalFact(spark, root, s, compact_every)
-    merged = store.merged_files()
+    store = VersionStore(spark, root, compact_every)
+    merged = store.marks()
     files = [(path, mark) for path, mark in data_files(spark, raw_dir, "raw_orders") if mark not in merged]
     size = -(-len(files) // max(1, batches))
     for start in range(0, len(files), max(1, size)):
         paths, marks = zip(*files[start:start + size])
-        store.merge(list(marks), read_raw(spark, raw_dir, "raw_orders", list(paths)), items, payments, reviews)
+        rows = read_raw(spark, raw_dir, "raw_orders", list(paths))
+        # Every fact column is per order, so only the batch's own item, payment and review rows are rolled up.
+        children = (t.join(rows.select("order_id"), "order_id", "left_semi") for t in (items, payments, reviews))
+        store.log(store.write(deduplicate(fact_orders(rows, *children, s)), "delta"), "delta", list(marks))
     return store.current()

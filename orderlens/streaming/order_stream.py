@@ -1,16 +1,15 @@
 """Monthly delivered orders and revenue maintained while raw orders arrive as a stream.
 
-Raw order rows are read with Structured Streaming. Each micro-batch (``foreachBatch``) upserts its rows into a
-table of latest order versions (the deduplication rule, so repeated, late and stale rows are harmless), recomputes
-the monthly totals of the months the batch touched, and writes the updated result. Progress is kept in the stream's
-checkpoint, and every applied batch id is logged with the state it produced, so a restart resumes without double
-counting and a replayed batch changes nothing. Payments are a static table.
+Raw order rows are read with Structured Streaming. Each micro-batch (``foreachBatch``) adds its rows to a ``VersionStore``
+of latest order versions, so repeated, late and stale rows are harmless. It takes what the batch's orders counted before out
+of the monthly totals, adds what they count now, and writes the new totals. So a batch writes only its own rows, and prices
+only its own orders. Progress is kept in the stream's checkpoint, and the store logs every batch with the totals it led to: a
+restart resumes without double counting and a replayed batch changes nothing. Payments are a static table.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,81 +20,73 @@ from orderlens.functions.exprs import money, parse_ts
 from orderlens.plans.cleaning import deduplicate
 from orderlens.plans.star import discount_expr, order_payment_rollup
 from orderlens.schemas import MONEY, OPTIONAL_COLUMNS, RAW_SCHEMAS
-from orderlens.sources.tables import exists
+from orderlens.streaming.versions import VersionStore
+
+TOTALS = "order_month date, orders bigint, revenue decimal(18,2)"
 
 
 def _versions(raw: DataFrame) -> DataFrame:
-    parsed = raw.select(
+    return raw.select(
         "order_id", "order_status",
         parse_ts("order_purchase_timestamp").alias("order_purchase_ts"),
         parse_ts("order_approved_at").alias("order_approved_ts"),
         parse_ts("order_delivered_customer_date").alias("order_delivered_ts"),
         *[money(c).alias(c) for c in ("discount_amount",) if c in raw.columns],
     )
-    return parsed
 
 
-def monthly_from_state(state: DataFrame, payments: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Monthly totals of orders whose latest version is delivered and whose purchase time parses."""
-    delivered = state.filter((F.col("order_status") == "delivered") & F.col("order_purchase_ts").isNotNull())
-    priced = delivered.join(order_payment_rollup(payments).select("order_id", "unit_price"), "order_id", "left")
-    discount = (F.col("discount_amount") if "discount_amount" in state.columns
+def _priced(versions: DataFrame, payments: DataFrame, s: Settings) -> DataFrame:
+    """Order versions with the revenue of their order."""
+    own = payments.join(versions.select("order_id"), "order_id", "left_semi")
+    priced = versions.join(order_payment_rollup(own).select("order_id", "unit_price"), "order_id", "left")
+    discount = (F.col("discount_amount") if "discount_amount" in versions.columns
                 else discount_expr(F.col("order_id"), F.col("unit_price"), s))
-    revenue = (F.col("unit_price") - discount).cast(MONEY)
-    return priced.groupBy(F.trunc("order_purchase_ts", "month").alias("order_month")).agg(
-        F.count(F.lit(1)).cast("long").alias("orders"),
-        F.coalesce(F.sum(revenue), F.lit(0)).cast(MONEY).alias("revenue"),
+    return priced.withColumn("revenue", (F.col("unit_price") - discount).cast(MONEY)).drop("unit_price")
+
+
+def _counted(state: DataFrame, sign: int = 1) -> DataFrame:
+    """What each delivered order with a purchase time adds to its month, or takes from it."""
+    delivered = state.filter((F.col("order_status") == "delivered") & F.col("order_purchase_ts").isNotNull())
+    return delivered.select(
+        F.trunc("order_purchase_ts", "month").alias("order_month"), F.lit(sign).cast("long").alias("orders"),
+        (F.coalesce(F.col("revenue"), F.lit(0)) * sign).cast(MONEY).alias("revenue"),
     )
 
 
+def _per_month(rows: DataFrame) -> DataFrame:
+    sums = rows.groupBy("order_month").agg(F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue"))
+    return sums.filter("orders > 0")
+
+
+def monthly_from_state(state: DataFrame, payments: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Monthly totals of orders whose latest version is delivered and whose purchase time parses."""
+    return _per_month(_counted(_priced(state, payments, s)))
+
+
 class MonthlyRevenueSink:
-    """The ``foreachBatch`` function: upsert latest versions and refresh the touched months."""
+    """The ``foreachBatch`` function: add the batch's order versions and correct the monthly totals."""
 
     def __init__(self, root: str, payments: DataFrame, s: Settings = DEFAULT):
         self.root, self.payments, self.s = root, payments, s
-        self.log_path = os.path.join(root, "_applied")
 
-    def _latest(self, spark: SparkSession) -> tuple[int, DataFrame | None, DataFrame | None]:
-        if not exists(spark, self.log_path):
-            return 0, None, None
-        row = spark.read.parquet(self.log_path).orderBy(F.col("version").desc()).first()
-        return row["version"], spark.read.parquet(row["state_path"]), spark.read.parquet(row["result_path"])
+    def totals(self, spark: SparkSession) -> DataFrame | None:
+        path = VersionStore(spark, self.root).note()
+        return None if path is None else spark.read.parquet(path)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        if exists(spark, self.log_path):
-            done = spark.read.parquet(self.log_path).filter(F.col("epoch") == epoch_id).limit(1).count()
-            if done:
-                return
-        version, state, result = self._latest(spark)
-        incoming = _versions(batch)
-        combined = incoming if state is None else state.unionByName(incoming)
-        new_state = deduplicate(combined)
-        new_version = version + 1
-        token = uuid.uuid4().hex
-        state_path = os.path.join(self.root, f"state/v={new_version}-{token}")
-        new_state.write.mode("errorifexists").parquet(state_path)
-        new_state = spark.read.parquet(state_path)
-
-        touched_ids = incoming.select("order_id").distinct()
-        touched_months = (
-            (incoming.select("order_purchase_ts") if state is None else
-             state.join(touched_ids, "order_id").select("order_purchase_ts").unionByName(
-                 incoming.select("order_purchase_ts")))
-            .filter(F.col("order_purchase_ts").isNotNull())
-            .select(F.trunc("order_purchase_ts", "month").alias("order_month")).distinct()
-        )
-        in_touched = new_state.withColumn("order_month", F.trunc("order_purchase_ts", "month")).join(
-            F.broadcast(touched_months), "order_month", "left_semi").drop("order_month")
-        refreshed = monthly_from_state(in_touched, self.payments, self.s)
-        kept = None if result is None else result.join(F.broadcast(touched_months), "order_month", "left_anti")
-        new_result = refreshed if kept is None else kept.unionByName(refreshed)
-        result_path = os.path.join(self.root, f"monthly/v={new_version}-{token}")
-        new_result.write.mode("errorifexists").parquet(result_path)
-        spark.createDataFrame(
-            [(epoch_id, new_version, state_path, result_path)],
-            "epoch long, version int, state_path string, result_path string",
-        ).write.mode("append").parquet(self.log_path)
+        store, mark = VersionStore(spark, self.root), f"batch {epoch_id}"
+        if mark in store.marks():
+            return
+        path = store.write(deduplicate(_priced(_versions(batch), self.payments, self.s)), "delta")
+        incoming, state, totals = spark.read.parquet(path), store.current(), self.totals(spark)
+        if state is None:
+            changes = _counted(incoming)
+        else:
+            before = state.join(incoming.select("order_id"), "order_id", "left_semi")
+            after = deduplicate(before.unionByName(incoming))
+            changes = totals.unionByName(_counted(before, -1)).unionByName(_counted(after))
+        store.log(path, "delta", [mark], store.write(_per_month(changes), "monthly"))
 
 
 def run_order_stream(
@@ -121,7 +112,5 @@ def run_order_stream(
         .start()
     )
     query.awaitTermination()
-    version, _state, result = sink._latest(spark)
-    if result is None:
-        return spark.createDataFrame([], "order_month date, orders bigint, revenue decimal(18,2)")
-    return result
+    totals = sink.totals(spark)
+    return spark.createDataFrame([], TOTALS) if totals is None else totals

@@ -1,0 +1,83 @@
+"""A table of the latest version of every order, kept as a base and a few deltas.
+
+Keeping one version per order is a minimum over versions (``cleaning.deduplicate``), so adding rows is associative,
+commutative and idempotent: they may come in any split, late, stale or repeated, and the result equals a full rebuild.
+
+Adding writes only the new rows, deduplicated, as a delta folder, so its cost follows them and not the stored table.
+Reading keeps the base rows of orders that no delta touches (an anti-join with the deltas' order ids) and takes the
+minimum again only for touched orders. Every ``compact_every`` deltas the current table is written as a new base.
+
+Each write goes to a fresh folder and then gets a row ``(marks, version, kind, path, note)`` in a small log. A folder
+without a log row is ignored, so a stop between the two steps loses nothing, and what a mark names is never added twice.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlens.plans.cleaning import deduplicate
+from orderlens.sources.tables import exists
+
+
+class VersionStore:
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
+        self.spark, self.root, self.compact_every = spark, root, max(1, compact_every)
+        self.log_path = os.path.join(root, "_batches")
+
+    def _log(self) -> DataFrame | None:
+        return self.spark.read.parquet(self.log_path) if exists(self.spark, self.log_path) else None
+
+    def marks(self) -> set[str]:
+        """Names of what was added so far, such as files (as a file stream's own log keeps them)."""
+        log = self._log()
+        return set() if log is None else {r[0] for r in log.select(F.explode("marks")).distinct().collect()}
+
+    def note(self) -> str | None:
+        """What the latest addition noted."""
+        log = self._log()
+        return None if log is None else log.agg(F.max_by("note", F.when(F.col("note").isNotNull(), F.col("version")))).first()[0]
+
+    def _live(self) -> tuple[str | None, list[str]]:
+        """The latest base folder and the delta folders logged after it (at most ``compact_every``)."""
+        log = self._log()
+        if log is None:
+            return None, []
+        base_version = log.filter(F.col("kind") == "base").agg(F.max("version")).first()[0]
+        live = log if base_version is None else log.filter(F.col("version") >= base_version)
+        rows = live.select("version", "kind", "path").orderBy("version").collect()
+        base = next((r["path"] for r in rows if r["kind"] == "base"), None)
+        return base, [r["path"] for r in rows if r["kind"] == "delta"]
+
+    def current(self) -> DataFrame | None:
+        base_path, delta_paths = self._live()
+        if base_path is None and not delta_paths:
+            return None
+        if not delta_paths:
+            return self.spark.read.parquet(base_path)
+        deltas = self.spark.read.parquet(*delta_paths)
+        if base_path is None:
+            return deduplicate(deltas)
+        base = self.spark.read.parquet(base_path)
+        touched_ids = deltas.select("order_id").distinct()
+        untouched = base.join(touched_ids, "order_id", "left_anti")
+        touched = base.join(touched_ids, "order_id", "left_semi")
+        return untouched.unionByName(deduplicate(touched.unionByName(deltas)))
+
+    def write(self, rows: DataFrame, kind: str) -> str:
+        """Write rows to a fresh folder, which counts only once ``log`` names it."""
+        path = os.path.join(self.root, kind, uuid.uuid4().hex)
+        rows.write.mode("errorifexists").parquet(path)
+        return path
+
+    def log(self, path: str, kind: str, marks: list[str], note: str | None = None) -> None:
+        log = self._log()
+        version = 1 + (0 if log is None else log.agg(F.max("version")).first()[0])
+        self.spark.createDataFrame(
+            [(marks, version, kind, path, note)], "marks array<string>, version int, kind string, path string, note string"
+        ).write.mode("append").parquet(self.log_path)
+        if kind == "delta" and len(self._live()[1]) >= self.compact_every:
+            self.log(self.write(self.current(), "base"), "base", [])
