@@ -111,8 +111,3 @@ def rows_ahead(df: DataFrame, top: DataFrame, value: str) -> Column:
     for i, v in enumerate(found):
         ahead = F.when(F.col(value) == F.lit(v).cast(kind), counts.getField(f"n{i}")).otherwise(ahead)
     return ahead
-
-
-def percent_rank(behind: Column, n: Column) -> Column:
-    """Share of the other rows that lie behind, 0 for a single row."""
-    return F.when(n > 1, behind.cast("double") / (n - 1)).otherwise(F.lit(0.0))

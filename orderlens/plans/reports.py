@@ -7,7 +7,7 @@ channels, buyer types) or the first rows of a top-k report. No task ever sorts a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.exprs import (
@@ -22,7 +22,7 @@ from orderlens.functions.exprs import (
 )
 from orderlens.operators.joins import fixed
 from orderlens.operators.materialize import materialize
-from orderlens.operators.ranking import percent_rank, rows_ahead, rows_behind, top_k
+from orderlens.operators.ranking import rows_ahead, rows_behind, top_k
 from orderlens.operators.stats import scalar
 from orderlens.schemas import MONEY
 
@@ -297,6 +297,11 @@ def rolling_revenue(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     )
 
 
+def _share_behind(n: Column) -> Column:
+    """Percentage of the other ``n`` - 1 rows that lie behind, 0 for a single row."""
+    return F.coalesce(pct(F.col("__behind"), n - 1), F.lit(0.0))
+
+
 def order_ranking(fact: DataFrame, k: int = 100) -> DataFrame:
     """The largest delivered orders with their global percentile, rank within value tier and running count."""
     d = _delivered(fact).select("order_id", "customer_id", "revenue", "order_value_tier", "order_status")
@@ -307,7 +312,7 @@ def order_ranking(fact: DataFrame, k: int = 100) -> DataFrame:
     same = Window.partitionBy("revenue").orderBy("order_id")
     return top.withColumn("__behind", behind).select(
         "order_id", "customer_id", "revenue", "order_value_tier", "order_status",
-        round_half_away(percent_rank(F.col("__behind"), n) * 100, 2).alias("revenue_percentile"),
+        _share_behind(n).alias("revenue_percentile"),
         F.rank().over(in_tier).cast("int").alias("rank_within_tier"),
         (F.col("__behind") + F.row_number().over(same)).cast("long").alias("cumulative_order_count"),
     )
@@ -335,6 +340,6 @@ def customer_ranking(fact: DataFrame, customers: DataFrame, k: int = 50) -> Data
         "avg_order_value", "lifetime_gross_profit", "avg_review_score", "avg_discount_pct", "first_order",
         "last_order",
         F.dense_rank().over(Window.orderBy(F.col("lifetime_revenue").desc())).cast("int").alias("ltv_rank"),
-        round_half_away(percent_rank(F.col("__behind"), all_of.getField("n")) * 100, 2).alias("ltv_percentile"),
+        _share_behind(all_of.getField("n")).alias("ltv_percentile"),
         pct(cents("lifetime_revenue"), all_of.getField("c"), 4).alias("revenue_share_pct"),
     )

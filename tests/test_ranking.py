@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import quantiles
 from orderlens.operators.quantiles import grouped_quantiles, quantile_value, quantile_values, quantiles_of
-from orderlens.operators.ranking import percent_rank, rows_ahead, rows_behind, running_totals, top_k
+from orderlens.operators.ranking import rows_ahead, rows_behind, running_totals, top_k
 
 
 def _rows(n=500, seed=7):
@@ -40,12 +40,10 @@ def test_top_rows_know_how_many_rows_lie_behind_and_ahead(spark):
     df = spark.createDataFrame(_rows(), "id string, g string, v int, w double")
     w = Window.orderBy("v")
     want = {r["id"]: r for r in df.select(
-        "id", (F.rank().over(w) - 1).alias("behind"), (F.rank().over(Window.orderBy(F.col("v").desc())) - 1).alias("ahead"),
-        F.percent_rank().over(w).alias("share")).collect()}
+        "id", (F.rank().over(w) - 1).alias("behind"), (F.rank().over(Window.orderBy(F.col("v").desc())) - 1).alias("ahead")).collect()}
     for k in (1, 30, 500):  # the cut at 30 runs through equal values
         top = top_k(df, k, [F.col("v").desc(), F.col("id").asc()])
-        got = top.select("id", rows_behind(df, top, "v").alias("behind"), rows_ahead(df, top, "v").alias("ahead")).withColumn(
-            "share", percent_rank(F.col("behind"), F.lit(500))).collect()
+        got = top.select("id", rows_behind(df, top, "v").alias("behind"), rows_ahead(df, top, "v").alias("ahead")).collect()
         assert len(got) == k and all(r == want[r["id"]] for r in got)
 
 
