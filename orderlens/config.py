@@ -6,7 +6,7 @@ scattered through the code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 # Acquisition channels: (channel_id, channel_name, channel_type, cac, assignment weight).
