@@ -2,8 +2,8 @@
 
 Text becomes a template: numbers, names, and units behind numbers turn into typed placeholders. An item is found in a
 document if most of its windows of five template words occur there. Where windows hold placeholders, the document must
-use its own values consistently: one value of the item is always replaced by the same value. That catches a question
-that was re-parameterised, and not a text that only has the same form.
+use its own values consistently: a window counts if it keeps each value of the item or replaces it as most places of that
+copy do. That catches a question that was re-parameterised, and not a text that only has the same form.
 
 Documents are scanned once. A bitmap of the items' windows, of fixed size, drops nearly all of a document's windows in
 the scan; only the rest are joined with the items' windows.
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +45,11 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(block.hashes(*block.words()))
 
 
-def template_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def template_windows(texts: list[str], edges: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of every window with two literal words at least: its text, position, hash, and the values of its placeholders.
 
-    Values stand in a row of ``WORDS`` columns, 0 for literal words. Neighbouring placeholders of one type are one.
+    Values stand in a row of ``WORDS`` columns, 0 for literal words. Neighbouring placeholders of one type are one. Where
+    a text is quoted, its first and last placeholder may so join with words around it; without ``edges`` their value is 0.
     """
     block = Block(texts)
     lower = _lower()[block.codes]
@@ -56,11 +58,11 @@ def template_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     hashes = block.hashes(begin, end, lower)
     digits = np.append(0, np.cumsum(block.kinds == DIGIT))
     number = digits[end] > digits[begin]
-    unit = np.isin(hashes, _unit_hashes()) & np.append(False, number[:-1])
     # a name has an upper-case first letter that no sentence start explains
     solid = np.maximum.accumulate(np.where(block.kinds == SPACE, -1, np.arange(len(block.kinds))))
     before = np.where(begin > 0, solid[begin - 1], -1)
     inner = (before >= block.starts[text]) & ~np.isin(block.codes[before], [ord(c) for c in ".!?:\n\"“”«»"])
+    unit = np.isin(hashes, _unit_hashes()) & np.append(False, number[:-1]) & inner
     upper = lower != block.codes
     name = inner & upper[begin] & (end - begin > 1) & ~upper[np.minimum(begin + 1, len(upper) - 1)] & ~number
     kind = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], 0)
@@ -77,6 +79,8 @@ def template_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     word = np.minimum(word, max(len(kind) - 1, 0))
     literal = (inside & (kind[word] == 0)).sum(1) >= 2 if len(kind) else np.zeros(0, bool)
     values = np.where(inside & (kind[word] > 0), value[word], 0) if len(kind) else np.zeros((0, WORDS), np.uint64)
+    if not edges:
+        values[(word == first[owner][:, None]) | (word == first[owner + 1][:, None] - 1)] = 0
     return owner[literal], at[literal], windows[literal], values[literal]
 
 
@@ -88,7 +92,7 @@ def _windows(rows: DataFrame, known: np.ndarray | None) -> DataFrame:
         for batch in batches:
             texts, keys = batch.column("text").to_pylist(), batch.column("key")
             for a, b in blocks(texts):
-                owner, at, window, values = template_windows(texts[a:b])
+                owner, at, window, values = template_windows(texts[a:b], edges=shared.value is not None)
                 if shared.value is not None:
                     keep = shared.value[window >> np.uint64(64 - _FILTER_BITS)]
                     owner, at, window, values = owner[keep], at[keep], window[keep], values[keep]
@@ -103,6 +107,29 @@ def _windows(rows: DataFrame, known: np.ndarray | None) -> DataFrame:
     return rows.mapInArrow(run, _WINDOWS)
 
 
+def _consistent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each copy whose values are the item's own, or replace them as most places of the copy do."""
+    for batch in batches:
+        windows = batch.column("windows")
+        copy = np.repeat(np.arange(len(batch)), pc.list_value_length(windows).to_numpy(zero_copy_only=False))
+        windows = windows.flatten()
+        pairs = windows.field("pairs")
+        window = np.repeat(np.arange(len(windows)), pc.list_value_length(pairs).to_numpy(zero_copy_only=False))
+        word, old, new = (pairs.flatten().field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(3))
+        keep = np.ones(len(windows), bool)
+        if len(window):
+            swaps, swap = np.unique(np.stack([copy[window], old, new]), axis=1, return_inverse=True)
+            swap = swap.reshape(-1)
+            places = np.bincount(np.unique(np.stack([swap, word]), axis=1)[0])  # a word stands in several windows
+            good = swaps[1] == swaps[2]
+            order = np.lexsort((~good, -places, swaps[1], swaps[0]))
+            good[order[np.unique(swaps[:2, order], axis=1, return_index=True)[1]]] = True
+            keep[window[~good[swap]]] = False
+        rows = pa.array(copy[keep])
+        found = [batch.column("key").take(rows), batch.column("item").take(rows), windows.field("item_at").filter(pa.array(keep))]
+        yield pa.RecordBatch.from_arrays(found, ["key", "item", "item_at"])
+
+
 def find_items(
     docs: DataFrame,
     items: DataFrame,
@@ -128,14 +155,13 @@ def find_items(
     known[[r[0] for r in asked.select(bucket).distinct().collect()]] = True  # as many rows as the bitmap has bits at most
 
     hits = _windows(keyed(docs, id_column), known).join(asked, "window")
-    slots = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
+    words = F.sequence("item_at", F.col("item_at") + WORDS - 1).alias("word")
+    pairs = F.filter(F.arrays_zip(words, "item_slots", "slots"), lambda x: x["item_slots"] != 0).alias("pairs")
     # windows of one copy have the same distance between the two positions
-    copies = hits.groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("distance")).agg(
-        F.collect_set("item_at").alias("matched"),
-        F.array_distinct(F.flatten(F.collect_set(F.when(F.size("slots") > 0, slots)))).alias("pairs"),
-    )
-    consistent = copies.filter(F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
-    found = consistent.select("key", "item", F.explode("matched").alias("item_at")).groupBy("key", "item")
+    copies = hits.select("key", "item", (F.col("at") - F.col("item_at")).alias("distance"), "item_at", pairs)
+    copies = copies.groupBy("key", "item", "distance").agg(F.collect_set(F.struct("item_at", "pairs")).alias("windows"))
+    kept = copies.select("key", "item", "windows").mapInArrow(_consistent, "key long, item long, item_at int")
+    found = kept.groupBy("key", "item")
     sizes = asked.groupBy("item").agg(F.countDistinct("item_at").alias("size"))
     return (
         found.agg(F.countDistinct("item_at").alias("n"))

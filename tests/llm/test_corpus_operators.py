@@ -127,6 +127,21 @@ def test_changed_values_of_a_benchmark_item_must_be_consistent(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.find_items(_docs(spark, docs), items).collect()] == [(0, 1)]
 
 
+def _found(spark, docs, *texts):
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.found for r in decontamination.find_items(_docs(spark, docs), items).collect()}
+
+
+def test_words_around_a_benchmark_item_and_one_edited_value_do_not_hide_it(spark):
+    wall = "12 workers build a wall of stone in nine days. How long does the same wall take half of the 12 workers"
+    trip = "The bus to the old harbour was late again, so the driver of the bus asked Maria to wait there for Maria"
+    edited = ("A shop sells 12 red pens on the first day and then closes early because of the heavy rain outside. On the next "
+              "day it sells the same 12 pens again, and all of the customers are very happy about their new pens")
+    docs = ["Exercise 3. " + wall + " 7 of them?", "Then: " + trip + " Lopez and the others.", edited.replace("12", "13", 1)]
+    assert _found(spark, docs, wall, trip) == {(0, 0): 1.0, (1, 1): 1.0}
+    assert set(_found(spark, docs, edited)) == {(2, 0)}
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(6000, 16))
