@@ -3,7 +3,8 @@
 Text becomes a template: numbers, names, and units behind numbers turn into typed placeholders. An item is found in a
 document if most of its windows of five template words occur there. Where windows hold placeholders, the document must
 use its own values consistently: a window counts if it keeps each value of the item or replaces it as most places of that
-copy do. That catches a question that was re-parameterised, and not a text that only has the same form.
+copy do. That catches a question that was re-parameterised, and not a text that only has the same form. A capitalised word at the start of a sentence may
+be a name or not, so its windows are looked up both ways.
 
 Documents are scanned once. A bitmap of the items' windows, of fixed size, drops nearly all of a document's windows in
 the scan; only the rest are joined with the items' windows.
@@ -30,6 +31,8 @@ UNITS = (
 ).split()
 _FILTER_BITS = 22
 _NUMBER, _UNIT, _NAME = 1, 2, 3
+#: Places in a window that have a value: all, then the first and the last again.
+_PLACES = (*range(WORDS), 0, WORDS - 1)
 _WINDOWS = "key long, at int, window long, slots array<long>"
 
 
@@ -45,11 +48,13 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(block.hashes(*block.words()))
 
 
-def template_windows(texts: list[str], edges: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def template_windows(texts: list[str], quoted: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of every window with two literal words at least: its text, position, hash, and the values of its placeholders.
 
-    Values stand in a row of ``WORDS`` columns, 0 for literal words. Neighbouring placeholders of one type are one. Where
-    a text is quoted, its first and last placeholder may so join with words around it; without ``edges`` their value is 0.
+    Windows with a capitalised sentence start come twice, with that word as it is and as a name. Neighbouring placeholders
+    of one type are one. Values stand in a row with a column for each of ``_PLACES``, 0 for literal words; the last two hold
+    only the last word of the first placeholder and the first word of the last. Where a text is quoted, its outermost
+    placeholders may join with words around it, so with ``quoted`` these two columns replace the whole values there.
     """
     block = Block(texts)
     lower = _lower()[block.codes]
@@ -64,24 +69,33 @@ def template_windows(texts: list[str], edges: bool = True) -> tuple[np.ndarray,
     inner = (before >= block.starts[text]) & ~np.isin(block.codes[before], [ord(c) for c in ".!?:\n\"“”«»"])
     unit = np.isin(hashes, _unit_hashes()) & np.append(False, number[:-1]) & inner
     upper = lower != block.codes
-    name = inner & upper[begin] & (end - begin > 1) & ~upper[np.minimum(begin + 1, len(upper) - 1)] & ~number
-    kind = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], 0)
+    capital = upper[begin] & (end - begin > 1) & ~upper[np.minimum(begin + 1, len(upper) - 1)] & ~number
+    kind = np.select([number, unit, inner & capital], [_NUMBER, _UNIT, _NAME], 0)
 
     new = np.append(True, (kind[1:] != kind[:-1]) | (kind[1:] == 0) | (text[1:] != text[:-1]))[: len(kind)]
+    head, tail = hashes[new], hashes[np.append(new[1:], True)[: len(new)]]
     kind, text, begin, end = kind[new], text[new], begin[new], end[np.append(new[1:], True)[: len(new)]]
+    named = np.where((kind == 0) & capital[new], _NAME, kind)
     value = block.hashes(begin, end, lower)
     first = np.searchsorted(text, np.arange(len(texts) + 1))
-    windows, made = shingles(np.where(kind > 0, kind.astype(np.uint64), value), first, WORDS)
-    owner = np.repeat(np.arange(len(texts)), made)
-    at = np.arange(len(windows)) - np.repeat(np.cumsum(made) - made, made)
-    word = (first[owner] + at)[:, None] + np.arange(WORDS)
-    inside = word < first[owner + 1][:, None]
-    word = np.minimum(word, max(len(kind) - 1, 0))
-    literal = (inside & (kind[word] == 0)).sum(1) >= 2 if len(kind) else np.zeros(0, bool)
-    values = np.where(inside & (kind[word] > 0), value[word], 0) if len(kind) else np.zeros((0, WORDS), np.uint64)
-    if not edges:
-        values[(word == first[owner][:, None]) | (word == first[owner + 1][:, None] - 1)] = 0
-    return owner[literal], at[literal], windows[literal], values[literal]
+    found = []
+    for kinds in (kind, named):
+        windows, made = shingles(np.where(kinds > 0, kinds.astype(np.uint64), value), first, WORDS)
+        owner = np.repeat(np.arange(len(texts)), made)
+        at = np.arange(len(windows)) - np.repeat(np.cumsum(made) - made, made)
+        word = (first[owner] + at)[:, None] + np.arange(WORDS)
+        inside = word < first[owner + 1][:, None]
+        word = np.minimum(word, max(len(kinds) - 1, 0))
+        slot = inside & (kinds[word] > 0)
+        keep = (inside & ~slot).sum(1) >= 2
+        if kinds is named:
+            keep &= (slot & (kind[word] == 0)).any(1)
+        values = np.column_stack([value[word], tail[word[:, 0]], head[word[:, -1]]]) * slot[:, _PLACES]
+        if quoted:
+            opens, closes = at == 0, at + WORDS == np.diff(first)[owner]
+            values[opens, 0] = values[~opens, WORDS] = values[closes, WORDS - 1] = values[~closes, WORDS + 1] = 0
+        found.append((owner[keep], at[keep], windows[keep], values[keep]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _windows(rows: DataFrame, known: np.ndarray | None) -> DataFrame:
@@ -92,12 +106,12 @@ def _windows(rows: DataFrame, known: np.ndarray | None) -> DataFrame:
         for batch in batches:
             texts, keys = batch.column("text").to_pylist(), batch.column("key")
             for a, b in blocks(texts):
-                owner, at, window, values = template_windows(texts[a:b], edges=shared.value is not None)
+                owner, at, window, values = template_windows(texts[a:b], quoted=shared.value is None)
                 if shared.value is not None:
                     keep = shared.value[window >> np.uint64(64 - _FILTER_BITS)]
                     owner, at, window, values = owner[keep], at[keep], window[keep], values[keep]
                 slots = values.any(1)
-                offsets = pa.array(np.append(0, np.cumsum(slots) * WORDS), pa.int32())
+                offsets = pa.array(np.append(0, np.cumsum(slots) * len(_PLACES)), pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pa.array(values[slots].reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [keys.take(pa.array(owner + a)), pa.array(at.astype(np.int32)), pa.array(window.view(np.int64)), lists],
@@ -155,7 +169,7 @@ def find_items(
     known[[r[0] for r in asked.select(bucket).distinct().collect()]] = True  # as many rows as the bitmap has bits at most
 
     hits = _windows(keyed(docs, id_column), known).join(asked, "window")
-    words = F.sequence("item_at", F.col("item_at") + WORDS - 1).alias("word")
+    words = F.array(*[F.col("item_at") + k for k in _PLACES]).alias("word")
     pairs = F.filter(F.arrays_zip(words, "item_slots", "slots"), lambda x: x["item_slots"] != 0).alias("pairs")
     # windows of one copy have the same distance between the two positions
     copies = hits.select("key", "item", (F.col("at") - F.col("item_at")).alias("distance"), "item_at", pairs)

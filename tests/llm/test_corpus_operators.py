@@ -142,6 +142,13 @@ def test_words_around_a_benchmark_item_and_one_edited_value_do_not_hide_it(spark
     assert set(_found(spark, docs, edited)) == {(2, 0)}
 
 
+def test_renamed_people_at_sentence_starts_do_not_hide_a_benchmark_item(spark):
+    item = "{0} has {1} apples. {0} buys {2} more apples. How many apples does {0} have?"
+    asked = item.format("Alice", 5, 3)
+    docs = [item.format("Bob", 7, 4), "So: " + asked.lower(), "Bob has 7 apples. Tom buys 4 more apples. How many apples does Eve have?"]
+    assert _found(spark, docs, asked).keys() == {(0, 0), (1, 0)}
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(6000, 16))
