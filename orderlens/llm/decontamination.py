@@ -4,7 +4,8 @@ Text becomes a template: numbers, names, and units behind numbers turn into type
 document if most of its windows of five template words occur there. Where windows hold placeholders, the document must
 use its own values consistently: a window counts if it keeps each value of the item or replaces it as most places of that
 copy do. That catches a question that was re-parameterised, and not a text that only has the same form. A capitalised word at the start of a sentence may
-be a name or not, so its windows are looked up both ways.
+be a name or not, so its windows are looked up both ways. Items too short for two such windows are also looked up word for
+word, at their own length and with their own values.
 
 Documents are scanned once. A bitmap of the items' windows, of fixed size, drops nearly all of a document's windows in
 the scan; only the rest are joined with the items' windows.
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import DIGIT, SPACE, Block, blocks, shingles
+from orderlens.llm.words import DIGIT, SPACE, Block, blocks, run_hashes, shingles
 
 WORDS = 5
 UNITS = (
@@ -29,11 +30,13 @@ UNITS = (
     "litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years "
     "percent degree degrees dollar dollars cent cents euro euros"
 ).split()
+#: Between two words these change what is asked, as other punctuation doesn't.
+SIGNS = "+-*/=<>^%×÷−·±≤≥≠"
 _FILTER_BITS = 22
 _NUMBER, _UNIT, _NAME = 1, 2, 3
 #: Places in a window that have a value: all, then the first and the last again.
 _PLACES = (*range(WORDS), 0, WORDS - 1)
-_WINDOWS = "key long, at int, window long, slots array<long>"
+_WINDOWS = "key long, at int, window long, slots array<long>, length int"
 
 
 @functools.cache
@@ -98,8 +101,44 @@ def template_windows(texts: list[str], quoted: bool = False) -> tuple[np.ndarray
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _windows(rows: DataFrame, known: np.ndarray | None) -> DataFrame:
-    """The template windows of ``rows`` (key, text): all, or those whose bucket is ``known``."""
+@functools.cache
+def _signs() -> np.ndarray:
+    return np.isin(np.arange(0x110000), [ord(c) for c in SIGNS])
+
+
+def exact_runs(texts: list[str], lengths: list[int] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every run of so many words and signs in a row: its text, position, hash and length.
+
+    Without ``lengths``, each text is one run; a text of a single word has none.
+    """
+    block = Block(texts)
+    begin, end = block.words()
+    # a sign has spaces on both sides or on none, unlike bullets, markup and dashes at a word's edge
+    sign = np.flatnonzero(_signs()[block.codes])
+    before, after = np.maximum(sign - 1, 0), sign + 1  # a space ends the block
+    space = block.kinds == SPACE
+    sign = sign[(space[before] == space[after]) & ~_signs()[block.codes[before]] & ~_signs()[block.codes[after]]]
+    order = np.argsort(np.append(begin, sign), kind="stable")
+    begin, end = np.append(begin, sign)[order], np.append(end, sign + 1)[order]
+    words = block.hashes(begin, end, _lower()[block.codes])
+    first = block.by_text(begin)
+    if lengths is None:
+        owner = np.flatnonzero(np.diff(first) > 1)
+        starts, stops = first[owner], first[owner + 1]
+    else:
+        last = np.repeat(first[1:], np.diff(first))
+        every = np.arange(len(words))
+        runs = [every[every + n <= last] for n in lengths]
+        starts, stops = np.concatenate(runs), np.concatenate([r + n for r, n in zip(runs, lengths)])
+        owner = np.searchsorted(first, starts, "right") - 1
+    return owner, starts - first[owner], run_hashes(words, starts, stops), stops - starts
+
+
+def _windows(rows: DataFrame, known: np.ndarray | None, lengths: list[int] | None = None) -> DataFrame:
+    """The template windows and exact runs of ``rows`` (key, text): those of items, or those whose bucket is ``known``.
+
+    An item with fewer than two template windows has one exact run, as another form of its first window.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,15 +146,25 @@ def _windows(rows: DataFrame, known: np.ndarray | None) -> DataFrame:
             texts, keys = batch.column("text").to_pylist(), batch.column("key")
             for a, b in blocks(texts):
                 owner, at, window, values = template_windows(texts[a:b], quoted=shared.value is None)
+                length = np.zeros(len(owner), np.int64)
+                if shared.value is None or lengths:
+                    exact = exact_runs(texts[a:b], lengths)
+                    if shared.value is None:
+                        short = ~np.isin(exact[0], owner[at > 0])
+                        exact = [x[short] for x in exact]
+                        exact[1] = np.zeros_like(exact[1])
+                    owner, at, window, length = map(np.append, (owner, at, window, length), exact)
+                    values = np.append(values, np.zeros((len(exact[0]), len(_PLACES)), np.uint64), 0)
                 if shared.value is not None:
                     keep = shared.value[window >> np.uint64(64 - _FILTER_BITS)]
-                    owner, at, window, values = owner[keep], at[keep], window[keep], values[keep]
+                    owner, at, window, values, length = owner[keep], at[keep], window[keep], values[keep], length[keep]
                 slots = values.any(1)
                 offsets = pa.array(np.append(0, np.cumsum(slots) * len(_PLACES)), pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pa.array(values[slots].reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [keys.take(pa.array(owner + a)), pa.array(at.astype(np.int32)), pa.array(window.view(np.int64)), lists],
-                    ["key", "at", "window", "slots"],
+                    [keys.take(pa.array(owner + a)), pa.array(at.astype(np.int32)), pa.array(window.view(np.int64)), lists,
+                     pa.array(length.astype(np.int32))],
+                    ["key", "at", "window", "slots", "length"],
                 )
 
     return rows.mapInArrow(run, _WINDOWS)
@@ -154,21 +203,23 @@ def find_items(
 ) -> DataFrame:
     """Pairs of a document and an item found in it: both ids and ``found``, the share of the item's windows.
 
-    An item with fewer than five template words matches only a text that is as short. Null and empty texts, rows without
-    an id, and items without two literal words in a row of five match nothing. Repeated ids count as one text. Other
+    An item with fewer than five template words is found in any text that holds its very words, and with other values only
+    in a text that is as short. Null and empty texts, rows without an id, and items of a single word match nothing. Repeated ids count as one text. Other
     columns are not read.
     """
     keyed = lambda table, key: table.select(F.col(key).cast("long").alias("key"), F.col(text_column).alias("text")).filter(
         "key is not null and text is not null"
     )
     asked = _windows(keyed(items, item_column), None).select(
-        F.col("key").alias("item"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")
+        F.col("key").alias("item"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"), "length"
     )
     bucket = F.shiftrightunsigned("window", 64 - _FILTER_BITS)
     known = np.zeros(1 << _FILTER_BITS, bool)
-    known[[r[0] for r in asked.select(bucket).distinct().collect()]] = True  # as many rows as the bitmap has bits at most
+    buckets = asked.select(bucket, "length").distinct().collect()  # about as many rows as the bitmap has bits at most
+    known[[r[0] for r in buckets]] = True
+    lengths = sorted({r["length"] for r in buckets} - {0})
 
-    hits = _windows(keyed(docs, id_column), known).join(asked, "window")
+    hits = _windows(keyed(docs, id_column), known, lengths).join(asked, ["window", "length"])
     words = F.array(*[F.col("item_at") + k for k in _PLACES]).alias("word")
     pairs = F.filter(F.arrays_zip(words, "item_slots", "slots"), lambda x: x["item_slots"] != 0).alias("pairs")
     # windows of one copy have the same distance between the two positions

@@ -111,6 +111,13 @@ class Block:
         return np.searchsorted(begin, self.starts)
 
 
+def run_hashes(words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each run of word hashes, from ``begin`` up to ``end``, at the same cost for any length."""
+    up, down = _powers(len(words))
+    sums = np.append(np.uint64(0), np.cumsum(words * up[: len(words)]))
+    return mix((sums[end] - sums[begin]) * down[begin], 5)
+
+
 def shingles(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``size`` words in a row within a text, and how many each text has.
 

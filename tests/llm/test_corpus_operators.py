@@ -149,6 +149,12 @@ def test_renamed_people_at_sentence_starts_do_not_hide_a_benchmark_item(spark):
     assert _found(spark, docs, asked).keys() == {(0, 0), (1, 0)}
 
 
+def test_short_benchmark_items_are_found_inside_longer_documents(spark):
+    around = "Some pupils were asked: {} They all knew the answer at once, and the lesson went on."
+    docs = [around.format(x) for x in ("What is 12 + 30?", "What is 12 + 31?", "What is 12 - 30?", "Who wrote **Hamlet**?")]
+    assert _found(spark, docs, "What is 12 + 30?", "Who wrote Hamlet?", "once") == {(0, 0): 1.0, (3, 1): 1.0}
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(6000, 16))
