@@ -147,7 +147,7 @@ def nearest_neighbours(
     kind = "array<double>"
     placed = rows.mapInArrow(place, f"curve int, place long, id long, vector {kind}, asks boolean")
 
-    # segments of about equal size in each ordering; equal places are dealt out further by id
+    # segments of about equal size in each ordering, but for equal places, which stay together
     segments = max(16, -(-common["n"] // CELL_ROWS))
     steps = [i / segments for i in range(1, segments)]
     cuts = placed.groupBy("curve").agg(F.percentile_approx("place", steps, 20 * segments).alias("cuts"))
@@ -157,14 +157,20 @@ def nearest_neighbours(
     reach = max(1, round(min(1, max(window, 2 * least / common["n"])) * segments / 2))
     first = F.greatest(F.lit(0), F.least(F.col("segment") - reach, F.lit(segments - 1 - 2 * reach)))
     last = F.least(F.lit(segments - 1), F.greatest(F.col("segment") + reach, F.lit(2 * reach)))
-    shares = max(1, -(-(common["q"] or 0) // CELL_ROWS))  # of the queries
-    spread = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
-    parts = 4  # of each segment
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    row_cells = placed.select("curve", "segment", spread(parts, 1).alias("part"), every(shares).alias("share"), "id", "vector")
+    shares = F.lit(max(1, -(-(common["q"] or 0) // CELL_ROWS)))  # of the queries
+    spread = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), n).cast("int")
+    # rows of a segment are dealt out by id, into more parts where many places are equal
+    parts = F.greatest(F.lit(4), F.ceil(4 * F.count(F.lit(1)) / CELL_ROWS)).cast("int").alias("parts")
+    parts = F.broadcast(placed.groupBy("curve", "segment").agg(parts))
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    row_cells = placed.join(parts, ["curve", "segment"]).select(
+        "curve", "segment", spread(F.col("parts"), 1).alias("part"), every(shares).alias("share"), "id", "vector"
+    )
     around = F.explode(F.sequence(first, last)).alias("segment")
     query_cells = placed.filter("asks").select("curve", around, spread(shares, 2).alias("share"), "id", "vector")
-    query_cells = query_cells.select("curve", "segment", every(parts).alias("part"), "share", "id", "vector")
+    query_cells = query_cells.join(parts, ["curve", "segment"]).select(
+        "curve", "segment", every(F.col("parts")).alias("part"), "share", "id", "vector"
+    )
     cells = row_cells.withColumn("asks", F.lit(False)).union(query_cells.withColumn("asks", F.lit(True)))
 
     def meet(cell: pa.Table) -> pa.Table:

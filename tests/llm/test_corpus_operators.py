@@ -171,6 +171,23 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert total == 300 and hits / total >= 0.9
 
 
+def test_many_equal_vectors_do_not_meet_in_one_task(spark, monkeypatch):
+    search = neighbours.nearest
+
+    def bounded(queries, rows, k):
+        assert len(rows[0]) <= 500
+        return search(queries, rows, k)
+
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 500)
+    monkeypatch.setattr(neighbours, "nearest", bounded)
+    vectors = np.random.default_rng(5).normal(size=(6000, 8))
+    vectors[:3000] = vectors[0]
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows, F.col("vec_id").isin(7, 5000)).toPandas()
+    assert found[found.query_id == 7].sort_values("rank").vec_id.tolist() == [0, 1, 2, 3, 4, 5, 6, 8, 9, 10]
+    assert len(found) == 20
+
+
 @pytest.mark.parametrize("model, label", [(toxicity.toxicity, "toxic"), (quality.quality, "quality")])
 def test_classifiers_on_held_out_labels(spark, data_root, model, label):
     read = lambda name: spark.read.parquet(os.path.join(data_root, "sf0.1", f"{name}.parquet"))
