@@ -227,7 +227,8 @@ def near_copies(
     """One row per document: its id and ``class_id``, the smallest id of its class.
 
     Two documents are in one class if their texts are equal or a chain of similar texts leads from one to the other. A
-    text of fewer than five words has one shingle of all its words. Texts without words, and null texts, each stay alone.
+    text of fewer than five words has one shingle of all its words. Texts without words, such as rules and emoji, are only
+    in one class if they are equal. Empty and null texts each stay alone.
     Rows without an id are left out, and an id that stands on several rows has a row for each. Other columns are not read.
     """
     spark = docs.sparkSession
@@ -258,6 +259,8 @@ def near_copies(
 
     classes = firsts.join(parts, "id", "left").select("copy", F.coalesce("part", "id").alias("class"))
     named = drawn.select("id", "copy").join(classes, "copy").select("id", "class")
-    alone = texts.select("id", F.coalesce(F.md5("text"), F.lit("")).alias("copy"))
-    rest = alone.join(drawn.select("id", "copy"), ["id", "copy"], "left_anti").select("id", F.col("id").alias("class"))
+    hashed = texts.select("id", F.md5(F.nullif("text", F.lit(""))).alias("copy"))
+    rest = materialize(hashed.join(drawn.select("id", "copy"), ["id", "copy"], "left_anti"))
+    equal = rest.filter("copy is not null").groupBy("copy").agg(F.min("id").alias("class"))
+    rest = rest.join(equal, "copy", "left").select("id", F.coalesce("class", "id").alias("class"))
     return named.union(rest).select(F.col("id").alias(id_column), F.col("class").alias("class_id"))

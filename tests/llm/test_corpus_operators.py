@@ -110,6 +110,12 @@ def test_near_copies_form_classes_and_others_do_not(spark):
     assert near_copies.near_copies(_docs(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_equal_texts_without_words_are_copies(spark):
+    texts = ["* * *", "😀", "* * *", "", "", None, None, "😀", "* *", "* * *"]
+    got = {r.doc_id: r.class_id for r in near_copies.near_copies(_docs(spark, texts)).collect()}
+    assert [got[k] for k in range(len(texts))] == [0, 1, 0, 3, 4, 5, 6, 1, 8, 0]
+
+
 def test_both_similarities_agree():
     draw, idf = random.Random(1), np.linspace(0.9, 1, 1 << 18).astype(np.float32)
     base = _prose(draw, 80)
