@@ -1,4 +1,4 @@
-"""From raw documents to training tokens: filter, remove copies and benchmark items, then encode.
+"""From raw documents to training tokens: filter, remove copies and benchmark items, then encode and decode.
 
 Each stage takes the session, the documents its predecessor kept, and the folder of the tables, and returns what it
 keeps. ``run`` writes every stage's result as Parquet in the session's checkpoint folder and reads it back, so a lost
@@ -51,8 +51,9 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token ids of every document, and the text they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
 
 
 STAGES = [
@@ -65,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of the documents that pass every stage."""
+    """Token ids and decoded text of the documents that pass every stage."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, folder))

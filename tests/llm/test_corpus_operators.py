@@ -214,3 +214,10 @@ def test_the_pipeline_drops_what_it_should(spark, data_root):
     for _, stage in corpus_pipeline.STAGES[2:4]:
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and 0.85 * docs.count() < kept.count() < docs.count()
+
+
+def test_the_pipeline_ends_with_ids_and_the_text_they_decode_to(spark):
+    import corpus_pipeline
+
+    row = corpus_pipeline.to_tokens(spark, _docs(spark, ["Some words, and 12 more."]), "").first()
+    assert row.ids and row.decoded == Tokenizer.from_file(WORDS).decode(row.ids, skip_special_tokens=False)
