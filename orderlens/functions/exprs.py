@@ -11,13 +11,16 @@ chosen to be reproducible in any SQL engine:
 
 from __future__ import annotations
 
+import unicodedata
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderlens.schemas import MONEY
 
+WHITE_SPACE = " \t\n\r\f\v"
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
@@ -27,10 +30,28 @@ def col(c: str | Column) -> Column:
 
 def parse_ts(c: str | Column) -> Column:
     """Zone-less timestamp from text written ``YYYY-MM-DD HH:MM:SS`` after trimming; anything else is NULL."""
-    t = F.btrim(col(c), F.lit(" \t\n\r\f\v"))
+    t = F.btrim(col(c), F.lit(WHITE_SPACE))
     return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
+@cache
+def _accented() -> tuple[str, str]:
+    """Lower-case letters that are a base letter with accents, and their base letters."""
+    plain = {}
+    for code in range(0xC0, 0x2000):
+        letter = chr(code)
+        base = [c for c in unicodedata.normalize("NFD", letter) if not unicodedata.combining(c)]
+        if letter == letter.lower() and len(base) == 1 and base[0] != letter:
+            plain[letter] = base[0]
+    return "".join(plain), "".join(plain.values())
+
+
+def place_name(c: str | Column) -> Column:
+    """A place's name in lower case, without accents and outer white space."""
+    lower = F.lower(F.btrim(col(c), F.lit(WHITE_SPACE)))
+    return F.regexp_replace(F.translate(lower, *_accented()), r"\p{M}+", "")
+
+
 def money(c: str | Column) -> Column:
     return col(c).cast(MONEY)
 

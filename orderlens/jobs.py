@@ -10,18 +10,37 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, Settings
-from orderlens.operators.materialize import checkpoint_dir
+from orderlens.operators.materialize import checkpoint_dir, materialize
 from orderlens.plans import churn as churn_plan
-from orderlens.plans import audit, cleaning, clv, cohorts, customers, dashboard, evaluation, leakage, reports, star
+from orderlens.plans import (
+    audit,
+    cleaning,
+    clv,
+    cohorts,
+    customers,
+    dashboard,
+    demand,
+    evaluation,
+    leakage,
+    persons,
+    products,
+    quarantine,
+    reports,
+    reviews,
+    sellers,
+    star,
+)
 from orderlens.plans.warehouse import TABLES, Warehouse, warehouse
 from orderlens.schemas import RAW_TABLES
 from orderlens.sources import raw as raw_source
-from orderlens.sources.tables import export_csv, read_table, write_table
+from orderlens.sources.tables import describe_csv, export_csv, read_table, write_table
 from orderlens.streaming.incremental import refresh_in_batches
 from orderlens.streaming.order_stream import run_order_stream
 
@@ -279,7 +298,7 @@ REPORTS = (
 )
 
 
-def _save(spark, df: DataFrame, root: str, name: str, csv: bool) -> tuple[str, str, int]:
+def _save(spark, df: DataFrame, root: str, name: str, csv: bool = False) -> tuple[str, str, int]:
     """Write a result under its name, and a CSV copy beside it if wanted; returns name, path and row count."""
     path = write_table(df, root, name)
     stored = spark.read.parquet(path)
@@ -298,25 +317,72 @@ def report_suite_run(spark, raw_dir, out_dir: str | None = None, csv: bool = Fal
     return spark.createDataFrame(rows, SAVED)
 
 
-def sql_run(spark, raw_dir, queries: dict[str, str], out_dir: str | None = None, csv: bool = False,
-            s: Settings = DEFAULT):
-    """Run one's own SQL on the warehouse, save each result under its query's name, and list what was written.
+class SqlTextError(ValueError):
+    """One of the caller's SQL texts failed; the message names it."""
+
+
+def _each_result(spark, raw_dir, texts: dict[str, str], s: Settings, save) -> list:
+    """``save(name, result)`` for each SQL text. The texts name tables of ``plans.warehouse.TABLES``, in any case.
 
-    ``queries`` maps a name to SQL text; ``sql_files`` reads it from files. The text names the tables of
-    ``plans.warehouse.TABLES``; only those it names are built. They are temporary views while the queries run.
+    Only the tables that they name are built. They are temporary views while the texts run.
     """
-    wh, root = _wh(spark, raw_dir, s), run_folder(spark, out_dir)
-    named = [t for t in TABLES if any(re.search(rf"\b{t}\b", text, re.IGNORECASE) for text in queries.values())]
+    wh = _wh(spark, raw_dir, s)
+    named = [t for t in TABLES if any(re.search(rf"\b{t}\b", text, re.IGNORECASE) for text in texts.values())]
     for table in named:
         wh.table(table).createOrReplaceTempView(table)
+    done = []
     try:
-        rows = [_save(spark, spark.sql(text), root, name, csv) for name, text in queries.items()]
+        for name, text in texts.items():
+            try:
+                done.append(save(name, spark.sql(text)))
+            except PySparkException as failure:
+                raise SqlTextError(f"SQL text {name!r} failed: {failure}") from failure
     finally:
         for table in named:
             spark.catalog.dropTempView(table)
+    return done
+
+
+def sql_run(spark, raw_dir, queries: dict[str, str], out_dir: str | None = None, csv: bool = False,
+            s: Settings = DEFAULT):
+    """Run one's own SQL on the warehouse, save each result as a table under its name, and list what was written.
+
+    ``queries`` maps a name to SQL text; ``sql_files`` reads it from files.
+    """
+    root = run_folder(spark, out_dir)
+    rows = _each_result(spark, raw_dir, queries, s, lambda name, df: _save(spark, df, root, name, csv))
     return spark.createDataFrame(rows, SAVED)
 
 
+WORKBOOK = {
+    "statuses": "SELECT order_status, COUNT(*) AS orders FROM fact_orders GROUP BY order_status",
+    "cities": "SELECT city, COUNT(*) AS accounts FROM dim_customers_clean GROUP BY city",
+    "categories": """SELECT p.category_english, SUM(f.revenue) AS revenue
+        FROM fact_orders_clean f LEFT JOIN dim_products_clean p ON f.product_id = p.product_id
+        GROUP BY p.category_english""",
+}
+
+
+def sql_workbook_run(spark, raw_dir, queries: dict[str, str] | list[str] | None = None, out_dir: str | None = None,
+                     s: Settings = DEFAULT):
+    """Run one's own SQL on the warehouse, save each result as ``<name>.csv`` and describe the saved files.
+
+    ``queries`` maps names to SQL texts or lists paths of .sql files. The result has one row per file and column: the
+    column's place, the file's rows, and how many values are filled and distinct, read back from the file. NULL is
+    saved as an empty field.
+    """
+    texts = WORKBOOK if queries is None else queries if isinstance(queries, dict) else sql_files(spark, queries)
+    root = run_folder(spark, out_dir)
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        path = export_csv(df, os.path.join(root, f"{name}.csv"))
+        return describe_csv(spark, path, df.columns).withColumn("result", F.lit(name))
+
+    described = _each_result(spark, raw_dir, texts, s, save)
+    return reduce(DataFrame.unionByName, described).select(
+        "result", "column_name", "position", "row_count", "filled", "distinct_filled")
+
+
 def sql_files(spark, paths: list[str]) -> dict[str, str]:
     """The text of SQL files by file name without its ending, for ``sql_run``."""
     return {os.path.splitext(os.path.basename(p))[0]: spark.read.text(p, wholetext=True).first()[0].rstrip().rstrip(";")
@@ -413,17 +479,32 @@ def leakage_details(spark, raw_dir, s: Settings = DEFAULT):
 
 
 def revenue_composition(spark, raw_dir, s: Settings = DEFAULT):
-    return leakage.revenue_composition(_lo(spark, raw_dir, s), s)
+    return leakage.revenue_composition(_wh(spark, raw_dir, s).leakage_summary)
 
 
 def revenue_leakage_run(spark, raw_dir, out_dir: str | None = None, s: Settings = DEFAULT):
     """Per-source summary; writes flagged orders by source, the per-product pricing table and the summary."""
-    lo = _lo(spark, raw_dir, s)
+    wh = _wh(spark, raw_dir, s)
     root = run_folder(spark, out_dir)
-    write_table(leakage.leakage_details(lo, s), root, "leakage_details", partition_by=["source"])
-    pricing = spark.read.parquet(write_table(leakage.pricing_anomalies(lo, s), root, "pricing_anomalies"))
-    path = write_table(leakage.leakage_summary(lo, s, pricing), root, "leakage_summary")
-    return spark.read.parquet(path)
+    write_table(leakage.leakage_details(wh.leakage_orders, s), root, "leakage_details", partition_by=["source"])
+    write_table(wh.price_anomalies.drop("price_range_pct"), root, "pricing_anomalies")
+    return spark.read.parquet(write_table(wh.leakage_summary, root, "leakage_summary"))
+
+
+# Looser and stricter readings of the thresholds that rest on judgement; ``reference`` is the settings' own.
+LEAKAGE_SCENARIOS = {
+    "low": dict(deep_discount_pct=25.0, expensive_price=300.0, pricing_range_pct=75.0, late_claim_rate=0.05,
+                late_refund_rate=0.30),
+    "reference": {},
+    "high": dict(deep_discount_pct=15.0, expensive_price=150.0, pricing_range_pct=25.0, late_claim_rate=0.12,
+                 late_refund_rate=0.50),
+}
+
+
+def leakage_scenarios(spark, raw_dir, scenarios: dict[str, dict] | None = None, s: Settings = DEFAULT):
+    """The leakage summary under several sets of thresholds, each given as changes to the settings."""
+    changed = {name: s.with_(**changes) for name, changes in (scenarios or LEAKAGE_SCENARIOS).items()}
+    return leakage.leakage_scenarios(_lo(spark, raw_dir, s), changed).drop("total_revenue")
 
 
 # cohorts
@@ -621,7 +702,7 @@ def executive_kpis(spark, raw_dir, s: Settings = DEFAULT):
     wh = _wh(spark, raw_dir, s)
     risk = evaluation.revenue_at_risk(evaluation.risk_tiers(wh.stand_in_scores, wh.s), wh.clv_mart)
     return dashboard.executive_kpis(wh.clean_fact, wh.churn_features, risk,
-                                    leakage.leakage_summary(wh.leakage_orders, wh.s), wh.clv_mart)
+                                    wh.leakage_summary, wh.clv_mart)
 
 
 def revenue_trend(spark, raw_dir, s: Settings = DEFAULT):
@@ -684,6 +765,124 @@ def dashboard_refresh(spark, raw_dir, marts_dir: str | None = None, out_dir: str
     return spark.read.parquet(path)
 
 
+# sellers and places
+def seller_scorecard(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
+    return sellers.seller_scorecard(wh.raw("raw_order_items"), wh.clean_fact, wh.customers_clean, wh.raw("raw_sellers"))
+
+
+def delivery_promises(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
+    return sellers.delivery_promises(wh.clean_fact, wh.customers_clean, wh.raw("raw_sellers"))
+
+
+def freight_audit(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
+    return sellers.freight_audit(*[wh.raw(f"raw_{t}") for t in (
+        "orders", "order_items", "customers", "products", "sellers", "geolocation")])
+
+
+# products, reviews and demand
+def similar_products(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
+    return products.similar_products(products.product_buyers(wh.raw("raw_order_items"), wh.clean_fact, wh.customers_clean))
+
+
+def complaint_words(spark, raw_dir):
+    return reviews.complaint_words(_wh(spark, raw_dir).raw("raw_reviews"))
+
+
+def revenue_change_drivers(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
+    return reports.revenue_change_drivers(wh.clean_fact, wh.products_clean)
+
+
+def demand_forecast(spark, raw_dir, tested_from: str = "2018-07-02", forecast_from: str = "2018-10-15",
+                    out_dir: str | None = None, s: Settings = DEFAULT):
+    """Forecast and sold units of eight past weeks; writes the coming weeks' forecast and the summed errors of the past ones."""
+    wh = _wh(spark, raw_dir, s)
+    root = run_folder(spark, out_dir)
+    weekly = spark.read.parquet(write_table(
+        demand.weekly_units(wh.raw("raw_orders"), wh.raw("raw_order_items"), wh.products_clean), root, "weekly_units"))
+    write_table(demand.forecast_weeks(weekly, forecast_from), root, "forecast")
+    tested = spark.read.parquet(write_table(demand.tested_forecast(weekly, tested_from), root, "tested_forecast"))
+    write_table(demand.forecast_errors(tested, weekly, tested_from), root, "forecast_errors")
+    return tested
+
+
+# persons over time
+def segment_history(spark, raw_dir, out_dir: str | None = None, s: Settings = DEFAULT):
+    """Every person's segment at each month's start; also writes how many persons moved between segments."""
+    wh = _wh(spark, raw_dir, s)
+    root = run_folder(spark, out_dir)
+    history = spark.read.parquet(
+        write_table(customers.segment_history(wh.clean_fact, wh.customers_clean, s), root, "segment_history"))
+    write_table(customers.segment_moves(history), root, "segment_moves")
+    return history
+
+
+def return_propensity(spark, raw_dir, tested_at: str = "2018-04-20 00:00:00", out_dir: str | None = None,
+                      s: Settings = DEFAULT):
+    """Chance of each person to buy again within 180 days of ``tested_at``, beside who did.
+
+    Also writes the ROC-AUC of that test, and every person's chance as of the settings' date with its model.
+    """
+    wh = _wh(spark, raw_dir, s)
+    root = run_folder(spark, out_dir)
+    bought = materialize(persons.purchases(wh.raw("raw_orders"), wh.raw("raw_customers")))
+    written = {}
+    for name, at in (("tested", tested_at), ("current", s.as_of)):
+        model = persons.fit_return_model(bought, at)
+        model.write().overwrite().save(os.path.join(root, f"return_model_{name}"))
+        scores = persons.return_scores(model, bought, at)
+        # nobody can have returned after the current date yet
+        written[name] = write_table(scores if name == "tested" else scores.drop("returned"), root, f"return_chances_{name}")
+    tested = spark.read.parquet(written["tested"])
+    write_table(spark.createDataFrame([(persons.return_auc(tested),)], "roc_auc double"), root, "return_model_quality")
+    return tested
+
+
+def repurchase_timing(spark, raw_dir, s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
+    return persons.repurchase_timing(persons.delivered_orders(wh.clean_fact, wh.customers_clean), s.as_of)
+
+
+def discount_effect(spark, raw_dir, before: str = "2018-07-19 00:00:00", s: Settings = DEFAULT):
+    wh = _wh(spark, raw_dir, s)
+    return persons.discount_effect(persons.delivered_orders(wh.clean_fact, wh.customers_clean), before)
+
+
+def address_history_build(spark, raw_dir, out_dir: str | None = None, s: Settings = DEFAULT):
+    """The dimension of persons' former places; also writes every order with the place its buyer lived in at the time."""
+    wh = _wh(spark, raw_dir, s)
+    root = run_folder(spark, out_dir)
+    orders, accounts = wh.raw("raw_orders"), wh.raw("raw_customers")
+    history = spark.read.parquet(write_table(persons.address_history(orders, accounts), root, "dim_addresses"))
+    write_table(persons.orders_with_address(persons.purchases(orders, accounts), history), root, "order_addresses")
+    return history
+
+
+# raw data checks
+def payment_reconciliation(spark, raw_dir):
+    wh = _wh(spark, raw_dir)
+    return audit.payment_reconciliation(wh.raw("raw_orders"), wh.raw("raw_order_items"), wh.raw("raw_payments"))
+
+
+def raw_quarantine_run(spark, raw_dir, out_dir: str | None = None):
+    """Part the raw tables into sound and faulty rows and count the faults per key.
+
+    ``<out_dir>/sound`` is a folder of raw tables that every other job can read; ``<out_dir>/faulty`` holds the other rows
+    with their ``reasons``.
+    """
+    root = run_folder(spark, out_dir)
+    names = [name for name in RAW_TABLES if name != "raw_geolocation"]
+    checked = {name: materialize(df) for name, df in quarantine.with_reasons(raw_source.read_all(spark, raw_dir, names)).items()}
+    for name, df in checked.items():
+        write_table(df.filter(F.size("reasons") == 0).drop("reasons"), os.path.join(root, "sound"), f"{name}.parquet")
+        write_table(df.filter(F.size("reasons") > 0), os.path.join(root, "faulty"), f"{name}.parquet")
+    return quarantine.fault_counts(checked)
+
+
 # incremental and streaming
 def incremental_fact_refresh(spark, raw_dir, batches: int = 4, out_dir: str | None = None, s: Settings = DEFAULT):
     """Merge the raw order files that the stored fact lacks, in at most ``batches`` batches, and return the fact."""

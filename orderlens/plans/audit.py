@@ -1,4 +1,4 @@
-"""The cleaning audit log and the wide master table.
+"""The cleaning audit log, the wide master table and the check of bills against payments.
 
 The audit log has one row per cleaning action: when, which step and table, what was done, how many rows it
 touched, and a detail such as the imputed median, the fences or the segment sizes. Every count is an aggregate over
@@ -12,11 +12,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.exprs import cents
+from orderlens.functions.exprs import cents, money
 from orderlens.operators.joins import fixed
 from orderlens.operators.quantiles import quantile_values
 from orderlens.operators.stats import scalar
 from orderlens.plans.cleaning import MONEY_COLUMNS, dedup_counts, fence_stats
+from orderlens.schemas import MONEY
 
 AUDIT_SCHEMA = "timestamp timestamp_ntz, step string, table string, action string, rows_affected bigint, detail string"
 
@@ -106,3 +107,31 @@ def master_table(wh) -> DataFrame:
             "month_name", "day_of_week", "is_weekend", "channel_name", "cac",
         )
     )
+
+
+def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each order was billed and what was paid, with the kind of difference.
+
+    Orders come from any of the three tables; repeated copies of a line or payment count once. The three are summed up
+    in one aggregate, so none of them is joined.
+    """
+    empty = F.lit(None).cast(MONEY)
+    rows = orders.select("order_id", empty.alias("billed"), empty.alias("paid"), F.lit(1).alias("known")).unionByName(
+        items.dropDuplicates(["order_id", "order_item_id"]).select(
+            "order_id", (money("price") + money("freight_value")).cast(MONEY).alias("billed"), empty.alias("paid"), F.lit(0).alias("known"))
+    ).unionByName(
+        payments.dropDuplicates(["order_id", "payment_sequential"]).select(
+            "order_id", empty.alias("billed"), money("payment_value").alias("paid"), F.lit(0).alias("known")))
+    sums = rows.groupBy("order_id").agg(
+        F.sum("billed").cast(MONEY).alias("billed"), F.sum("paid").cast(MONEY).alias("paid"), F.max("known").alias("known"))
+    difference = (F.coalesce("paid", F.lit(0)) - F.coalesce("billed", F.lit(0))).cast(MONEY)
+    outcome = (
+        F.when(F.col("known") == 0, "unknown_order")
+        .when(F.col("billed").isNull() & F.col("paid").isNull(), "empty")
+        .when(F.col("billed").isNull(), "no_items")
+        .when(F.col("paid").isNull(), "unpaid")
+        .when(difference == 0, "settled")
+        .when(difference < 0, "underpaid")
+        .otherwise("overpaid")
+    )
+    return sums.select("order_id", "billed", "paid", difference.alias("difference"), outcome.alias("outcome"))

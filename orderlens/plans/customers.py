@@ -9,14 +9,16 @@ single-partition window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, Settings
 from orderlens.functions.exprs import ceil_div, cents, floor_days, money_mean_2dp, pct
+from orderlens.operators.joins import fixed
 from orderlens.operators.ranking import running_totals
 from orderlens.operators.materialize import materialize
-from orderlens.operators.quantiles import quantiles_of
+from orderlens.operators.quantiles import grouped_quantiles, quantiles_of
 from orderlens.operators.stats import scalar
 from orderlens.schemas import MONEY
 
@@ -60,6 +62,16 @@ def rfm_segment(r: Column, f: Column) -> Column:
     )
 
 
+def _scores(recency: Column, monetary: Column, rank: Column, n: Column, r_edges: Column, m_edges: Column) -> list[Column]:
+    """The three quartile scores, given the edges of recency and revenue and the rank by frequency among ``n`` rows."""
+    f_score = F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), ceil_div(4 * (rank - 1), n - 1).cast("int")))
+    return [
+        (4 - _edges_below(recency.cast("double"), r_edges)).cast("int").alias("r_score"),
+        f_score.cast("int").alias("f_score"),
+        (1 + _edges_below(cents(monetary).cast("double"), m_edges)).cast("int").alias("m_score"),
+    ]
+
+
 def rfm_scores(clean: DataFrame, s: Settings = DEFAULT, key: str = "customer_id") -> DataFrame:
     # Written once: the quantile edges, the count and the frequency ranking all read it.
     metrics = materialize(rfm_metrics(clean, s, key))
@@ -69,16 +81,7 @@ def rfm_scores(clean: DataFrame, s: Settings = DEFAULT, key: str = "customer_id"
     n = edges["n"]
     ranked = running_totals(metrics, [F.col("frequency").asc(), F.col(key).asc()], position="__f_rank",
                             buckets=s.rank_buckets)
-    f_score = F.when(
-        n <= 1, F.lit(1)
-    ).otherwise(F.greatest(F.lit(1), ceil_div(4 * (F.col("__f_rank") - 1), n - 1).cast("int")))
-    scored = ranked.withColumns(
-        {
-            "r_score": (4 - _edges_below(F.col("recency").cast("double"), edges["r"])).cast("int"),
-            "f_score": f_score.cast("int"),
-            "m_score": (1 + _edges_below(cents("monetary").cast("double"), edges["m"])).cast("int"),
-        }
-    )
+    scored = ranked.select("*", *_scores(F.col("recency"), F.col("monetary"), F.col("__f_rank"), n, edges["r"], edges["m"]))
     return scored.withColumns(
         {
             "rfm_score": F.concat(
@@ -156,8 +159,6 @@ def dataset_summary(clean: DataFrame, customers: DataFrame) -> DataFrame:
 
 def value_distribution(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Count and share of customers per RFM segment and of orders per value tier."""
-    from pyspark.sql import Window
-
     seg = customers.groupBy(F.col("rfm_segment").alias("value")).agg(F.count(F.lit(1)).alias("count")).withColumn(
         "dimension", F.lit("rfm_segment")
     )
@@ -173,3 +174,51 @@ def value_distribution(clean: DataFrame, customers: DataFrame) -> DataFrame:
     return both.select(
         "dimension", "value", F.col("count").cast("long"), pct(F.col("count"), base).alias("share_pct")
     )
+
+
+def history_dates(first_month: str, as_of: str) -> list[str]:
+    """The first day of every month from ``first_month`` to ``as_of``, and ``as_of`` itself."""
+    months = pd.date_range(first_month, as_of, freq="MS")
+    return [str(d.date()) for d in months.union([pd.Timestamp(as_of)])]
+
+
+def segment_history(clean: DataFrame, customers: DataFrame, s: Settings = DEFAULT, first_month: str = "2016-10-01") -> DataFrame:
+    """Every person's order count, revenue, recency, RFM score and segment at each month's start, with the segment before.
+
+    Orders are read once: they are summed per person and the first date that sees them, and the person's state at a
+    date adds up those of at most one row per date. The quantiles and ranks of all dates are found together.
+    """
+    dates = history_dates(first_month, s.as_of)
+    starts = F.array(*[F.lit(d).cast("timestamp_ntz") for d in dates])
+    seen_from = F.size(F.filter(starts, lambda d: d <= F.col("order_purchase_ts"))) + 1
+    seen = clean.filter("order_status = 'delivered'").join(customers.select("customer_id", "customer_unique_id"), "customer_id").select(
+        "customer_unique_id", "order_purchase_ts", "revenue", seen_from.alias("at")).filter(F.col("at") <= len(dates))
+    steps = seen.groupBy("customer_unique_id", "at").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("revenue").cast(MONEY).alias("revenue"), F.max("order_purchase_ts").alias("last"))
+    known = steps.groupBy("customer_unique_id").agg(F.collect_list(F.struct("at", "n", "revenue", "last")).alias("steps")).select(
+        "customer_unique_id", "steps",
+        F.explode(F.sequence(F.array_min(F.transform("steps", lambda x: x["at"])), F.lit(len(dates)))).alias("at"))
+    upto = F.filter("steps", lambda x: x["at"] <= F.col("at"))
+    total = lambda field, kind: F.aggregate(upto, F.lit(0).cast(kind), lambda a, x: (a + x[field]).cast(kind))
+    states = materialize(known.select(
+        "at", "customer_unique_id", total("n", "long").alias("total_orders"), total("revenue", MONEY).alias("total_revenue"),
+        floor_days(F.element_at(starts, F.col("at")), F.array_max(F.transform(upto, lambda x: x["last"]))).alias("recency_days")))
+
+    quartiles = [0.25, 0.5, 0.75]
+    edges = grouped_quantiles(states, ["at"], {"m": (cents("total_revenue"), quartiles), "r": (F.col("recency_days"), quartiles)})
+    per_date = edges.join(states.groupBy("at").agg(F.count(F.lit(1)).alias("persons")), "at")
+    ranked = running_totals(states, [F.col("total_orders").asc(), F.col("customer_unique_id").asc()], position="__rank",
+                            partition_by=["at"], buckets=s.rank_buckets).join(fixed(per_date), "at")
+    scored = ranked.select(
+        "at", F.to_date(F.element_at(starts, F.col("at"))).alias("as_of"), "customer_unique_id", "total_orders", "total_revenue",
+        "recency_days", *_scores(F.col("recency_days"), F.col("total_revenue"), F.col("__rank"), F.col("persons"), F.col("r"), F.col("m")))
+    before = F.lag("rfm_segment").over(Window.partitionBy("customer_unique_id").orderBy("at"))
+    return scored.withColumns({
+        "rfm_score": F.concat("r_score", "f_score", "m_score"), "rfm_segment": rfm_segment(F.col("r_score"), F.col("f_score")),
+    }).select("as_of", "customer_unique_id", "total_orders", "total_revenue", "recency_days", "rfm_score", "rfm_segment",
+              before.alias("previous_segment"))
+
+
+def segment_moves(history: DataFrame) -> DataFrame:
+    """Persons per date, segment before and segment."""
+    return history.groupBy("as_of", "previous_segment", "rfm_segment").agg(F.count(F.lit(1)).alias("persons"))

@@ -7,8 +7,6 @@ count under several rules); overlap-free totals are reported beside the headline
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,12 +74,16 @@ def _zero_sum(cond: Column, c: str) -> Column:
     return F.coalesce(F.sum(F.when(cond, F.col(c))), F.lit(0)).cast(MONEY)
 
 
+def _discount_amount(s: Settings, rows: Column) -> Column:
+    a, b, c = (_zero_sum(rows & rule, "discount_amount") for rule in _rules(s).values())
+    return (a + b + c).cast(MONEY)
+
+
 def discount_leakage(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     r = _rules(s)
     any_rule = r["a"] | r["b"] | r["c"]
     return _delivered(lo).agg(
-        (_zero_sum(r["a"], "discount_amount") + _zero_sum(r["b"], "discount_amount")
-         + _zero_sum(r["c"], "discount_amount")).cast(MONEY).alias("amount"),
+        _discount_amount(s, F.lit(True)).alias("amount"),
         (F.count_if(r["a"]) + F.count_if(r["b"])).cast("long").alias("orders_affected"),
         scaled_mean_2dp(F.when(r["a"], F.col("discount_pct"))).alias("avg_discount_pct_a"),
         F.countDistinct(F.when(r["c"], F.col("customer_id"))).cast("long").alias("loyal_customers_discounted"),
@@ -106,7 +108,7 @@ def cancellation_leakage(lo: DataFrame) -> DataFrame:
     c = lo.filter(_cancelled())
     return c.agg(
         F.count(F.lit(1)).cast("long").alias("cancelled_orders"),
-        F.coalesce(F.sum("unit_price"), F.lit(0)).cast(MONEY).alias("amount"),
+        _zero_sum(_cancelled(), "unit_price").alias("amount"),
         money_mean_2dp("unit_price").alias("avg_cancelled_value"),
     )
 
@@ -176,10 +178,10 @@ def product_price_stats(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def pricing_anomalies(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Per product with a wide price range: orders priced below a share of the median and the revenue lost."""
+def anomalies_by_spread(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """The pricing anomalies with each product's price range, for callers that compare several ranges."""
     stats = product_price_stats(lo, s).filter(F.col("price_range_pct") > s.pricing_range_pct).select(
-        "product_id", "category", "median_price"
+        "product_id", "category", "median_price", "price_range_pct"
     )
     stats = materialize(stats)
     # One row per product and price, so a very popular product isn't gathered row by row.
@@ -189,32 +191,41 @@ def pricing_anomalies(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     median_c = F.col("median_price") * 100.0
     low = cents("unit_price").cast("double") < F.lit(s.pricing_below_median) * median_c
     lost_c = F.when(low, (median_c - cents("unit_price")) * F.col("__quantity"))
-    g = prices.join(stats, "product_id").groupBy("product_id", "category", "median_price").agg(
+    g = prices.join(stats, "product_id").groupBy("product_id", "category", "median_price", "price_range_pct").agg(
         F.coalesce(F.sum(F.when(low, F.col("__n"))), F.lit(0)).cast("long").alias("anomalous_orders"),
         F.coalesce(F.sum(lost_c), F.lit(0.0)).alias("__lost_c"),
     )
     return g.select(
-        "product_id", "category", "median_price", "anomalous_orders",
+        "product_id", "category", "median_price", "price_range_pct", "anomalous_orders",
         (round_half_away(F.col("__lost_c"), 0) / 100.0).alias("leakage"),
     )
 
 
-def pricing_total(anomalies: DataFrame) -> DataFrame:
-    return anomalies.agg(
-        (round_half_away(F.coalesce(F.sum(F.col("leakage") * 100), F.lit(0.0)), 0) / 100).cast(MONEY).alias("amount"),
-        F.count(F.lit(1)).cast("long").alias("products_affected"),
-    )
+def pricing_anomalies(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Per product with a wide price range: orders priced below a share of the median and the revenue lost."""
+    return anomalies_by_spread(lo, s).drop("price_range_pct")
+
+
+def pricing_sum(products: Column) -> Column:
+    """Revenue lost over the anomalies' rows that ``products`` picks, summed in whole cents."""
+    lost = F.coalesce(F.sum(F.when(products, F.col("leakage") * 100)), F.lit(0.0))
+    return (round_half_away(lost, 0) / 100).cast(MONEY)
+
+
+def _late_amount(s: Settings, rows: Column) -> Column:
+    share = dec(s.late_claim_rate) * dec(s.late_refund_rate)
+    late = rows & (F.col("is_late_delivery") == 1)
+    return F.coalesce(F.round(share * F.sum(F.when(late, F.col("revenue"))), 2), F.lit(0)).cast(MONEY)
 
 
 def late_delivery_leakage(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     late = F.col("is_late_delivery") == 1
-    share = dec(s.late_claim_rate) * dec(s.late_refund_rate)
     return _delivered(lo).agg(
         F.count_if(late).cast("long").alias("late_orders"),
         pct(F.count_if(late), F.count(F.lit(1))).alias("late_rate_pct"),
         round_half_away(int_mean(F.when(late, F.col("delivery_delay_days"))), 1).alias("avg_delay_days"),
         F.max(F.when(late, F.col("delivery_delay_days"))).cast("int").alias("max_delay_days"),
-        F.coalesce(F.round(share * F.sum(F.when(late, F.col("revenue"))), 2), F.lit(0)).cast(MONEY).alias("amount"),
+        _late_amount(s, F.lit(True)).alias("amount"),
     )
 
 
@@ -258,28 +269,29 @@ def late_by_category(lo: DataFrame) -> DataFrame:
     )
 
 
+def _heavy_freight_median(delivered: DataFrame, s: Settings) -> Column:
+    """Median freight in cents of heavy orders that paid some."""
+    paid = (F.col("weight_g") > s.heavy_weight_g) & (F.col("freight_value") > 0)
+    return quantile_value(delivered, F.when(paid, cents("freight_value")), 0.5)
+
+
+def _freight_amounts(s: Settings, median_c: Column, rows: Column) -> tuple[Column, Column, Column]:
+    """Lost on heavy orders shipped free, on freight above its share of the price, and on both with the latter floored at 0."""
+    free = rows & (F.col("weight_g") > s.heavy_weight_g) & (F.col("freight_value") == 0)
+    excess = F.col("freight_value") - dec(s.freight_ratio) * F.col("unit_price")
+    a_c = F.count_if(free) * F.coalesce(median_c, F.lit(0.0))
+    b_c = (F.coalesce(F.sum(F.when(rows & (excess > 0), excess)), F.lit(0)) * 100).cast("double")
+    return tuple(round_half_away(c, 0) / 100.0 for c in (a_c, b_c, a_c + F.greatest(b_c, F.lit(0.0))))
+
+
 def freight_leakage(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     d = _delivered(lo)
-    heavy = F.col("weight_g") > s.heavy_weight_g
-    case_a = heavy & (F.col("freight_value") == 0)
-    excess = F.col("freight_value") - dec(s.freight_ratio) * F.col("unit_price")
-    case_b = excess > 0
-    median_c = quantile_value(d, F.when(heavy & (F.col("freight_value") > 0), cents("freight_value")), 0.5)
-    agg = d.agg(
-        F.count_if(case_a).cast("long").alias("orders_a"),
-        median_c.alias("__median_c"),
-        F.count_if(case_b).cast("long").alias("orders_b"),
-        F.coalesce(F.sum(F.when(case_b, excess)), F.lit(0)).alias("__excess"),
-    )
-    a_c = F.col("orders_a") * F.coalesce(F.col("__median_c"), F.lit(0.0))
-    b_c = (F.col("__excess") * 100).cast("double")
-    return agg.select(
-        "orders_a",
-        (round_half_away(a_c, 0) / 100.0).alias("amount_a"),
-        "orders_b",
-        (round_half_away(b_c, 0) / 100.0).alias("amount_b"),
-        (F.col("orders_a") + F.col("orders_b")).alias("orders_affected"),
-        (round_half_away(a_c + F.greatest(b_c, F.lit(0.0)), 0) / 100.0).alias("amount"),
+    amount_a, amount_b, amount = _freight_amounts(s, _heavy_freight_median(d, s), F.lit(True))
+    orders_a = F.count_if((F.col("weight_g") > s.heavy_weight_g) & (F.col("freight_value") == 0))
+    orders_b = F.count_if(F.col("freight_value") > dec(s.freight_ratio) * F.col("unit_price"))
+    return d.agg(
+        orders_a.alias("orders_a"), amount_a.alias("amount_a"), orders_b.alias("orders_b"), amount_b.alias("amount_b"),
+        (orders_a + orders_b).alias("orders_affected"), amount.alias("amount"),
     )
 
 
@@ -346,6 +358,11 @@ def high_value_rows(lo: DataFrame, s: Settings = DEFAULT) -> tuple[DataFrame, Co
     return d, t
 
 
+def _high_value_discount(threshold_c: Column) -> Column:
+    monetary = cents(F.coalesce(F.col("customer_monetary"), F.lit(0))).cast("double")
+    return (monetary >= threshold_c) & (F.col("discount_amount") > 0)
+
+
 def high_ltv_discount_leakage(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     d, t = high_value_rows(lo, s)
     high = cents("customer_monetary").cast("double") >= t
@@ -374,56 +391,88 @@ def leakage_details(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     _, t = high_value_rows(lo, s)
     delivered = F.col("order_status") == "delivered"
     excess = F.col("freight_value") - dec(s.freight_ratio) * F.col("unit_price")
-    monetary = cents(F.coalesce(F.col("customer_monetary"), F.lit(0))).cast("double")
     tags = F.array_compact(F.array(
         F.when(delivered & (r["a"] | r["b"]), F.lit("discount")),
         F.when(_cancelled(), F.lit("cancellation")),
         F.when(delivered & (F.col("is_late_delivery") == 1), F.lit("late_delivery")),
         F.when(delivered & (excess > 0), F.lit("freight")),
-        F.when(delivered & (monetary >= t) & (F.col("discount_amount") > 0), F.lit("high_ltv_discount")),
+        F.when(delivered & _high_value_discount(t), F.lit("high_ltv_discount")),
     ))
     return lo.select(F.explode(tags).alias("source"), "order_id", "revenue", "unit_price")
 
 
-SOURCES = ("L1", "L2", "L3", "L4", "L5", "L6")
-SOURCE_NAMES = {
-    "L1": "discount_leakage", "L2": "cancellation_leakage", "L3": "pricing_anomalies",
-    "L4": "late_delivery_leakage", "L5": "freight_leakage", "L6": "high_ltv_discount_leakage",
+# The labels of the summary's rows, by the analysis that defines each amount.
+SOURCES = {
+    "discount_leakage": "L1 — Excessive discounts",
+    "cancellation_leakage": "L2 — Cancellation losses",
+    "pricing_anomalies": "L3 — Pricing anomalies",
+    "late_delivery_leakage": "L4 — Late delivery refund risk",
+    "freight_leakage": "L5 — Freight billing mismatches",
+    "high_ltv_discount_leakage": "L6 — High-LTV customer discounts",
 }
 
 
-def source_amounts(lo: DataFrame, s: Settings = DEFAULT, pricing: DataFrame | None = None) -> DataFrame:
-    """One row per source: label and amount as each source defines it; ``pricing`` may hold the anomalies found before."""
-    pricing = pricing_anomalies(lo, s) if pricing is None else pricing
-    parts = [
-        discount_leakage(lo, s).select(F.lit("L1").alias("source"), "amount"),
-        cancellation_leakage(lo).select(F.lit("L2").alias("source"), "amount"),
-        pricing_total(pricing).select(F.lit("L3").alias("source"), "amount"),
-        late_delivery_leakage(lo, s).select(F.lit("L4").alias("source"), "amount"),
-        freight_leakage(lo, s).select(F.lit("L5").alias("source"), F.col("amount").cast(MONEY).alias("amount")),
-        high_ltv_discount_leakage(lo, s).select(F.lit("L6").alias("source"), "amount"),
+def _amounts(lo: DataFrame, scenarios: dict[str, Settings], spread: DataFrame | None) -> DataFrame:
+    """Scenario, source, amount and delivered revenue, for thresholds that differ in few places.
+
+    All sums but those of pricing come from one scan of the orders, however many scenarios there are. The quantiles
+    that freight and high-value discounts need are found once for all scenarios that share their thresholds.
+    """
+    delivered = F.col("order_status") == "delivered"
+    medians, thresholds, sums = {}, {}, {"revenue": F.sum(F.when(delivered, F.col("revenue"))).cast(MONEY)}
+    for i, s in enumerate(scenarios.values()):
+        if s.heavy_weight_g not in medians:
+            medians[s.heavy_weight_g] = _heavy_freight_median(_delivered(lo), s)
+        if s.high_value_quantile not in thresholds:
+            thresholds[s.high_value_quantile] = high_value_rows(lo, s)[1]
+        for source, amount in (
+            ("discount_leakage", _discount_amount(s, delivered)),
+            ("cancellation_leakage", _zero_sum(_cancelled(), "unit_price")),
+            ("late_delivery_leakage", _late_amount(s, delivered)),
+            ("freight_leakage", _freight_amounts(s, medians[s.heavy_weight_g], delivered)[2]),
+            ("high_ltv_discount_leakage",
+             _zero_sum(delivered & _high_value_discount(thresholds[s.high_value_quantile]), "discount_amount")),
+        ):
+            sums[f"{source}_{i}"] = amount.cast(MONEY)
+    found = scalar(lo, **sums)
+
+    if spread is None:
+        spread = materialize(anomalies_by_spread(lo, min(scenarios.values(), key=lambda s: s.pricing_range_pct)))
+    lost = scalar(spread, **{
+        f"pricing_anomalies_{i}": pricing_sum(F.col("price_range_pct") > s.pricing_range_pct)
+        for i, s in enumerate(scenarios.values())
+    })
+    rows = [
+        F.struct(F.lit(name).alias("scenario"), F.lit(label).alias("source"),
+                 (lost if source == "pricing_anomalies" else found).getField(f"{source}_{i}").alias("amount"),
+                 found.getField("revenue").alias("total_revenue"))
+        for i, name in enumerate(scenarios) for source, label in SOURCES.items()
     ]
-    return reduce(DataFrame.unionByName, [p.select("source", F.col("amount").cast(MONEY)) for p in parts])
+    return lo.sparkSession.range(1).select(F.inline(F.array(*rows)))
+
+
+def leakage_scenarios(lo: DataFrame, scenarios: dict[str, Settings], spread: DataFrame | None = None) -> DataFrame:
+    """Per named set of thresholds: the six sources and their TOTAL, each with its share of delivered revenue (3 places).
+
+    ``spread`` may hold the anomalies that ``anomalies_by_spread`` found before, for the smallest range of the sets.
+    """
+    amounts = _amounts(lo, scenarios, spread)
+    total = amounts.groupBy("scenario", "total_revenue").agg(F.sum("amount").cast(MONEY).alias("amount"))
+    rows = amounts.unionByName(total.withColumn("source", F.lit("TOTAL")))
+    return rows.withColumn("pct_of_revenue", pct(cents("amount"), cents("total_revenue"), 3)).select(
+        "scenario", "source", "amount", "total_revenue", "pct_of_revenue")
 
 
-def leakage_summary(lo: DataFrame, s: Settings = DEFAULT, pricing: DataFrame | None = None) -> DataFrame:
+def leakage_summary(lo: DataFrame, s: Settings = DEFAULT, spread: DataFrame | None = None) -> DataFrame:
     """The six sources plus TOTAL, each with its share of delivered revenue (3 places)."""
-    amounts = materialize(source_amounts(lo, s, pricing))
-    total_rev = scalar(_delivered(lo), r=F.sum("revenue").cast(MONEY)).getField("r")
-    total = amounts.agg(F.sum("amount").cast(MONEY).alias("amount")).select(F.lit("TOTAL").alias("source"), "amount")
-    rows = amounts.unionByName(total)
-    return rows.select(
-        "source", "amount", total_rev.alias("total_revenue"),
-        pct(cents("amount"), cents(total_rev), 3).alias("pct_of_revenue"),
-    )
+    return leakage_scenarios(lo, {"": s}, spread).drop("scenario")
 
 
-def revenue_composition(lo: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    amounts = materialize(source_amounts(lo, s)).withColumnRenamed("source", "component")
-    total_rev = scalar(_delivered(lo), r=F.sum("revenue").cast(MONEY)).getField("r")
-    leak = scalar(amounts, a=F.sum("amount").cast(MONEY)).getField("a")
-    retained = amounts.sparkSession.range(1).select(
-        F.lit("retained").alias("component"), (total_rev - leak).cast(MONEY).alias("amount")
-    )
-    rows = amounts.unionByName(retained)
-    return rows.select("component", "amount", pct(cents("amount"), cents(total_rev), 2).alias("share_pct"))
+def revenue_composition(summary: DataFrame) -> DataFrame:
+    """The summary's six sources and what is left of delivered revenue, each with its share."""
+    retained = summary.filter("source = 'TOTAL'").select(
+        F.lit("retained").alias("component"), (F.col("total_revenue") - F.col("amount")).cast(MONEY).alias("amount"),
+        "total_revenue")
+    sources = summary.filter("source <> 'TOTAL'").select(F.col("source").alias("component"), "amount", "total_revenue")
+    return sources.unionByName(retained).select(
+        "component", "amount", pct(cents("amount"), cents("total_revenue"), 2).alias("share_pct"))

@@ -343,3 +343,37 @@ def customer_ranking(fact: DataFrame, customers: DataFrame, k: int = 50) -> Data
         _share_behind(all_of.getField("n")).alias("ltv_percentile"),
         pct(cents("lifetime_revenue"), all_of.getField("c"), 4).alias("revenue_share_pct"),
     )
+
+
+def revenue_change_drivers(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Each month's change in delivered revenue per category, split into order volume, category mix and order value.
+
+    A month is compared with the latest earlier month that has orders. Volume is what the change in all orders would
+    have brought at the earlier mix and order value, mix what the category's changed share of orders brought at the
+    earlier order value, and value the change in order value itself. A category that is new or gone has no value
+    effect. Each effect is one division of whole numbers, so exact ties round away from zero.
+    """
+    categories = products.select("product_id", F.col("category_english").alias("category"))
+    sold = _delivered(fact).join(categories, "product_id", "left").groupBy(
+        F.trunc("order_purchase_ts", "month").alias("order_month"), F.coalesce("category", F.lit("unknown")).alias("category"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(cents("revenue")).alias("r"))
+    # One row per month and category from here on: bounded by the calendar and the category list.
+    sold = materialize(sold)
+    months = sold.groupBy("order_month").agg(F.sum("n").alias("all")).withColumns({
+        "all_before": F.lag("all").over(Window.orderBy("order_month")),
+        "month_before": F.lag("order_month").over(Window.orderBy("order_month")),
+    }).filter(F.col("month_before").isNotNull())
+    now = months.join(sold, "order_month").select("order_month", "category", F.col("n").alias("n1"), F.col("r").alias("r1"))
+    before = months.select("order_month", F.col("month_before").alias("m")).join(
+        sold.withColumnRenamed("order_month", "m"), "m").select("order_month", "category", F.col("n").alias("n0"), F.col("r").alias("r0"))
+    both = now.join(before, ["order_month", "category"], "full").na.fill(0, ["n1", "r1", "n0", "r0"]).join(
+        months.select("order_month", F.col("all").alias("all1"), F.col("all_before").alias("all0")), "order_month")
+    n0, n1, r0, r1, all0, all1 = (F.col(c).cast("decimal(20,0)") for c in ("n0", "n1", "r0", "r1", "all0", "all1"))
+    shared = (F.col("n0") > 0) & (F.col("n1") > 0)
+    effect = lambda over, under: (round_half_away(over.cast("double") / under.cast("double"), 0) / 100).cast(MONEY)
+    return both.select(
+        "order_month", "category", ((r1 - r0) / 100).cast(MONEY).alias("revenue_change"),
+        effect((all1 - all0) * r0, all0).alias("volume_effect"),
+        F.when(F.col("n0") == 0, effect(r1, F.lit(1))).otherwise(effect((n1 * all0 - all1 * n0) * r0, all0 * n0)).alias("mix_effect"),
+        F.when(shared, effect(r1 * n0 - n1 * r0, n0)).otherwise(F.lit(0).cast(MONEY)).alias("value_effect"),
+    )

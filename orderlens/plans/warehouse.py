@@ -23,18 +23,23 @@ from orderlens.sources.raw import read_raw
 TABLES = {
     "fact_orders": "star_fact", "dim_customers": "dim_customers", "dim_products": "dim_products", "dim_time": "dim_time",
     "dim_channels": "dim_channels", "fact_orders_clean": "clean_fact", "dim_customers_clean": "customers_enriched",
-    "dim_products_clean": "products_clean", "clv_customers": "clv_mart",
+    "dim_products_clean": "products_clean", "dim_time_clean": "dim_time", "dim_channels_clean": "dim_channels",
+    "clv_customers": "clv_mart",
 }
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT):
+    """``tables`` may give raw tables as DataFrames, which then take the place of those in the folder."""
+
+    def __init__(self, spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.raw_dir = raw_dir
         self.s = settings
+        self.tables = tables or {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_dir, name)
+        return self.tables[name] if name in self.tables else read_raw(self.spark, self.raw_dir, name)
 
     def table(self, name: str) -> DataFrame:
         if name not in TABLES:
@@ -108,6 +113,14 @@ class Warehouse:
                                    self.s)
         )
 
+    @cached_property
+    def price_anomalies(self) -> DataFrame:
+        return materialize(leakage.anomalies_by_spread(self.leakage_orders, self.s))
+
+    @cached_property
+    def leakage_summary(self) -> DataFrame:
+        return materialize(leakage.leakage_summary(self.leakage_orders, self.s, self.price_anomalies))
+
     @cached_property
     def clv_mart(self) -> DataFrame:
         return clv.clv_mart(self.clean_fact, self.customers_enriched, self.dim_channels, self.s)

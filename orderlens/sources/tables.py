@@ -11,6 +11,8 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.sources.raw import MissingInput
 
@@ -40,8 +42,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Text comes back as it was: outer white space, quotes and line breaks survive; NULL and the empty text are both empty.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Headed CSV copy; ``single_file`` only for small marts, since it funnels the rows through one task."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
+
+
+def describe_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Per column of an exported CSV: place from 1, the file's rows, filled values and distinct filled values."""
+    fields = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(columns))])
+    rows = spark.read.schema(fields).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    values = rows.select(F.posexplode(F.array(*fields.names)).alias("place", "value")).groupBy("place", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    filled = F.col("value") != ""
+    stats = values.groupBy("place").agg(
+        F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("filled"),
+        F.count_if(filled).alias("distinct_filled"))
+    names = spark.createDataFrame(list(enumerate(columns)), "place int, column_name string")
+    return names.join(stats, "place", "left").select(
+        "column_name", (F.col("place") + 1).alias("position"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("row_count", "filled", "distinct_filled")])

@@ -185,8 +185,10 @@ def test_leakage_summary_and_composition_add_up(spark):
     got = {r["source"]: r for r in leakage.leakage_summary(lo).collect()}
     # discount 270 (three rules overlap), cancelled 60, late 100 x 0.08 x 0.4, discount of high-value customers 90
     assert {k: float(r["amount"]) for k, r in got.items()} == {
-        "L1": 270.0, "L2": 60.0, "L3": 0.0, "L4": 3.2, "L5": 0.0, "L6": 90.0, "TOTAL": 423.2}
-    assert got["L4"]["pct_of_revenue"] == 1.032 and got["TOTAL"]["total_revenue"] == Decimal("310.00")
-    parts = {r["component"]: r for r in leakage.revenue_composition(lo).collect()}
+        "L1 — Excessive discounts": 270.0, "L2 — Cancellation losses": 60.0, "L3 — Pricing anomalies": 0.0,
+        "L4 — Late delivery refund risk": 3.2, "L5 — Freight billing mismatches": 0.0,
+        "L6 — High-LTV customer discounts": 90.0, "TOTAL": 423.2}
+    assert got["L4 — Late delivery refund risk"]["pct_of_revenue"] == 1.032 and got["TOTAL"]["total_revenue"] == Decimal("310.00")
+    parts = {r["component"]: r for r in leakage.revenue_composition(leakage.leakage_summary(lo)).collect()}
     assert len(parts) == 7 and parts["retained"]["amount"] == Decimal("-113.20")
-    assert parts["L2"]["share_pct"] == 19.35 and sum(r["amount"] for r in parts.values()) == Decimal("310.00")
+    assert parts["L2 — Cancellation losses"]["share_pct"] == 19.35 and sum(r["amount"] for r in parts.values()) == Decimal("310.00")

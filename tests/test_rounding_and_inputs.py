@@ -39,7 +39,7 @@ def _copy_tables(source, target):
     os.makedirs(target)
     for name in os.listdir(source):
         if name.startswith("raw_"):
-            shutil.copy(os.path.join(source, name), target)
+            shutil.copyfile(os.path.join(source, name), os.path.join(target, name))
 
 
 def test_reports_follow_a_table_that_changes(spark, data_root, scratch):
@@ -57,7 +57,7 @@ def test_order_stream_reads_one_file_and_a_folder_of_parts_alike(spark, data_roo
     raw = os.path.join(scratch, "parts")
     os.makedirs(raw)
     for name in ("raw_payments", "raw_order_items"):
-        shutil.copy(os.path.join(source, f"{name}.parquet"), raw)
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(raw, f"{name}.parquet"))
     orders = spark.read.parquet(os.path.join(source, "raw_orders.parquet"))
     orders.repartition(3).write.parquet(os.path.join(raw, "raw_orders.parquet"))
     whole = {tuple(r) for r in jobs.order_stream_revenue(spark, source).collect()}

@@ -100,7 +100,7 @@ def test_leakage_run_writes_details_and_pricing(spark, raw, scratch):
     lo = warehouse(spark, raw).leakage_orders
     summary = {r["source"]: r["amount"] for r in jobs.revenue_leakage_run(spark, raw, scratch).collect()}
     assert summary["TOTAL"] == sum(v for k, v in summary.items() if k != "TOTAL") and len(summary) == 7
-    assert summary["L2"] == leakage.cancellation_leakage(lo).first()["amount"]
+    assert summary["L2 — Cancellation losses"] == leakage.cancellation_leakage(lo).first()["amount"]
     details = spark.read.parquet(os.path.join(scratch, "leakage_details"))
     assert _same(leakage.leakage_details(lo), details)
     assert _same(leakage.pricing_anomalies(lo), spark.read.parquet(os.path.join(scratch, "pricing_anomalies")))
