@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, decontamination, near_copies, neighbours, quality, token_counts, token_files, toxicity, warc
+from orderlens.llm import bpe, decontamination, near_copies, near_vectors, neighbours, quality, token_counts, token_files, toxicity, warc
 from orderlens.llm.files import new_folder
 
 END_OF_DOCUMENT = 2
@@ -92,3 +92,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of copies and near copies that every document belongs to."""
     return near_copies.near_copies(_table(spark, folder, "documents"))
+
+
+def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and class of every vector; the one with the smallest id of each class is kept."""
+    found = near_vectors.near_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
