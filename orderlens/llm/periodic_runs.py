@@ -74,6 +74,8 @@ def find_runs(words: np.ndarray, text: np.ndarray, times: int = 3, least: int =
 
     ``words`` holds the word numbers of several texts behind each other and ``text`` the number of the text of each.
     """
+    if times < 3:
+        raise ValueError("runs are found from three repeats on")
     place, piece = survivors(words, text, times, least)
     size = len(place)
     if not size:
@@ -161,7 +163,7 @@ def collapse_runs(
 ) -> DataFrame:
     """Per row: its id, ``n_words``, its ``runs`` (start, length, period) and ``collapsed``, the text with each run said once.
 
-    A run has at least ``least`` words and ``times`` times its period. Runs are numbered in words and sorted by start, then
+    A run has at least ``least`` words and ``times`` times its period, three times or more. Runs are numbered in words and sorted by start, then
     period; they may overlap. A word is dropped if it lies in any run behind that run's first period. The words left are
     joined by one space. Null and empty texts have no words, no runs and an empty text. Each row is judged by itself, so
     repeated rows and null ids get rows of their own. Other columns are not read. A very long text is held in memory once, with
