@@ -22,16 +22,37 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
-from orderlens.llm.words import CONTROL, CONTROL_CHARS, DIGIT, OTHER, SPACE, Block, blocks
+from orderlens.llm.words import BLOCK_CHARS, CONTROL, CONTROL_CHARS, DIGIT, LETTER, OTHER, SPACE, Block, blocks
 
 WORD_END = "</w>"
 _END = "Ā"  # stands for the end of a word where each byte is one character
 _NEVER = np.int64(1) << 40
 _SHORT = 24  # bytes of a word that is merged together with others
 
+#: The text rules that this encoder follows, as tokenizer files state them.
+NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def check_rules(spec: dict) -> None:
+    """An error if a tokenizer file wants its texts prepared, split or merged in another way."""
+    normal, split, model = spec["normalizer"] or {}, spec["pre_tokenizer"] or {}, spec["model"]
+    steps = [{k: v for k, v in p.items() if k in ("type", "pattern", "behavior", "invert", "use_regex", "add_prefix_space")}
+             for p in split.get("pretokenizers", [])]
+    wanted = [{"type": "Split", "pattern": {"Regex": SPLIT_PATTERN}, "behavior": "Removed", "invert": True},
+              {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]
+    plain = not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges"))
+    control = spec["added_tokens"]
+    if (normal.get("normalizers") != NORMALIZERS or steps != wanted or model.get("end_of_word_suffix") != WORD_END or not plain
+            or len(control) > len(CONTROL_CHARS)
+            or any(t[k] for t in control for k in ("single_word", "lstrip", "rstrip", "normalized"))):
+        raise ValueError("the tokenizer file has text rules that this encoder doesn't follow")
+
 
 def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
@@ -46,13 +67,11 @@ class BpeRules:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
+        check_rules(spec)
         model = spec["model"]
         vocab: dict[str, int] = model["vocab"]
         self.control = {t["content"]: t["id"] for t in spec["added_tokens"]}
         size = max([*vocab.values(), *self.control.values()]) + 1
-        self.names = [""] * size
-        for name, k in [*vocab.items(), *self.control.items()]:
-            self.names[k] = name
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         left = np.array([vocab[a] for a, _ in pairs], np.int64)
         right = np.array([vocab[b] for _, b in pairs], np.int64)
@@ -111,7 +130,7 @@ class BpeRules:
     def _automaton(self, vocab: dict[str, int], reachable: np.ndarray) -> None:
         self._bytes = byte_characters()
         self.search = ahocorasick.Automaton()
-        self._length = np.zeros(len(self.names), np.int64)
+        self._length = np.zeros(len(self._rank), np.int64)
         self._symbols: dict[str, int] = {}
         for name, k in vocab.items():
             final = name.endswith(WORD_END) and len(name) > len(WORD_END)
@@ -243,18 +262,56 @@ class WordTable:
         return out
 
 
+@functools.cache
+def _classes() -> np.ndarray:
+    """Class of every code point as the tokenizer's own library sees it, whatever Unicode version it follows."""
+    table = np.full(0x110000, OTHER, np.uint8)
+    kinds = ((LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (SPACE, r"\s+"))
+    splits = [(kind, pre_tokenizers.Split(Regex(pattern), "removed", invert=True)) for kind, pattern in kinds]
+    for start in range(0, 0x110000, 1 << 11):  # the library takes much memory for each character
+        if not 0xD800 <= start < 0xE000:
+            some = "".join(map(chr, range(start, start + (1 << 11))))
+            for kind, split in splits:
+                for _, (a, b) in split.pre_tokenize_str(some):
+                    table[start + a : start + b] = kind
+    table[[ord(c) for c in CONTROL_CHARS]] = CONTROL
+    return table
+
+
+@functools.cache
+def _unsure() -> np.ndarray:
+    """Characters that Python's Unicode tables lack, and combining marks that an older library may not know."""
+    old = unicodedata.ucd_3_2_0
+    return np.array([unicodedata.category(c) == "Cn" or (unicodedata.combining(c) > 0 and old.category(c) == "Cn")
+                     for c in map(chr, range(0x110000))])
+
+
+def _is_unsure(text: str) -> bool:
+    return bool(_unsure()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)].any())
+
+
+_LIBRARY = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+
+
+def normalized(text: str) -> str:
+    """Composed and in lower case, as the tokenizer's library does it; stand-ins of control tokens stay."""
+    if text.isascii():
+        return text.lower()
+    if _is_unsure(text):
+        parts = regex.split(f"([{CONTROL_CHARS}])", text)
+        return "".join(p if p in CONTROL_CHARS else _LIBRARY.normalize_str(p) for p in parts)
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()  # lower() alone would end words with another sigma
+
+
 def split(texts: list[str], control: dict[str, int]) -> tuple[Block, np.ndarray, np.ndarray]:
     """The texts as a block, with begin and end of each word that is encoded by itself."""
     ready = []
     for text in texts:
         for name, char in zip(control, CONTROL_CHARS):
             text = text.replace(name, char)
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # lower() alone would end words with another sigma
-        ready.append(text.lower())
-    block = Block(ready)
+        ready.append(normalized(text))
+    block = Block(ready, _classes())
     codes, kinds = block.codes, block.kinds
-    kinds[kinds == 3] = OTHER
     new = np.append(True, kinds[1:] != kinds[:-1]) | (kinds == DIGIT) | (kinds == CONTROL)
     # contractions: 's 't 'm 'd 're 've 'll, where the apostrophe begins a run
     mark = np.flatnonzero((codes == ord("'")) & new)
@@ -271,6 +328,9 @@ def split(texts: list[str], control: dict[str, int]) -> tuple[Block, np.ndarray,
     return block, edges[word], np.append(edges[1:], len(codes))[word]
 
 
+_GAP = regex.compile(r"[ \n]")
+
+
 def encode_block(texts: list[str], table: WordTable, control: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts in a row, and each text's number of ids."""
     block, begin, end = split(texts, control)
@@ -286,6 +346,20 @@ def encode_block(texts: list[str], table: WordTable, control: dict[str, int]) ->
     return ids, np.diff(np.append(0, ends)[block.by_text(begin)])
 
 
+def encode_texts(texts: list[str], table: WordTable, control: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``encode_block``, but a single long text is encoded in parts that end before white space, to save memory."""
+    if len(texts) != 1 or len(texts[0]) <= BLOCK_CHARS:
+        return encode_block(texts, table, control)
+    text, start, parts = texts[0], 0, []
+    while start < len(text):
+        gap = _GAP.search(text, start + BLOCK_CHARS)
+        end = gap.start() if gap else len(text)
+        parts.append(encode_block([text[start:end]], table, control)[0].astype(np.int32))
+        start = end
+    ids = np.concatenate(parts)
+    return ids, np.array([len(ids)])
+
+
 def with_control(encode_words: Callable, control: dict[str, int]) -> Callable:
     """Extend a word encoder to the stand-ins of control tokens."""
     ids = {char: k for char, k in zip(CONTROL_CHARS, control.values())}
@@ -302,9 +376,8 @@ def with_control(encode_words: Callable, control: dict[str, int]) -> Callable:
     return encode
 
 
-@functools.cache
-def _encoder(path: str) -> tuple[BpeRules, WordTable]:
-    """One for each Python worker, kept from task to task."""
+def encoder(path: str) -> tuple[BpeRules, WordTable]:
+    """Every task makes its own, so that Python workers don't hold these tables when they go on to other work."""
     rules = BpeRules(path)
     return rules, WordTable(with_control(rules.encode_words, rules.control))
 
@@ -319,11 +392,11 @@ def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rules, table = _encoder(tokenizer)
+        rules, table = encoder(tokenizer)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in blocks(texts):
-                ids, counts = encode_block(texts[a:b], table, rules.control)
+                ids, counts = encode_texts(texts[a:b], table, rules.control)
                 offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column("key")[a:b], lists], ["key", "ids"])
@@ -331,6 +404,18 @@ def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_colu
     return rows.mapInArrow(run, f"key {kind}, ids array<int>").withColumnRenamed("key", id_column)
 
 
+@functools.cache
+def _names(path: str) -> pa.Array:
+    """Name of every token by id."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    names = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    out = [""] * (max(names.values()) + 1)
+    for name, k in names.items():
+        out[k] = name
+    return pa.array(out)
+
+
 def decode(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id") -> DataFrame:
     """Add ``decoded``, the names of the tokens joined by single spaces, to the id column and ``ids``.
 
@@ -342,7 +427,7 @@ def decode(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id") -> Dat
     kind = encoded.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(_encoder(tokenizer)[0].names)
+        names = _names(tokenizer)
         for batch in batches:
             for k in range(0, len(batch), 500):
                 part = batch.slice(k, 500)

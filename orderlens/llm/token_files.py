@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.bpe import WordTable, byte_characters, encode_block, with_control
+from orderlens.llm.bpe import WordTable, byte_characters, encode_texts, with_control
 from orderlens.llm.files import each_in_a_task, located
 from orderlens.llm.words import blocks
 
@@ -79,7 +79,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], path: str, end: int) -> Iterator
     for batch in batches:
         texts = batch.column("text").to_pylist()
         for a, b in blocks(texts):
-            ids, counts = encode_block(texts[a:b], table, control)
+            ids, counts = encode_texts(texts[a:b], table, control)
             yield batch.column("key")[a:b], np.insert(ids.astype(np.uint32), np.cumsum(counts), end), counts + 1
 
 

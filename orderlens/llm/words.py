@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import regex
@@ -16,7 +17,9 @@ import regex
 SPACE, LETTER, DIGIT, MARK, OTHER, CONTROL = range(6)
 #: Stand-ins for control tokens. Lone surrogates cannot occur in UTF-8 text, so no text can hold them by itself.
 CONTROL_CHARS = "\ud800\ud801\ud802\ud803"
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
+#: Longer words are hashed one by one: sums modulo 2**64 are equal for some different words of 1,024 characters.
+_SUMMED = 256
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -77,14 +80,14 @@ def blocks(texts: list[str], limit: int = BLOCK_CHARS) -> Iterator[tuple[int, in
 
 
 class Block:
-    """Some texts as one array of code points, a space after each."""
+    """Some texts as one array of code points, a space after each, with a class for each from a table of all characters."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], classes: np.ndarray | None = None):
         self.text = " ".join([*texts, ""])
         self.codes = np.frombuffer(self.text.encode("utf-32-le", "surrogatepass"), np.uint32)
         self.starts = np.zeros(len(texts) + 1, np.int64)
         np.cumsum([len(t) + 1 for t in texts], out=self.starts[1:])
-        self.kinds = char_classes()[self.codes]
+        self.kinds = (char_classes() if classes is None else classes)[self.codes]
         self._sums: np.ndarray | None = None
 
     def hashes(self, begin: np.ndarray, end: np.ndarray, codes: np.ndarray | None = None) -> np.ndarray:
@@ -98,7 +101,11 @@ class Block:
             sums = np.zeros(len(self.codes) + 1, np.uint64)
             np.cumsum(_char_values()[self.codes if codes is None else codes] * up[: len(self.codes)], out=sums[1:])
             self._sums = sums if codes is None else self._sums
-        return mix((sums[end] - sums[begin]) * down[begin])
+        found = mix((sums[end] - sums[begin]) * down[begin])
+        for k in np.flatnonzero(end - begin > _SUMMED).tolist():
+            span = (self.codes if codes is None else codes)[begin[k] : end[k]]
+            found[k] = int.from_bytes(blake2b(span.tobytes(), digest_size=8).digest(), "little")
+        return found
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Begin and end of each run of letters, marks and digits."""
