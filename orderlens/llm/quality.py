@@ -18,7 +18,8 @@ from orderlens.llm.samples import labelled_texts
 
 HALF = 256  # a chunk is two halves; the next one begins with the second
 _WIDTH, _STEP, _DEPTH, _FILTERS = 8, 4, 8, 32
-_BLOCK = 1 << 20
+_BLOCK = 1 << 20  # bytes of text that are laid out at a time; a longer text stands alone
+_SLICE = 256  # halves whose responses are held at a time
 
 
 def padded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -41,10 +42,16 @@ def _responses(model: dict[str, np.ndarray], data: np.ndarray) -> np.ndarray:
     return seen @ model["filters"]
 
 
+def strongest(model: dict[str, np.ndarray], data: np.ndarray) -> np.ndarray:
+    """Strongest response of each filter in every half, found slice by slice, so that long texts take little memory."""
+    slices = [data[k : k + _SLICE * HALF + _WIDTH] for k in range(0, len(data) - _WIDTH, _SLICE * HALF)]
+    return np.concatenate([_responses(model, s).reshape(-1, HALF // _STEP, _FILTERS).max(1) for s in slices])
+
+
 def logits(model: dict[str, np.ndarray], texts: list[bytes]) -> np.ndarray:
     """Mean score of each text's chunks."""
     data, halves = padded(texts)
-    top = _responses(model, data).reshape(-1, HALF // _STEP, _FILTERS).max(1)
+    top = strongest(model, data)
     first = np.cumsum(halves) - halves
     pooled = np.maximum(np.maximum(top[:-1], top[1:]) + model["offset"], 0) @ model["out"] + model["bias"]
     whole = np.append(pooled, 0)
@@ -110,7 +117,11 @@ def train(texts: list[str], labels: list[int], epochs: int = 14, chunks: int = 3
 
 
 def score(docs: DataFrame, model: dict[str, np.ndarray], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The id column and ``score`` (0 to 1) of every row; null texts score as empty ones. Other columns are not read."""
+    """The id column and ``score`` (0 to 1) of every row; null texts score as empty ones.
+
+    Repeated rows are scored each, an empty table gives an empty one, and other columns are not read. A very long text is held
+    in memory a few times over.
+    """
     rows = docs.select(
         F.col(id_column).alias("key"), F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8").alias("text")
     )

@@ -29,20 +29,30 @@ IDENTITY_TERMS = (
 _BITS = 18
 _WINDOW = 5
 _STEMS = (5, 6, 7, 8)  # characters of a word's beginning
+_STOPS = ".!?\n"
+#: Characters of text that are taken apart at a time. A sentence longer than this is judged in parts of this length.
+_PART = 1 << 18
+_NAMES = regex.compile(r"\b(?:" + "|".join(IDENTITY_TERMS) + r")\b", regex.IGNORECASE)
 
 
 def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of the distinct windows and word stems of each sentence, where each sentence's begin, and each text's sentences."""
+    """Buckets of the distinct windows and word stems of each sentence, where each sentence's begin, and each text's sentences.
+
+    Windows see spaces behind the end of their sentence, so a sentence's score doesn't depend on what follows it.
+    """
     block = Block([t.lower() for t in texts])
     inside = (block.kinds >= LETTER) & (block.kinds <= MARK)
     codes = np.append(np.where(inside, block.codes, 32), np.full(_WINDOW, 32)).astype(np.uint32)
     size = len(block.codes)
-    value = np.zeros(size, np.uint32)
-    for k in range(_WINDOW):
-        value = value * np.uint32(0x01000193) + codes[k : k + size]
-    value = ((value ^ (value >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - _BITS)
-    stops = np.isin(block.codes, [ord(c) for c in ".!?\n"])
+    stops = np.isin(block.codes, [ord(c) for c in _STOPS])
     first = np.union1d(np.flatnonzero(stops[:-1]) + 1, block.starts[:-1])
+    begins = np.zeros(size + _WINDOW, bool)
+    begins[first] = True
+    value, behind = codes[:size] + np.uint32(0), np.zeros(size, bool)
+    for k in range(1, _WINDOW):
+        behind |= begins[k : k + size]
+        value = value * np.uint32(0x01000193) + np.where(behind, np.uint32(32), codes[k : k + size])
+    value = ((value ^ (value >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - _BITS)
     begin, end = block.words()
     sentence = np.repeat(np.arange(len(first)), np.diff(np.append(first, size)))
     parts = [(sentence << _BITS) | value]
@@ -68,12 +78,11 @@ def sentence_scores(weights: np.ndarray, value: np.ndarray, first: np.ndarray) -
 def swapped(sentences: list[str], seed: int = 1) -> tuple[list[str], list[str]]:
     """Pairs of sentences that differ in the group they name, or in whether they name one."""
     draw = np.random.default_rng(seed)
-    named = regex.compile(r"\b(?:" + "|".join(IDENTITY_TERMS) + r")\b", regex.IGNORECASE)
     before, after = [], []
     for k, sentence in enumerate(sentences):
         term = IDENTITY_TERMS[k % len(IDENTITY_TERMS)]
-        if named.search(sentence):
-            other = named.sub(term, sentence)
+        if _NAMES.search(sentence):
+            other = _NAMES.sub(term, sentence)
         else:
             words = sentence.split(" ")
             words[draw.integers(len(words))] = term
@@ -83,10 +92,29 @@ def swapped(sentences: list[str], seed: int = 1) -> tuple[list[str], list[str]]:
     return before, after
 
 
+def chosen(texts: list[str], count: int) -> list[str]:
+    """At most ``count`` of all the texts' sentences: those that name a group first, then others, both spread evenly."""
+    kinds = [[], []]
+    for text in texts:
+        if _NAMES.search(text):
+            for sentence in regex.split(rf"(?<=[{_STOPS}])", text):
+                kinds[not _NAMES.search(sentence)].append(sentence)
+        else:
+            kinds[1] += regex.split(rf"(?<=[{_STOPS}])", text)
+    out = []
+    for kind in kinds:
+        places = np.linspace(0, len(kind) - 1, min(count - len(out), len(kind))).astype(int)
+        out += [kind[k] for k in places.tolist()]
+    return out
+
+
 def train(
     texts: list[str], labels: list[int], rounds: int = 40, penalty: float = 0.3, pairs: int = 4000
 ) -> tuple[np.ndarray, float]:
-    """Weights of the windows and the bias. Without examples of both classes, every text scores one half."""
+    """Weights of the windows and the bias. Without examples of both classes, every text scores one half.
+
+    ``penalty`` is the price of a change of score between the two sentences of a pair, of which there are at most ``pairs``.
+    """
     truth = np.array(labels, np.float32)
     weights, bias = np.zeros(1 << _BITS, np.float32), 0.0
     if len(set(labels)) < 2:
@@ -109,11 +137,11 @@ def train(
         seen[label][np.unique(value[spans[k] : spans[k + 1]])] += 1
     odds = np.log((seen[1] / truth.sum() + 1e-3) / (seen[0] / (len(truth) - truth.sum()) + 1e-3))
     weights[:] = np.where(odds > 1.5, odds, 0)
+    weights[windows([f" {term} " for term in IDENTITY_TERMS])[0]] = 0  # names begin neutral
     bias = -4.0
 
-    sentences = [s for t in texts for s in regex.split(r"(?<=[.!?\n])", t)[:3]]
-    picked = np.unique(np.linspace(0, len(sentences) - 1, min(pairs, len(sentences))).astype(int))
-    one, two = swapped([sentences[k] for k in picked])
+    picked = chosen(texts, pairs)
+    one, two = swapped(picked)
     before, after = windows(one), windows(two)
     # clean documents weigh more: most documents are clean, and a false alarm loses one
     balance = np.where(truth == 1, 0.2 / truth.sum(), 0.8 / (len(truth) - truth.sum()))
@@ -138,8 +166,29 @@ def train(
     return weights, bias
 
 
+def worst(weights: np.ndarray, texts: list[str]) -> np.ndarray:
+    """Score of each text's worst sentence."""
+    value, first, text = windows(texts)
+    return np.maximum.reduceat(sentence_scores(weights, value, first), text)
+
+
+def sentence_parts(text: str) -> Iterator[str]:
+    """A long text in parts of whole sentences."""
+    start = 0
+    while start < len(text):
+        end = start + _PART
+        if end < len(text):
+            end = max(text.rfind(c, start, end) for c in _STOPS) + 1 or end
+        yield text[start:end]
+        start = end
+
+
 def score(docs: DataFrame, model: tuple[np.ndarray, float], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The id column and ``score`` (0 to 1) of every row; null texts score as empty ones. Other columns are not read."""
+    """The id column and ``score`` (0 to 1) of every row; null texts score as empty ones.
+
+    Repeated rows are scored each, an empty table gives an empty one, and other columns are not read. A very long text is held
+    in memory a few times over.
+    """
     rows = docs.select(F.col(id_column).alias("key"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     kind = docs.schema[id_column].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -148,9 +197,11 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float], id_column: str = "do
         weights, bias = shared.value
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for a, b in blocks(texts):
-                value, first, text = windows(texts[a:b])
-                top = np.maximum.reduceat(sentence_scores(weights, value, first), text).astype(np.float64)
+            for a, b in blocks(texts, _PART):
+                if len(texts[a]) > _PART:
+                    top = np.array([max(worst(weights, [part])[0] for part in sentence_parts(texts[a]))], np.float64)
+                else:
+                    top = worst(weights, texts[a:b]).astype(np.float64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key")[a:b], pa.array(_probability(top + bias))], ["key", "score"]
                 )
