@@ -41,7 +41,7 @@ from orderlens.plans.warehouse import TABLES, Warehouse, warehouse
 from orderlens.schemas import RAW_TABLES
 from orderlens.sources import raw as raw_source
 from orderlens.sources.tables import describe_csv, export_csv, read_table, write_table
-from orderlens.streaming.incremental import refresh_in_batches
+from orderlens.streaming.incremental import refresh_orders
 from orderlens.streaming.order_stream import run_order_stream
 
 
@@ -884,22 +884,16 @@ def raw_quarantine_run(spark, raw_dir, out_dir: str | None = None):
 
 
 # incremental and streaming
-def incremental_fact_refresh(spark, raw_dir, batches: int = 4, out_dir: str | None = None, s: Settings = DEFAULT):
-    """Merge the raw order files that the stored fact lacks, in at most ``batches`` batches, and return the fact."""
-    fact = refresh_in_batches(spark, raw_dir, run_folder(spark, out_dir), batches, s)
+def incremental_fact_refresh(spark, raw_dir, files_per_batch: int = 1000, out_dir: str | None = None, s: Settings = DEFAULT):
+    """Merge the raw order files that the stored fact lacks, some files at a time, and return the fact."""
+    fact = refresh_orders(spark, raw_dir, run_folder(spark, out_dir), files_per_batch, s)
     return fact.select(
         "order_id", "customer_id", "order_status", "date_id", "unit_price", "discount_amount", "revenue",
         "order_purchase_ts", "order_delivered_ts",
     )
 
 
-def order_stream_revenue(spark, raw_dir, out_dir: str | None = None, s: Settings = DEFAULT):
+def order_stream_revenue(spark, raw_dir, files_per_batch: int = 100, out_dir: str | None = None, s: Settings = DEFAULT):
+    """Monthly delivered orders and revenue, brought up to date with the raw order files that arrived since the last run."""
     wh = _wh(spark, raw_dir, s)
-    root = run_folder(spark, out_dir)
-    path, kind = raw_source.locate(spark, raw_dir, "raw_orders")
-    if kind != "parquet":
-        raise raw_source.MissingInput(f"the order stream reads Parquet files; {path} is {kind}")
-    # a stream reads folders: that of the part files, or the one around a single file
-    folder, only = (path, None) if raw_source.is_folder(spark, path) else os.path.split(path)
-    return run_order_stream(spark, folder, wh.raw("raw_payments"), root, wh.s, max_files_per_trigger=100, path_glob=only,
-                            discounts="discount_amount" in wh.raw("raw_orders").columns)
+    return run_order_stream(spark, raw_dir, wh.raw("raw_payments"), run_folder(spark, out_dir), wh.s, files_per_batch)

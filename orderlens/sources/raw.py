@@ -40,19 +40,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
 
 
-def data_files(spark: SparkSession, raw_dir: str, name: str) -> list[tuple[str, str]]:
-    """The files of a raw table in path order, each with a mark that changes when the file does."""
-    where = spark._jvm.org.apache.hadoop.fs.Path(locate(spark, raw_dir, name)[0])
-    listing = where.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(where, True)
-    found = []
-    while listing.hasNext():
-        entry = listing.next()
-        if not entry.getPath().getName().startswith(("_", ".")):
-            path = entry.getPath().toString()
-            found.append((path, f"{path}|{entry.getLen()}|{entry.getModificationTime()}"))
-    return sorted(found)
-
-
 def _conform(df: DataFrame, name: str) -> DataFrame:
     declared = RAW_SCHEMAS[name].fields
     missing = [f.name for f in declared if f.name not in df.columns]
@@ -62,18 +49,28 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in [*declared, *extra]])
 
 
-def read_raw(spark: SparkSession, raw_dir: str, name: str, files: list[str] | None = None) -> DataFrame:
-    """One raw table with its declared column names and types, or only the given files of it."""
+def _options(name: str, fmt: str) -> dict:
+    # Without inference every CSV column is read as text, named by the files' own header.
+    return {} if fmt == "parquet" else {
+        "header": True, "escape": '"', "mode": "PERMISSIVE", "inferSchema": False, "multiLine": name in MULTILINE_TABLES}
+
+
+def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """One raw table with its declared column names and types."""
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {name!r}")
     path, fmt = locate(spark, raw_dir, name)
-    if fmt == "parquet":
-        return _conform(spark.read.parquet(*(files or [path])), name)
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-    if name in MULTILINE_TABLES:
-        reader = reader.option("multiLine", True)
-    # Without inference every column is read as text, named by the files' own header.
-    return _conform(reader.option("inferSchema", False).csv(files or path), name)
+    return _conform(spark.read.options(**_options(name, fmt)).load(path, format=fmt), name)
+
+
+def stream_raw(spark: SparkSession, raw_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """One raw table as a stream of its files, with the columns that ``read_raw`` gives. Files must not change."""
+    path, fmt = locate(spark, raw_dir, name)
+    options = _options(name, fmt) | {"maxFilesPerTrigger": files_per_batch}
+    schema = spark.read.options(**_options(name, fmt)).load(path, format=fmt).schema
+    if not is_folder(spark, path):  # a stream reads folders: here the one around a single file
+        path, options["pathGlobFilter"] = os.path.split(path)
+    return _conform(spark.readStream.schema(schema).options(**options).load(path, format=fmt), name)
 
 
 def read_all(spark: SparkSession, raw_dir: str, names=RAW_TABLES) -> dict[str, DataFrame]:

@@ -1,28 +1,28 @@
 """Monthly delivered orders and revenue maintained while raw orders arrive as a stream.
 
-Raw order rows are read with Structured Streaming. Each micro-batch (``foreachBatch``) adds its rows to a ``VersionStore``
-of latest order versions, so repeated, late and stale rows are harmless. It takes what the batch's orders counted before out
-of the monthly totals, adds what they count now, and writes the new totals. So a batch writes only its own rows, and prices
-only its own orders. Progress is kept in the stream's checkpoint, and the store logs every batch with the totals it led to: a
-restart resumes without double counting and a replayed batch changes nothing. Payments are a static table.
+Raw order rows are read with Structured Streaming. Each micro-batch adds its order versions to a table (``incremental``), so
+repeated, late and stale rows are harmless. It takes what the batch's orders counted before out of the monthly totals, adds
+what they count now, and appends the new totals. So a batch writes only its own rows, and prices only its own orders.
+Progress is kept in the stream's checkpoint: a restart resumes without double counting. A replayed batch starts from the
+totals and versions of the batches before it, so it finds the same totals again. Payments are a static table.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.config import DEFAULT, Settings
 from orderlens.functions.exprs import money, parse_ts
+from orderlens.operators.materialize import materialize
 from orderlens.plans.cleaning import deduplicate
 from orderlens.plans.star import discount_expr, order_payment_rollup
-from orderlens.schemas import MONEY, OPTIONAL_COLUMNS, RAW_SCHEMAS
-from orderlens.streaming.versions import VersionStore
+from orderlens.schemas import MONEY
+from orderlens.sources.raw import stream_raw
+from orderlens.sources.tables import read_table
+from orderlens.streaming.incremental import VERSIONS, add_batch, new_files, versions_before
 
-TOTALS = "order_month date, orders bigint, revenue decimal(18,2)"
+TOTALS = "monthly_revenue"
 
 
 def _versions(raw: DataFrame) -> DataFrame:
@@ -63,54 +63,28 @@ def monthly_from_state(state: DataFrame, payments: DataFrame, s: Settings = DEFA
     return _per_month(_counted(_priced(state, payments, s)))
 
 
-class MonthlyRevenueSink:
-    """The ``foreachBatch`` function: add the batch's order versions and correct the monthly totals."""
-
-    def __init__(self, root: str, payments: DataFrame, s: Settings = DEFAULT):
-        self.root, self.payments, self.s = root, payments, s
-
-    def totals(self, spark: SparkSession) -> DataFrame | None:
-        path = VersionStore(spark, self.root).note()
-        return None if path is None else spark.read.parquet(path)
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        store, mark = VersionStore(spark, self.root), f"batch {epoch_id}"
-        if mark in store.marks():
-            return
-        path = store.write(deduplicate(_priced(_versions(batch), self.payments, self.s)), "delta")
-        incoming, state, totals = spark.read.parquet(path), store.current(), self.totals(spark)
-        if state is None:
-            changes = _counted(incoming)
-        else:
-            before = state.join(incoming.select("order_id"), "order_id", "left_semi")
-            after = deduplicate(before.unionByName(incoming))
-            changes = totals.unionByName(_counted(before, -1)).unionByName(_counted(after))
-        store.log(path, "delta", [mark], store.write(_per_month(changes), "monthly"))
+def monthly_totals(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame:
+    """Totals after a batch, or after the latest one."""
+    totals = read_table(spark, root, TOTALS)
+    last = totals.agg(F.max("batch")).first()[0] if batch is None else batch
+    return totals.filter(F.col("batch") == last).drop("batch").distinct()
 
 
 def run_order_stream(
-    spark: SparkSession, source_dir: str, payments: DataFrame, root: str, s: Settings = DEFAULT,
-    max_files_per_trigger: int = 1, path_glob: str | None = None, discounts: bool = False,
+    spark: SparkSession, raw_dir: str, payments: DataFrame, root: str, s: Settings = DEFAULT, files_per_batch: int = 1,
 ) -> DataFrame:
-    """Process every raw order file now present under ``source_dir`` and return the monthly totals.
-
-    ``discounts`` says that the files hold a column ``discount_amount``; without it discounts are drawn.
-    """
-    schema = RAW_SCHEMAS["raw_orders"]
-    if discounts:
-        schema = T.StructType([*schema.fields, OPTIONAL_COLUMNS["raw_orders"]["discount_amount"]])
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    stream = reader.parquet(source_dir)
-    sink = MonthlyRevenueSink(root, payments, s)
-    query = (
-        stream.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", os.path.join(root, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    totals = sink.totals(spark)
-    return spark.createDataFrame([], TOTALS) if totals is None else totals
+    """Process every raw order file that ``root`` doesn't know yet and return the monthly totals."""
+
+    def count(rows: DataFrame, batch: int) -> None:
+        incoming = materialize(deduplicate(_priced(_versions(rows), payments, s)))
+        add_batch(incoming, root, VERSIONS, batch)
+        changes = _counted(incoming)
+        if batch:
+            known = versions_before(spark, root, batch).join(incoming.select("order_id"), "order_id", "left_semi")
+            before = materialize(deduplicate(known))
+            after = deduplicate(before.unionByName(incoming))
+            changes = monthly_totals(spark, root, batch - 1).unionByName(_counted(before, -1)).unionByName(_counted(after))
+        add_batch(_per_month(changes), root, TOTALS, batch)
+
+    new_files(stream_raw(spark, raw_dir, "raw_orders", files_per_batch), root, count)
+    return monthly_totals(spark, root)

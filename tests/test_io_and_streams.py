@@ -9,7 +9,7 @@ from orderlens.functions.exprs import parse_ts
 from orderlens.plans import cleaning, star
 from orderlens.schemas import RAW_SCHEMAS
 from orderlens.sources.raw import MissingInput, ingest_report, read_all, read_raw
-from orderlens.streaming.incremental import refresh_in_batches
+from orderlens.streaming.incremental import add_batch, refresh_orders
 from orderlens.streaming.order_stream import monthly_from_state, run_order_stream
 
 
@@ -50,58 +50,58 @@ def _full_dedup(spark, root):
     return cleaning.deduplicate(fact), r
 
 
-@pytest.mark.parametrize("batches,compact_every", [(3, 8), (3, 2), (1, 1)])
-def test_incremental_refresh_equals_full_rebuild(spark, data_root, scratch, batches, compact_every):
-    source, raw, store = _small(data_root), os.path.join(scratch, "raw"), os.path.join(scratch, "store")
-    expected, r = _full_dedup(spark, source)
+def _only_children(data_root, raw):
     os.makedirs(raw)
     for name in ("raw_order_items", "raw_payments", "raw_reviews"):
-        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(raw, f"{name}.parquet"))
+        os.symlink(os.path.join(_small(data_root), f"{name}.parquet"), os.path.join(raw, f"{name}.parquet"))
+
+
+@pytest.mark.parametrize("files_per_batch", [2, 100])
+def test_incremental_refresh_equals_full_rebuild(spark, data_root, scratch, files_per_batch):
+    raw, store = os.path.join(scratch, "raw"), os.path.join(scratch, "store")
+    expected, r = _full_dedup(spark, _small(data_root))
+    _only_children(data_root, raw)
     orders = os.path.join(raw, "raw_orders.parquet")
     late = F.col("order_purchase_timestamp") < "2017-06"
     r["raw_orders"].filter(~late | late.isNull()).repartition(7).write.parquet(orders)
-    refresh_in_batches(spark, raw, store, batches, compact_every=compact_every)
+    refresh_orders(spark, raw, store, files_per_batch)
     # Older orders and a repeat of some known ones arrive in new files; only those are merged.
     r["raw_orders"].filter(late).repartition(2).write.mode("append").parquet(orders)
     r["raw_orders"].limit(100).write.mode("append").parquet(orders)
-    got = refresh_in_batches(spark, raw, store, batches, compact_every=compact_every)
-    assert sorted(got.select(*expected.columns).collect(), key=str) == sorted(expected.collect(), key=str)
-    log = spark.read.parquet(os.path.join(store, "_batches"))
-    merges = log.filter("kind = 'delta'").count()
-    assert merges <= 2 * batches
-    refresh_in_batches(spark, raw, store, batches, compact_every=compact_every)
-    assert spark.read.parquet(os.path.join(store, "_batches")).filter("kind = 'delta'").count() == merges
+    got = refresh_orders(spark, raw, store, files_per_batch)
+    rows = sorted(expected.collect(), key=str)
+    assert sorted(got.select(*expected.columns).collect(), key=str) == rows
+    versions = os.path.join(store, "order_versions")
+    stored = spark.read.parquet(versions)
+    batches = {r["batch"]: r["count"] for r in stored.groupBy("batch").count().collect()}
+    assert len(batches) == (6 if files_per_batch == 2 else 2)
+    # Nothing new arrives; then a batch is replayed, as after a stop between its write and the stream's own note of it.
+    refresh_orders(spark, raw, store, files_per_batch)
+    assert spark.read.parquet(versions).count() == sum(batches.values())
+    add_batch(stored.filter("batch = 0").drop("batch"), store, "order_versions", 0)
+    assert sorted(refresh_orders(spark, raw, store, files_per_batch).select(*expected.columns).collect(), key=str) == rows
 
 
 def test_order_stream_with_late_and_stale_files_equals_batch_result(spark, data_root, scratch):
-    root = _small(data_root)
-    raw = read_raw(spark, root, "raw_orders")
-    payments = read_raw(spark, root, "raw_payments")
-    src = os.path.join(scratch, "incoming")
-    # Files arrive newest-last except one that holds every row again (repeats) and arrives after the rest.
-    parts = raw.withColumn("__k", F.abs(F.hash("order_id")) % 3)
-    for k in range(3):
-        parts.filter(F.col("__k") == k).drop("__k").coalesce(1).write.parquet(os.path.join(src, f"part{k}"))
-    raw.coalesce(1).write.parquet(os.path.join(src, "part9_replay"))
-    flat = os.path.join(scratch, "flat")
-    for d in sorted(os.listdir(src)):
-        for f in os.listdir(os.path.join(src, d)):
-            if f.endswith(".parquet"):
-                os.makedirs(flat, exist_ok=True)
-                os.link(os.path.join(src, d, f), os.path.join(flat, f"{d}-{f}"))
-    got = run_order_stream(spark, flat, payments, os.path.join(scratch, "stream"), max_files_per_trigger=1)
-    state = cleaning.deduplicate(raw.select(
+    rows, payments = (read_raw(spark, _small(data_root), n) for n in ("raw_orders", "raw_payments"))
+    root, orders = os.path.join(scratch, "stream"), os.path.join(scratch, "raw", "raw_orders.parquet")
+    state = cleaning.deduplicate(rows.select(
         "order_id", "order_status",
         parse_ts("order_purchase_timestamp").alias("order_purchase_ts"),
         parse_ts("order_approved_at").alias("order_approved_ts"),
         parse_ts("order_delivered_customer_date").alias("order_delivered_ts"),
     ))
-    expected = monthly_from_state(state, payments)
-    assert sorted(got.collect()) == sorted(expected.collect())
-    # A restart with nothing new, and one with a file seen before under a new name, change nothing.
-    for again in (False, True):
-        if again:
-            first = os.path.join(flat, sorted(os.listdir(flat))[0])
-            os.link(first, os.path.join(flat, "repeated.parquet"))
-        restarted = run_order_stream(spark, flat, payments, os.path.join(scratch, "stream"))
-        assert sorted(restarted.collect()) == sorted(expected.collect())
+    expected = sorted(monthly_from_state(state, payments).collect())
+    run = lambda: sorted(run_order_stream(spark, os.path.dirname(orders), payments, root).collect())
+    # Files arrive in three parts, the newest orders first.
+    rows.repartitionByRange(3, F.col("order_purchase_timestamp").desc()).write.parquet(orders)
+    assert run() == expected
+    assert run() == expected  # nothing new
+    rows.coalesce(1).write.mode("append").parquet(orders)  # every row again
+    assert run() == expected
+    # A batch replayed after a stop has its versions and totals twice.
+    for name in ("order_versions", "monthly_revenue"):
+        add_batch(spark.read.parquet(os.path.join(root, name, "batch=3")), root, name, 3)
+    assert run() == expected
+    rows.limit(50).coalesce(1).write.mode("append").parquet(orders)
+    assert run() == expected
