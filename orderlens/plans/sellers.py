@@ -119,7 +119,8 @@ def great_circle_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> C
     a1, a2 = F.radians(lat1), F.radians(lat2)
     half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
     chord = half(lat1, lat2) + F.cos(a1) * F.cos(a2) * half(lng1, lng2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), chord)))
+    # rounding may lift the chord of opposite points above 1; least() would turn a missing point into the far side
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))
 
 
 def least_squares(df: DataFrame, y: str, xs: list[str]) -> tuple[float, list[float]]:
@@ -134,11 +135,13 @@ def least_squares(df: DataFrame, y: str, xs: list[str]) -> tuple[float, list[flo
         return float("nan"), [float("nan")] * len(xs)
     k = range(len(xs))
     cov = np.array([[found.value(f"c{min(i, j)}_{max(i, j)}") for j in k] for i in k])
+    means = np.array([found.value(f"m{i}") for i in k])
     spread = np.sqrt(np.diag(cov))
-    scale = np.where(spread > 0, spread, 1.0)
+    varies = spread > 1e-9 * np.abs(means)  # less is rounding
+    scale = np.where(varies, spread, 1.0)
     with_y = np.array([found.value(f"c{i}_{len(xs)}") for i in k])
-    slopes = np.linalg.lstsq(cov / np.outer(scale, scale), with_y / scale, rcond=None)[0] / scale
-    means = np.array([found.value(f"m{i}") for i in k])
+    cov = np.where(np.outer(varies, varies), cov, 0.0)
+    slopes = np.linalg.lstsq(cov / np.outer(scale, scale), np.where(varies, with_y, 0.0) / scale, rcond=1e-12)[0] / scale
     return float(found.value(f"m{len(xs)}") - slopes @ means), [float(b) for b in slopes]
 
 
