@@ -236,8 +236,8 @@ def near_copies(
     worded = texts.filter("text is not null")
     idf = spark.sparkContext.broadcast(commonness(worded))
     drawn = materialize(_bands(worded, idf))
-    firsts = drawn.groupBy("copy").agg(F.min("id").alias("id"))
-    bands = firsts.join(drawn, ["copy", "id"]).dropDuplicates(["id"]).select("id", F.explode("bands").alias("key"))
+    firsts = materialize(drawn.groupBy("copy").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands")))  # equal for equal texts
+    bands = firsts.dropDuplicates(["id"]).select("id", F.explode("bands").alias("key"))
     crowded = bands.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = materialize(bands.join(crowded, "key"))
     central = members.groupBy("id").agg(F.sum("size").alias("central"))
@@ -257,10 +257,11 @@ def near_copies(
     links = links.union(_left_over(placed, compared, idf, threshold))
     parts = components(links)
 
-    classes = firsts.join(parts, "id", "left").select("copy", F.coalesce("part", "id").alias("class"))
+    # A digest may stand on a third of all rows. Spark splits such a key only where both sides of a join are plain tables.
+    classes = materialize(firsts.join(parts, "id", "left").select("copy", F.coalesce("part", "id").alias("class")))
     named = drawn.select("id", "copy").join(classes, "copy").select("id", "class")
     hashed = texts.select("id", F.md5(F.nullif("text", F.lit(""))).alias("copy"))
     rest = materialize(hashed.join(drawn.select("id", "copy"), ["id", "copy"], "left_anti"))
-    equal = rest.filter("copy is not null").groupBy("copy").agg(F.min("id").alias("class"))
+    equal = materialize(rest.filter("copy is not null").groupBy("copy").agg(F.min("id").alias("class")))
     rest = rest.join(equal, "copy", "left").select("id", F.coalesce("class", "id").alias("class"))
     return named.union(rest).select(F.col("id").alias(id_column), F.col("class").alias("class_id"))

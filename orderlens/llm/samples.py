@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FINE = 10**12  # steps of a sampling share, enough for any number of labels
+
 
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, use: Column, sizes: dict[int, int], longest: int = 100_000
@@ -20,8 +22,8 @@ def labelled_texts(
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     wanted = F.lit(False)
     for value, count in counts.items():
-        share = int(1_000_000 * min(1.0, sizes[value] / count))
-        wanted |= (F.col("label") == value) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+        share = int(_FINE * min(1.0, sizes[value] / count))
+        wanted |= (F.col("label") == value) & (F.pmod(F.xxhash64("doc_id"), F.lit(_FINE)) < share)
     bound = 2 * sum(sizes.values())
     chosen = known.filter(wanted).limit(bound)
     rows = docs.select("doc_id", "text").filter(F.length("text") <= longest).join(F.broadcast(chosen), "doc_id")
