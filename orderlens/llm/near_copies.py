@@ -238,12 +238,12 @@ def near_copies(
     drawn = materialize(_bands(worded, idf))
     firsts = materialize(drawn.groupBy("copy").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands")))  # equal for equal texts
     bands = firsts.dropDuplicates(["id"]).select("id", F.explode("bands").alias("key"))
-    crowded = bands.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    # Here too, what belongs to a key is stored before it is joined back, so that Spark can split a band that many texts share.
+    crowded = materialize(bands.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"))
     members = materialize(bands.join(crowded, "key"))
     central = members.groupBy("id").agg(F.sum("size").alias("central"))
-    members = members.join(central, "id")
-    leader = members.groupBy("key").agg(F.max(F.struct("central", -F.col("id"))).alias("top"))
-    leader = leader.select("key", (-F.col("top.col2")).alias("other"))
+    leader = members.join(central, "id").groupBy("key").agg(F.max(F.struct("central", -F.col("id"))).alias("top"))
+    leader = materialize(leader.select("key", (-F.col("top.col2")).alias("other")))
     members = materialize(members.join(leader, "key").select("key", "id", "other"))
     compared = materialize(worded.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
 
