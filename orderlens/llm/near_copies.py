@@ -10,6 +10,9 @@ text that stands in the most crowded bands, usually what the others were copied
 others, and what it matches joins its class. Only the texts that are left over still have to meet the others. They do so
 in cells of a few hundred texts, each of which is one matrix product. So no link between candidates is lost, and a large
 group of true copies costs about one comparison a text.
+
+Common passages can draw many unlike texts into one band. Similar texts always share one of their rarest shingles, so
+texts of a crowded band meet only within families that such shared rare shingles connect.
 """
 
 from __future__ import annotations
@@ -156,6 +159,21 @@ def similarities(texts: list[str], idf: np.ndarray) -> np.ndarray:
     return shared / np.maximum(total[:, None] + total - shared, 1e-9)
 
 
+def rare_shingles(texts: list[str], idf: np.ndarray, rarity: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The text and hash of each text's rarest shingles, such that two similar texts share at least one of them.
+
+    Similar texts share ``threshold`` of the weight of either. All shingles are taken in one order, rarest first, until
+    what follows weighs less than that. Then the first shingle that two similar texts share is among those of both.
+    """
+    owner, shingle, weight = weighted_shingles(texts, idf)
+    order = np.lexsort((shingle, -rarity[shingle >> np.uint64(44 - _SKETCH_BITS)], owner))
+    owner, shingle, weight = owner[order], shingle[order], weight[order].astype(np.float64)
+    total = np.bincount(owner, weight, len(texts))
+    before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[owner]
+    rare = total[owner] - before >= (threshold - 0.001) * total[owner]  # a little more than needed, against rounding
+    return owner[rare], shingle[rare].astype(np.int64)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``id`` and ``part``, the smallest id it is connected with, of every id in ``edges`` (a, b)."""
     both = materialize(edges.select("a", "b").union(edges.select("b", "a")).distinct())
@@ -199,15 +217,44 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf, threshold: float) -> Data
     return pairs.join(texts, "id").join(other, "other").select("a", "b", "text", "other_text").mapInArrow(run, "a long, b long")
 
 
+def _families(members: DataFrame, texts: DataFrame, idf, threshold: float) -> DataFrame:
+    """``members`` with a ``family``: similar texts of a band are always in the same one.
+
+    A band that fits one cell is one family. In larger ones, families are what shared rare shingles connect.
+    """
+    crowded = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.count_if("left").alias("asking"))
+    crowded = materialize(crowded.filter((F.col("n") > _CELL) & (F.col("asking") > 0)).select("key", F.lit(True).alias("crowded")))
+    crowd = materialize(texts.join(members.join(crowded, "key").select("id").distinct(), "id", "left_semi"))
+    rarity = members.sparkSession.sparkContext.broadcast(commonness(crowd))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for a, b in blocks(texts):
+                text, shingle = rare_shingles(texts[a:b], idf.value, rarity.value, threshold)
+                ids = batch.column("id").slice(a, b - a).take(pa.array(text))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(shingle)], ["a", "shingle"])
+
+    rare = materialize(crowd.select("id", "text").mapInArrow(run, "a long, shingle long"))
+    shared = rare.groupBy("shingle").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    linked = rare.join(materialize(shared.select("shingle", "b")), "shingle").filter("a <> b").select("a", "b")
+    family = components(linked).select("id", F.col("part").alias("family"))
+    placed = members.join(crowded, "key", "left").join(family, "id", "left")
+    own = F.when(F.col("crowded"), F.coalesce("family", "id"))
+    return placed.select("key", "id", "part", "left", F.coalesce(own, F.lit(0)).alias("family"))
+
+
 def _left_over(members: DataFrame, texts: DataFrame, idf, threshold: float) -> DataFrame:
-    """Links (a, b) between the texts ``left`` over in a band and all others of the band that are not in their part."""
-    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("all"), F.count_if("left").alias("asking")).filter("asking > 0")
-    sizes = sizes.select("key", *(F.ceil(F.col(c) / _CELL).cast("int").alias(c) for c in ("all", "asking")))
-    rows = members.join(sizes, "key")
+    """Links (a, b) between the texts ``left`` over in a band and all others of their family there that are not in their part."""
+    group = ["key", "family"]
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("all"), F.count_if("left").alias("asking"))
+    sizes = sizes.filter((F.col("asking") > 0) & (F.col("all") > 1))
+    sizes = sizes.select(*group, *(F.ceil(F.col(c) / _CELL).cast("int").alias(c) for c in ("all", "asking")))
+    rows = members.join(sizes, group)
     block = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    there = rows.select("key", every("asking").alias("i"), block("all").alias("j"), "id", "part", F.lit(False).alias("asks"))
-    asking = rows.filter("left").select("key", block("asking").alias("i"), every("all").alias("j"), "id", "part", F.lit(True).alias("asks"))
+    there = rows.select(*group, every("asking").alias("i"), block("all").alias("j"), "id", "part", F.lit(False).alias("asks"))
+    asking = rows.filter("left").select(*group, block("asking").alias("i"), every("all").alias("j"), "id", "part", F.lit(True).alias("asks"))
 
     def meet(cell: pa.Table) -> pa.Table:
         ids, part, asks = (cell.column(c).to_numpy() for c in ("id", "part", "asks"))
@@ -218,7 +265,7 @@ def _left_over(members: DataFrame, texts: DataFrame, idf, threshold: float) -> D
         return pa.table({"a": ids[a[one]], "b": ids[b[one]]})
 
     cells = there.union(asking).join(texts, "id")
-    return cells.groupBy("key", "i", "j").applyInArrow(meet, "a long, b long")
+    return cells.groupBy(*group, "i", "j").applyInArrow(meet, "a long, b long")
 
 
 def near_copies(
@@ -254,6 +301,7 @@ def near_copies(
     placed = members.join(names, "id", "left").withColumn("part", F.coalesce("part", "id"))
     placed = placed.join(names.toDF("other", "main"), "other", "left").withColumn("main", F.coalesce("main", "other"))
     placed = materialize(placed.select("key", "id", "part", (F.col("part") != F.col("main")).alias("left")))
+    placed = materialize(_families(placed, compared, idf, threshold))
     links = links.union(_left_over(placed, compared, idf, threshold))
     parts = components(links)
 

@@ -2,8 +2,10 @@
 
 import math
 import os
+import random
 from collections import Counter
 
+import numpy as np
 import regex
 
 from orderlens.llm import near_copies
@@ -38,3 +40,39 @@ def test_similar_documents_share_a_class_and_unlike_ones_do_not(spark, data_root
             part[a] = part[b] = min(part[a], part[b])
     worded = [doc for doc, shingles in sets.items() if shingles]
     assert all(part[doc] == part[found[doc]] for doc in worded)
+
+
+def _words(rng, n):
+    return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+
+def _with_common_passage(texts, copies):
+    """Made-up texts that share half of their words; every fifth of the first ones has a copy with one word changed."""
+    rng = random.Random(5)
+    common = _words(rng, 150)
+    rows = [(k, common + _words(rng, 150)) for k in range(texts)]
+    for k in range(copies):
+        words = list(rows[5 * k][1])
+        words[200 + k] = "changed"
+        rows.append((texts + k, words))
+    return [(k, " ".join(words)) for k, words in rows]
+
+
+def test_similar_texts_share_a_rare_shingle_and_a_common_passage_has_none():
+    texts = [text for _, text in _with_common_passage(60, 12)]
+    counts = Counter(s for text in texts for s in near_copies.weighted_shingles([text])[1].tolist())
+    idf = np.ones(1 << 18, np.float32)
+    rarity = np.ones(1 << 18)
+    for shingle, n in counts.items():
+        rarity[shingle >> 26] = min(rarity[shingle >> 26], 1 / n)
+    owner, shingle = near_copies.rare_shingles(texts, idf, rarity, 0.8)
+    rare = [set(shingle[owner == k].tolist()) for k in range(len(texts))]
+    met = {(a, b) for b in range(len(texts)) for a in range(b) if rare[a] & rare[b]}
+    assert met == {(5 * k, 60 + k) for k in range(12)}
+
+
+def test_near_copies_are_found_in_bands_crowded_by_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "_CELL", 8)  # so that small bands count as crowded
+    docs = spark.createDataFrame(_with_common_passage(300, 40), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_copies.near_copies(docs).collect()}
+    assert found == {k: k for k in range(300)} | {300 + k: 5 * k for k in range(40)}
