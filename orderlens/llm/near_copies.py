@@ -217,6 +217,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf, threshold: float) -> Data
     return pairs.join(texts, "id").join(other, "other").select("a", "b", "text", "other_text").mapInArrow(run, "a long, b long")
 
 
+def _with_ids(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """One text for each id of ``members``. The ids are stored first, so that Spark knows if they are few and needn't shuffle all texts."""
+    ids = materialize(members.select("id").distinct())
+    return materialize(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]))
+
+
 def _families(members: DataFrame, texts: DataFrame, idf, threshold: float) -> DataFrame:
     """``members`` with a ``family``: similar texts of a band are always in the same one.
 
@@ -224,7 +230,7 @@ def _families(members: DataFrame, texts: DataFrame, idf, threshold: float) -> Da
     """
     crowded = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.count_if("left").alias("asking"))
     crowded = materialize(crowded.filter((F.col("n") > _CELL) & (F.col("asking") > 0)).select("key", F.lit(True).alias("crowded")))
-    crowd = materialize(texts.join(members.join(crowded, "key").select("id").distinct(), "id", "left_semi"))
+    crowd = _with_ids(texts, members.join(crowded, "key"))
     rarity = members.sparkSession.sparkContext.broadcast(commonness(crowd))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,7 +298,7 @@ def near_copies(
     leader = members.groupBy("key").agg(F.max(F.struct("central", -F.col("id"))).alias("top"))
     leader = leader.select("key", (-F.col("top.col2")).alias("other"))
     members = materialize(members.join(leader, "key").select("key", "id", "other"))
-    compared = materialize(worded.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
+    compared = _with_ids(worded, members)
 
     pairs = members.filter("id <> other").select("id", "other", F.col("id").alias("a"), F.col("other").alias("b")).distinct()
     links = materialize(_verified(pairs, compared, idf, threshold))
