@@ -3,7 +3,8 @@
 Vectors are projected to a few dimensions, and a Hilbert curve through them gives each a place in an ordering in which
 near places mean near vectors. The converse fails at the folds of one curve, so there are several, each with its own
 projection and shift. An ordering is cut into segments. A query meets all vectors of its own segment and of those around
-it, and the best of all curves merge into one ranking by the exact distance.
+it, but for those that it met on an earlier curve. So no two vectors are compared twice, and a query never meets more than
+the table. The best of all curves merge into one ranking by the exact distance.
 
 ``window`` is the share of each ordering that a query meets. Clustered embeddings need little of it. Vectors without any
 structure, all nearly as far from each other, need about half of it for a recall of 0.9, and work then grows with the
@@ -12,6 +13,7 @@ number of queries times that of vectors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.materialize import materialize
+
 #: Vectors and queries that meet in one task at a time, at most on average.
 CELL_ROWS = 20_000
+#: Segments on either side of a query's own that make up its window.
+STEPS = 8
 _BITS = 10
 
 
@@ -89,6 +95,20 @@ def nearest(queries: tuple[np.ndarray, np.ndarray], rows: tuple[np.ndarray, np.n
             yield name, ids[close][best], exact[best]
 
 
+def unmet(opened: np.ndarray, lies: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Queries with equal windows, and the rows that lie in none of these windows.
+
+    ``opened`` holds for each query the segment where its window of each ordering begins, ``lies`` the segments of each row.
+    """
+    windows, which = np.unique(opened, axis=0, return_inverse=True)
+    order = np.argsort(which.reshape(-1), kind="stable")
+    ends = np.cumsum(np.bincount(which.reshape(-1)))
+    for window, queries in zip(windows, np.split(order, ends[:-1])):
+        new = np.flatnonzero(~((lies >= window) & (lies <= window + width)).any(1))
+        if len(new):
+            yield queries, new
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
@@ -100,14 +120,13 @@ def nearest_neighbours(
     curves: int = 4,
     dimensions: int = 3,
     window: float = 0.5,
-    least: int = 1000,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
     """For each row that ``is_query`` admits, its ``k`` nearest other rows by Euclidean distance.
 
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, the exact distance in double precision. Equal
-    distances go to the smaller id. A query meets ``window`` of each ordering, and never fewer than about ``least`` vectors, so
+    distances go to the smaller id. A query meets ``window`` of each ordering and ``k`` vectors on either side of it, so
     it finds all others if there are fewer than ``k``. Rows without an id, and vectors that are null, zero, of another length than most, or
     that hold null or non-finite components, take no part. Repeated ids count as one vector. Other columns are not read.
     """
@@ -138,47 +157,52 @@ def nearest_neighbours(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = model.value.places(_matrix(batch.column("vector")))
-            for curve in range(curves):
-                number = pa.array(np.full(len(batch), curve, np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [number, pa.array(places[:, curve]), *batch.columns], ["curve", "place", *batch.schema.names]
-                )
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(places.reshape(-1)), curves).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "places"])
 
-    kind = "array<double>"
-    placed = rows.mapInArrow(place, f"curve int, place long, id long, vector {kind}, asks boolean")
+    placed = materialize(rows.mapInArrow(place, "id long, vector array<double>, asks boolean, places array<long>"))
 
     # segments of about equal size in each ordering, but for equal places, which stay together
-    segments = max(16, -(-common["n"] // CELL_ROWS))
+    segments = math.ceil(2 * STEPS / window)
     steps = [i / segments for i in range(1, segments)]
-    cuts = placed.groupBy("curve").agg(F.percentile_approx("place", steps, 20 * segments).alias("cuts"))
-    placed = placed.join(F.broadcast(cuts), "curve").withColumn(
-        "segment", F.size(F.filter("cuts", lambda c: c < F.col("place")))
-    )
-    reach = max(1, round(min(1, max(window, 2 * least / common["n"])) * segments / 2))
-    first = F.greatest(F.lit(0), F.least(F.col("segment") - reach, F.lit(segments - 1 - 2 * reach)))
-    last = F.least(F.lit(segments - 1), F.greatest(F.col("segment") + reach, F.lit(2 * reach)))
+    cuts = placed.agg(*[F.percentile_approx(F.col("places")[c], steps, 20 * segments) for c in range(curves)]).first()
+    segment = lambda c: F.size(F.filter(F.lit(cuts[c]), lambda cut: cut < F.col("places")[c]))
+    placed = placed.withColumn("segments", F.array(*map(segment, range(curves))))
+    # half the window and k vectors on either side
+    reach = min(int((window / 2 + k / common["n"]) * segments), segments)
+    farthest = max(segments - 1 - 2 * reach, 0)  # where the last window begins
+
+    each_curve = F.explode(F.sequence(F.lit(0), F.lit(curves - 1))).alias("curve")
+    placed = placed.select("id", "vector", "asks", "segments", each_curve).withColumn("segment", F.get("segments", "curve"))
     shares = F.lit(max(1, -(-(common["q"] or 0) // CELL_ROWS)))  # of the queries
     spread = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), n).cast("int")
-    # rows of a segment are dealt out by id, into more parts where many places are equal
-    parts = F.greatest(F.lit(4), F.ceil(4 * F.count(F.lit(1)) / CELL_ROWS)).cast("int").alias("parts")
-    parts = F.broadcast(placed.groupBy("curve", "segment").agg(parts))
+    # rows of a segment are dealt out by id, into as many parts as their number asks for
+    parts = F.ceil(4 * F.count(F.lit(1)) / CELL_ROWS).cast("int").alias("parts")
+    parts = F.broadcast(placed.groupBy("curve", "segment").agg(parts))  # one row per segment, whose number is fixed
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    content = ["id", "vector", "segments"]
     row_cells = placed.join(parts, ["curve", "segment"]).select(
-        "curve", "segment", spread(F.col("parts"), 1).alias("part"), every(shares).alias("share"), "id", "vector"
+        "curve", "segment", spread(F.col("parts"), 1).alias("part"), every(shares).alias("share"), *content
     )
-    around = F.explode(F.sequence(first, last)).alias("segment")
-    query_cells = placed.filter("asks").select("curve", around, spread(shares, 2).alias("share"), "id", "vector")
+    first = F.least(F.greatest(F.col("segment") - reach, F.lit(0)), F.lit(farthest))
+    around = F.explode(F.sequence(first, F.least(first + 2 * reach, F.lit(segments - 1)))).alias("segment")
+    query_cells = placed.filter("asks").select("curve", around, spread(shares, 2).alias("share"), *content)
     query_cells = query_cells.join(parts, ["curve", "segment"]).select(
-        "curve", "segment", every(F.col("parts")).alias("part"), "share", "id", "vector"
+        "curve", "segment", every(F.col("parts")).alias("part"), "share", *content
     )
     cells = row_cells.withColumn("asks", F.lit(False)).union(query_cells.withColumn("asks", F.lit(True)))
 
     def meet(cell: pa.Table) -> pa.Table:
         out = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        ids, found = cell.column("id").to_numpy(), _matrix(cell.column("vector").combine_chunks())
-        asks = cell.column("asks").to_numpy()
+        ids, asks = cell.column("id").to_numpy(), cell.column("asks").to_numpy()
+        found, lies = (_matrix(cell.column(c).combine_chunks()) for c in ("vector", "segments"))
+        best = []
         if asks.any() and not asks.all():
-            best = list(nearest((ids[asks], found[asks]), (ids[~asks], found[~asks]), k))
+            opened = np.clip(lies[asks] - reach, 0, farthest)
+            opened[:, cell.column("curve")[0].as_py() :] = segments  # no row lies there
+            for queries, new in unmet(opened, lies[~asks], 2 * reach):
+                best += nearest((ids[asks][queries], found[asks][queries]), (ids[~asks][new], found[~asks][new]), k)
+        if best:
             names = np.repeat([b[0] for b in best], [len(b[1]) for b in best])
             out = [names.astype(np.int64), *(np.concatenate([b[c] for b in best]) for c in (1, 2))]
         return pa.table(dict(zip(("query_id", "id", "score"), map(pa.array, out))))

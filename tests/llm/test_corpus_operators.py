@@ -177,6 +177,27 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert total == 300 and hits / total >= 0.9
 
 
+def test_vectors_that_met_on_one_curve_do_not_meet_on_the_next():
+    lies = np.random.default_rng(4).integers(0, 32, (400, 3))
+    opened = np.clip(lies[:40] - 8, 0, 15)
+    near = (lies >= opened[:, None]) & (lies <= opened[:, None] + 16)
+    for curve in range(3):
+        earlier = opened.copy()
+        earlier[:, curve:] = 32
+        new = np.zeros((40, 400), bool)
+        for queries, rows in neighbours.unmet(earlier, lies, 16):
+            new[np.ix_(queries, rows)] = True
+        assert (new == ~near[:, :, :curve].any(2)).all()
+
+
+@pytest.mark.parametrize("size", [2, 9, 40, 90])
+def test_small_tables_give_as_many_neighbours_as_they_can(spark, size):
+    vectors = np.random.default_rng(size).normal(size=(size, 4))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows, F.lit(True)).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [min(size - 1, 10)] * size
+
+
 def test_many_equal_vectors_do_not_meet_in_one_task(spark, monkeypatch):
     search = neighbours.nearest
 
