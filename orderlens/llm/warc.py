@@ -27,8 +27,8 @@ from orderlens.llm.files import each_in_a_task, located
 
 _SKIPPABLE = 0x184D2A5D
 _CHUNK = 1 << 20
-#: Ways in which the rows of one payload are dealt out when they look up their response.
-SALTS = 16
+#: Keys over which every so many rows of one payload are dealt out when they look up their response.
+SALTS, COMMON_ROWS = 16, 1_000_000
 _WRITTEN = "name string, records long"
 _READ = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
@@ -127,7 +127,8 @@ def _records(pages: DataFrame) -> DataFrame:
     """What to write: a response per distinct payload, and a revisit for every other row.
 
     Payloads take part in one aggregation, which combines equal ones before the shuffle. The other rows look their
-    response up by digest without their payload, dealt out over ``SALTS`` keys, so a very common payload is spread.
+    response up by digest without their payload. They are dealt out over ``SALTS`` keys for every ``COMMON_ROWS`` rows of the
+    payload, so a very common one is spread at any size.
     """
     pages = pages.withColumn("digest", F.sha1("html"))
     first = F.min(F.struct("page_id", "url", "html")).alias("first")
@@ -135,9 +136,12 @@ def _records(pages: DataFrame) -> DataFrame:
     count = F.count(F.lit(1)).alias("n")
     rows = pages.groupBy("digest", "page_id", "url", F.octet_length("html").alias("size")).agg(count)
     firsts = pages.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), count.alias("total"))
-    firsts = firsts.filter("total > 1").select("digest", F.col("first.page_id").alias("first_id"), "first")
-    firsts = firsts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    again = rows.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
+    salts = (SALTS * F.ceil(F.col("total") / COMMON_ROWS)).cast("int").alias("salts")
+    firsts = firsts.filter("total > 1").select("digest", F.col("first.page_id").alias("first_id"), "first", salts)
+    common = F.broadcast(firsts.filter(F.col("salts") > SALTS).select("digest", "salts"))  # fewer than one per COMMON_ROWS pages
+    firsts = firsts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
+    salt = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("salts", F.lit(SALTS))).cast("int")
+    again = rows.join(common, "digest", "left").withColumn("salt", salt).drop("salts")
     again = again.join(firsts, ["digest", "salt"]).withColumn(
         "skip", F.struct("page_id", "url").eqNullSafe(F.col("first")).cast("int")
     )

@@ -177,6 +177,15 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert total == 300 and hits / total >= 0.9
 
 
+def test_a_common_payload_is_spread_by_its_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(warc, "COMMON_ROWS", 10)
+    pages = [(k, f"u{k}", "common" if k % 2 else f"page {k % 20}") for k in range(200)]
+    out = new_folder(spark, "test")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), out)
+    found = {r.page_id: r.refers_to for r in warc.read_archives(spark, out).collect()}
+    assert found == {k: None if k == 1 or k < 20 and k % 2 == 0 else 1 if k % 2 else k % 20 for k in range(200)}
+
+
 def test_vectors_that_met_on_one_curve_do_not_meet_on_the_next():
     lies = np.random.default_rng(4).integers(0, 32, (400, 3))
     opened = np.clip(lies[:40] - 8, 0, 15)
