@@ -1,6 +1,7 @@
 """Churn split, folds and one fitted model on the given tables; held-out ROC-AUC must reach 0.60."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -42,3 +43,25 @@ def test_logistic_model_ranks_held_out_rows(spark, data_root):
     auc = evaluation.classification_metrics(scores).first()["roc_auc"]
     assert auc >= 0.60
     assert scores.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
+
+
+def test_training_rows_are_dealt_into_few_bounded_parts(spark):
+    assert [churn.training_parts(n, 12) for n in (0, 20_000, 155_000, 1_500_000, 9_300_000)] == [1, 1, 4, 12, 19]
+
+
+def test_hold_out_models_and_folds_are_fitted_together(spark, monkeypatch):
+    running, most = [], []
+
+    def fit(name, train, cfg):
+        running.append(name)
+        time.sleep(0.3)
+        most.append(len(running))
+        running.remove(name)
+        return name
+
+    features = spark.createDataFrame([(f"p{i}", i % 2) for i in range(20)], "customer_unique_id string, churn_flag int")
+    exp = churn.ChurnExperiment(features, DEFAULT.with_(cv_folds=1, cv_parallelism=6))
+    monkeypatch.setattr(churn, "fit", fit)
+    monkeypatch.setattr(exp, "_fold_auc", lambda name, folded, k: fit(name, folded, None) and 0.5)
+    exp.fit_all(folds=True)
+    assert max(most) == 6 and exp.cross_validation().count() == 3 and exp.model("random_forest") == "random_forest"
