@@ -47,14 +47,14 @@ class Warehouse:
         return getattr(self, TABLES[name])
 
     # star layer
+    def _joined_orders(self) -> DataFrame:
+        return star.fact_orders(
+            self.raw("raw_orders"), self.raw("raw_order_items"), self.raw("raw_payments"), self.raw("raw_reviews"), self.s
+        )
+
     @cached_property
     def star_fact(self) -> DataFrame:
-        return materialize(
-            star.fact_orders(
-                self.raw("raw_orders"), self.raw("raw_order_items"), self.raw("raw_payments"),
-                self.raw("raw_reviews"), self.s,
-            )
-        )
+        return materialize(self._joined_orders())
 
     @cached_property
     def dim_time(self) -> DataFrame:
@@ -75,7 +75,9 @@ class Warehouse:
     # clean layer
     @cached_property
     def deduped(self) -> DataFrame:
-        return materialize(cleaning.deduplicate(self.star_fact))
+        # Joined rows already lie sorted by order, so they are deduplicated in place. A stored star fact has lost that order
+        # and must be shuffled and sorted, but spares the joins.
+        return materialize(cleaning.deduplicate(self.star_fact if "star_fact" in vars(self) else self._joined_orders()))
 
     @cached_property
     def imputed(self) -> DataFrame:

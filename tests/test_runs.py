@@ -11,7 +11,7 @@ from orderlens import jobs
 from orderlens.config import DEFAULT
 from orderlens.plans import leakage
 from orderlens.plans.churn import FEATURES, ChurnExperiment, ModelConfig
-from orderlens.plans.warehouse import release, warehouse
+from orderlens.plans.warehouse import Warehouse, release, warehouse
 from orderlens.schemas import RAW_TABLES
 from orderlens.sources.raw import MissingInput
 
@@ -200,3 +200,10 @@ def test_layers_can_be_released(spark, raw):
     before = jobs.revenue_kpis(spark, raw).collect()
     assert release(spark) > 0 and release(spark) == 0
     assert jobs.revenue_kpis(spark, raw).collect() == before
+
+
+def test_clean_orders_need_no_stored_star_fact(spark, raw):
+    alone, after = Warehouse(spark, raw), Warehouse(spark, raw)
+    after.star_fact
+    assert _same(alone.deduped, after.deduped)
+    assert "star_fact" not in vars(alone)
