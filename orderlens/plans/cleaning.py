@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.config import DEFAULT, Settings
 from orderlens.functions.exprs import (
@@ -217,26 +218,31 @@ def impute_customers(dim_customers: DataFrame) -> DataFrame:
     )
 
 
+def _value_text(field: T.StructField) -> Column:
+    """Text that is equal just where two values of the column are."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # 0.0 and -0.0 are equal
+    elif isinstance(field.dataType, T.TimestampType):
+        value = F.unix_micros(value)  # two instants may share a local time
+    return value.cast("string")
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """Per column: NULL count and share, distinct non-NULL values, smallest value as a sample, high-NULL flag.
 
-    One aggregation computes every column at once; the wide row is then unpivoted with ``stack``.
+    One aggregate over the table gives NULLs and samples of every column. Distinct values are counted from (column, value)
+    pairs, so that no task sorts a copy of its rows for every column.
     """
     aggs = []
     for c in df.columns:
-        text = F.col(f"`{c}`").cast("string")
-        aggs += [
-            F.count_if(F.col(f"`{c}`").isNull()).alias(f"n__{c}"),
-            F.countDistinct(F.col(f"`{c}`")).alias(f"u__{c}"),
-            F.min(text).alias(f"s__{c}"),
-        ]
+        aggs += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"n__{c}"), F.min(F.col(f"`{c}`").cast("string")).alias(f"s__{c}")]
     wide = df.agg(F.count(F.lit(1)).alias("__rows"), *aggs)
-    pairs = ", ".join(
-        f"'{c}', `n__{c}`, `u__{c}`, `s__{c}`" for c in df.columns
-    )
-    long = wide.selectExpr(
-        "__rows", f"stack({len(df.columns)}, {pairs}) as (column_name, null_count, unique_count, sample_value)"
-    )
+    items = ", ".join(f"{i}, '{c}', `n__{c}`, `s__{c}`" for i, c in enumerate(df.columns))
+    counted = wide.selectExpr("__rows", f"stack({len(df.columns)}, {items}) as (__place, column_name, null_count, sample_value)")
+    pairs = df.select(F.posexplode(F.array(*[_value_text(f) for f in df.schema.fields])).alias("__place", "__value"))
+    distinct = pairs.filter(F.col("__value").isNotNull()).distinct().groupBy("__place").agg(F.count(F.lit(1)).alias("__distinct"))
+    long = counted.join(distinct, "__place", "left").withColumn("unique_count", F.coalesce("__distinct", F.lit(0)))
     null_pct = pct(F.col("null_count"), F.col("__rows"), 2)
     return long.select(
         "column_name",

@@ -132,3 +132,12 @@ def test_churn_flag_boundaries_and_accounts_without_orders(spark):
     assert out["b"]["recency_days"] == 181 and out["b"]["churn_flag"] == 1
     assert out["c"]["churn_flag"] == 1 and out["c"]["customer_segment"] == "new"
     assert out["c"]["rfm_segment"] == "unknown" and out["c"]["total_orders"] == 0
+
+
+def test_profile_counts_values_without_copying_rows_per_column(table):
+    df = table("code string, weight double, day date", ("b", "0.0", "2018-01-02"), ("a", "-0.0", None), (None, "2.5", None), ("a", "NaN", None))
+    profile = cleaning.profile_table(df)
+    assert {r["column_name"]: tuple(r)[1:] for r in profile.collect()} == {
+        "code": (1, 25.0, 2, "a", True), "weight": (0, 0.0, 3, "-0.0", False), "day": (3, 75.0, 1, "2018-01-02", True)}
+    assert {tuple(r)[1:4] for r in cleaning.profile_table(df.limit(0)).collect()} == {(0, None, 0)}
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
