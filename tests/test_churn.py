@@ -1,6 +1,7 @@
 """Churn split, folds and one fitted model on the given tables; held-out ROC-AUC must reach 0.60."""
 
 import os
+import threading
 import time
 
 from pyspark.sql import functions as F
@@ -65,3 +66,22 @@ def test_hold_out_models_and_folds_are_fitted_together(spark, monkeypatch):
     monkeypatch.setattr(exp, "_fold_auc", lambda name, folded, k: fit(name, folded, None) and 0.5)
     exp.fit_all(folds=True)
     assert max(most) == 6 and exp.cross_validation().count() == 3 and exp.model("random_forest") == "random_forest"
+
+
+def _labelled(spark):
+    return spark.createDataFrame([(f"p{i}", i % 2) for i in range(20)], "customer_unique_id string, churn_flag int")
+
+
+def test_no_boosted_fit_waits_for_another(spark, monkeypatch):
+    exp = churn.ChurnExperiment(_labelled(spark), DEFAULT)
+    together = threading.Barrier(DEFAULT.cv_folds + 1, timeout=20)
+
+    def fit(name, train, cfg):
+        if name == "gradient_boosting":
+            together.wait()  # breaks unless the hold-out fit and all folds get here
+        return name
+
+    monkeypatch.setattr(churn, "fit", fit)
+    monkeypatch.setattr(exp, "_fold_auc", lambda name, folded, k: fit(name, folded, None) and 0.5)
+    exp.fit_all(folds=True)
+    assert exp.cross_validation().count() == 3
