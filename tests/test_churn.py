@@ -3,7 +3,9 @@
 import os
 import threading
 import time
+from types import SimpleNamespace
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT
@@ -85,3 +87,17 @@ def test_no_boosted_fit_waits_for_another(spark, monkeypatch):
     monkeypatch.setattr(exp, "_fold_auc", lambda name, folded, k: fit(name, folded, None) and 0.5)
     exp.fit_all(folds=True)
     assert exp.cross_validation().count() == 3
+
+
+def test_feature_importance_fits_its_models_together(spark, monkeypatch):
+    exp = churn.ChurnExperiment(_labelled(spark), DEFAULT)
+    together = threading.Barrier(len(churn.MODELS), timeout=20)
+    weights = SimpleNamespace(toArray=lambda: np.full(len(churn.FEATURES), 0.25))
+
+    def fit(name, train, cfg):
+        together.wait()
+        return SimpleNamespace(stages=[SimpleNamespace(featureImportances=weights, coefficients=weights)])
+
+    monkeypatch.setattr(churn, "fit", fit)
+    rows = exp.feature_importance().collect()
+    assert len(rows) == len(churn.FEATURES) and {r["avg_importance"] for r in rows} == {0.25}
