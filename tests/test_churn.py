@@ -101,3 +101,17 @@ def test_feature_importance_fits_its_models_together(spark, monkeypatch):
     monkeypatch.setattr(churn, "fit", fit)
     rows = exp.feature_importance().collect()
     assert len(rows) == len(churn.FEATURES) and {r["avg_importance"] for r in rows} == {0.25}
+
+
+def test_forests_remember_nodes_of_bounded_tables_and_stay_the_same(spark, monkeypatch):
+    cfg = churn.ModelConfig(forest_trees=5, forest_min_leaf=2)
+    rows = spark.range(300).select(
+        F.concat(F.lit("p"), "id").alias("customer_unique_id"), (F.col("id") % 7 < 3).cast("int").alias("churn_flag"),
+        *[((F.col("id") * (i + 3)) % 31).cast("double").alias(c) for i, c in enumerate(churn.FEATURES)],
+    )
+    cached = churn.fit("random_forest", rows, cfg).stages[-1]
+    assert cached.getCacheNodeIds()
+    monkeypatch.setattr(churn, "CACHED_NODE_IDS", 300 * 5 - 1)
+    searched = churn.fit("random_forest", rows, cfg).stages[-1]
+    assert not searched.getCacheNodeIds()
+    assert [t.toDebugString.split("\n")[1:] for t in cached.trees] == [t.toDebugString.split("\n")[1:] for t in searched.trees]
