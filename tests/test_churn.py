@@ -103,6 +103,27 @@ def test_feature_importance_fits_its_models_together(spark, monkeypatch):
     assert len(rows) == len(churn.FEATURES) and {r["avg_importance"] for r in rows} == {0.25}
 
 
+def test_boosted_fits_that_run_together_share_the_cores(spark, monkeypatch):
+    rows = spark.createDataFrame([(f"p{i}", i % 2) for i in range(400)], "customer_unique_id string, churn_flag int")
+    cores = spark.sparkContext.defaultParallelism
+    parts = {}
+
+    class Stages:
+        def __init__(self, stages):
+            self.model = type(stages[-1]).__name__
+
+        def fit(self, dealt):
+            parts.setdefault(self.model, set()).add(dealt.rdd.getNumPartitions())
+
+    monkeypatch.setattr(churn, "Pipeline", Stages)
+    monkeypatch.setattr(churn, "SMALLEST_PART", 1)
+    exp = churn.ChurnExperiment(rows, DEFAULT)
+    monkeypatch.setattr(exp, "_fold_auc", lambda name, folded, k: churn.fit(name, folded, exp.cfg) and 0.5)
+    exp.fit_all(folds=True)
+    assert parts["GBTClassifier"] == {-(-cores // (DEFAULT.cv_folds + 1))}
+    assert parts["RandomForestClassifier"] == {cores}
+
+
 def test_forests_remember_nodes_of_bounded_tables_and_stay_the_same(spark, monkeypatch):
     cfg = churn.ModelConfig(forest_trees=5, forest_min_leaf=2)
     rows = spark.range(300).select(
